@@ -60,4 +60,4 @@ def exact_mean(c: Column | str, scale: int = 2) -> Column:
     double rounding changes a result. Null when every value is null."""
     total = F.sum(_col(c))
     n = F.count(_col(c))
-    return F.round(total / n.cast("decimal(20,0)"), scale).cast("double")
+    return F.round(F.try_divide(total, n.cast("decimal(20,0)")), scale).cast("double")
