@@ -1,0 +1 @@
+"""Structured Streaming jobs, restart-safe stores and the session operator."""
