@@ -37,21 +37,25 @@ def build_session(app_name: str = "tessera", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or, failing that,
+    the context's checkpoint folder).
 
     Jobs that cut lineage or keep streaming progress write below it, so it
     must be storage that every executor and the driver can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder)")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at shared storage "
+        "(for example an HDFS or object-store folder)")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -18,6 +18,6 @@ def sf_dir(sf: str) -> str:
 def spark(tmp_path_factory):
     session = build_session("tessera-tests", master="local[4]", shuffle_partitions=4)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
