@@ -84,3 +84,9 @@ def format_bag(pairs: Column | str, first: str, second: str) -> Column:
 def format_row(template: str, *cols: Column | str) -> Column:
     """printf-style formatting on executors; widths pad but never truncate."""
     return F.format_string(template, *[_col(c) for c in cols])
+
+
+def split_field(c: Column | str, sep_regex: str, index: int, limit: int = -1) -> Column:
+    """Field ``index`` (0-based) of text split on ``sep_regex``; null when the
+    line has fewer fields."""
+    return F.get(F.split(_col(c), sep_regex, limit), index)

@@ -4,9 +4,11 @@ from tessera.operators.aggregates import (count_by, mean_count, nest_ranked, piv
                                           stack_metrics, weighted_mean_count)
 from tessera.operators.dimensions import fill_on_miss, greatest_per_key, lookup_join
 from tessera.operators.ranking import best_row, mark_best, top_k, top_k_per_group
+from tessera.operators.rows import drop_short_lines, split_invalid_numeric, union_all
 
 __all__ = [
     "count_by", "mean_count", "nest_ranked", "pivot_mean", "stack_metrics",
     "weighted_mean_count", "fill_on_miss", "greatest_per_key", "lookup_join", "best_row",
-    "mark_best", "top_k", "top_k_per_group",
+    "mark_best", "top_k", "top_k_per_group", "drop_short_lines", "split_invalid_numeric",
+    "union_all",
 ]

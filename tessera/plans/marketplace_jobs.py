@@ -119,3 +119,10 @@ def write_shipping_performance(spark: SparkSession, base: str, out: str) -> None
     write_delimited(shipping_performance_job(spark, base).select(
         "order_id", F.col("carrier_ts").cast("string"), F.col("ship_limit_ts").cast("string"),
         "status", "gap_days"), out)
+
+
+def best_selling_product(spark: SparkSession, base: str) -> DataFrame:
+    """The product with the most units sold (review fan-out counted), ties
+    to the smallest id."""
+    return M.best_selling_product(_t(spark, base, "order_lines"), _t(spark, base, "products"),
+                                  _t(spark, base, "order_reviews"))

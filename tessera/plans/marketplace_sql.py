@@ -190,7 +190,16 @@ WITH per AS (
 SELECT category, CAST(rnk AS INTEGER) AS rank, product_id, units, revenue FROM ranked WHERE rnk <= 5
 """
 
+BEST_SELLING_PRODUCT = f"""
+SELECT l.product_id, any_value(p.category) AS category, count(*) AS units_sold,
+       {_r2('avg(r.score)')} AS avg_score
+FROM order_lines l LEFT JOIN products p USING (product_id)
+LEFT JOIN order_reviews r ON r.order_id = l.order_id
+GROUP BY l.product_id ORDER BY units_sold DESC, l.product_id LIMIT 1
+"""
+
 BY_QUERY = {
+    "best_selling_product": BEST_SELLING_PRODUCT,
     "product_catalog_job": PRODUCT_CATALOG_JOB,
     "marketplace_totals_job": MARKETPLACE_TOTALS_JOB,
     "orders_by_country_job": ORDERS_BY_COUNTRY_JOB,

@@ -246,3 +246,10 @@ def write_ratings_ingest(spark: SparkSession, base: str, out: str) -> None:
 
 def ratings_quality_report(spark: SparkSession, base: str) -> DataFrame:
     return R.ratings_quality_report(_t(spark, base, "ratings"))
+
+
+def top_rated_movie(spark: SparkSession, base: str) -> DataFrame:
+    """The movie with the highest exact mean among those with at least five
+    valid ratings (mean rounded to 2 decimals); zero rows when none
+    qualifies."""
+    return R.top_rated_movie(_t(spark, base, "ratings"), _t(spark, base, "movies"))

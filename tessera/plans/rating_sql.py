@@ -226,7 +226,17 @@ SELECT source_file, CAST(sum(copies) AS BIGINT) AS n_rows,
 FROM d GROUP BY source_file
 """
 
+TOP_RATED_MOVIE = f"""
+WITH {_VALID}, {_MDIM},
+per AS (SELECT movie_id, avg(rating) AS mean, count(*) AS n FROM valid GROUP BY movie_id)
+SELECT p.movie_id, coalesce(m.title, 'Unknown') AS title, {_r2('p.mean')} AS avg_rating,
+       p.n AS n_ratings
+FROM per p LEFT JOIN mdim m USING (movie_id)
+WHERE p.n >= 5 ORDER BY p.mean DESC, p.movie_id LIMIT 1
+"""
+
 BY_QUERY = {
+    "top_rated_movie": TOP_RATED_MOVIE,
     "movie_avg_best_job": MOVIE_AVG_BEST_JOB,
     "movie_stats_report_job": MOVIE_STATS_REPORT_JOB,
     "genre_avg_job": GENRE_AVG_JOB,

@@ -89,3 +89,28 @@ def word_frequencies(spark: SparkSession, base: str) -> DataFrame:
 
 def aspect_category_sentiment_counts(spark: SparkSession, base: str) -> DataFrame:
     return V.aspect_category_sentiment_counts(_t(spark, base, "hotel_reviews"))
+
+
+def top_words(spark: SparkSession, base: str) -> DataFrame:
+    """The five most frequent review tokens, stop words kept."""
+    return V.top_words(_t(spark, base, "hotel_reviews"))
+
+
+def reviews_by_category(spark: SparkSession, base: str) -> DataFrame:
+    return V.reviews_by(_t(spark, base, "hotel_reviews"), "category")
+
+
+def reviews_by_aspect(spark: SparkSession, base: str) -> DataFrame:
+    return V.reviews_by(_t(spark, base, "hotel_reviews"), "aspect")
+
+
+def top_negative_aspect(spark: SparkSession, base: str) -> DataFrame:
+    """The aspect with the most negative reviews."""
+    best = V.top_aspect_by_sentiment(_t(spark, base, "hotel_reviews"), ("negative",))
+    return best.select("aspect", "n_reviews")
+
+
+def top_positive_aspect(spark: SparkSession, base: str) -> DataFrame:
+    """The aspect with the most positive reviews."""
+    best = V.top_aspect_by_sentiment(_t(spark, base, "hotel_reviews"), ("positive",))
+    return best.select("aspect", "n_reviews")

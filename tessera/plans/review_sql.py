@@ -101,7 +101,32 @@ SELECT id,
 FROM rows, (SELECT coalesce(list(word), []) AS words FROM stop) AS s
 """
 
+TOP_WORDS = f"""
+WITH {_ROWS}, {_TOKENS}
+SELECT word, count(*) AS freq FROM tokens GROUP BY word ORDER BY freq DESC, word LIMIT 5
+"""
+
+REVIEWS_BY_CATEGORY = f"WITH {_ROWS} SELECT category, count(*) AS n_reviews FROM rows GROUP BY 1"
+REVIEWS_BY_ASPECT = f"WITH {_ROWS} SELECT aspect, count(*) AS n_reviews FROM rows GROUP BY 1"
+
+
+def _top_aspect(sentiment: str) -> str:
+    return f"""
+WITH {_ROWS}
+SELECT aspect, count(*) AS n_reviews FROM rows WHERE sentiment = '{sentiment}'
+GROUP BY aspect ORDER BY n_reviews DESC, aspect ASC NULLS LAST LIMIT 1
+"""
+
+
+TOP_NEGATIVE_ASPECT = _top_aspect("negative")
+TOP_POSITIVE_ASPECT = _top_aspect("positive")
+
 BY_QUERY = {
+    "top_words": TOP_WORDS,
+    "reviews_by_category": REVIEWS_BY_CATEGORY,
+    "reviews_by_aspect": REVIEWS_BY_ASPECT,
+    "top_negative_aspect": TOP_NEGATIVE_ASPECT,
+    "top_positive_aspect": TOP_POSITIVE_ASPECT,
     "stopword_list": STOPWORD_LIST,
     "word_frequencies": WORD_FREQUENCIES,
     "review_stats_job": REVIEW_STATS_JOB,

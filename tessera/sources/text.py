@@ -65,3 +65,11 @@ def load_stopwords(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path)
     words = F.lower(strip_controls("value"))
     return lines.select(words.alias("word")).filter(F.col("word") != "").distinct()
+
+
+def sql_over_tables(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Run Spark SQL over frames named by keyword (``ratings=df, ...``); the
+    names are registered as temporary views of this session."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
