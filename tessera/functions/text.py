@@ -20,9 +20,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII white space characters, as a set for trimming.
+ASCII_WHITESPACE_CHARS = " \t\n\x0b\f\r"
+
+
 def strip_whitespace(c: Column | str) -> Column:
-    """Remove leading and trailing white space (space, tab, newlines)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing ASCII white space (space, tab, line feed,
+    vertical tab, form feed, carriage return)."""
+    return F.btrim(_col(c), F.lit(ASCII_WHITESPACE_CHARS))
 
 
 def strip_controls(c: Column | str) -> Column:

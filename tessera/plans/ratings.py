@@ -130,8 +130,12 @@ def movie_rating_stats(ratings: DataFrame, movies: DataFrame, scale: int = 2,
     ``rank_on_rounded``), ties to the smallest movie id; no row is marked
     when no movie qualifies. Unrated movies are absent.
     """
+    # Only a sum and a count are aggregated; both the rows and the search for
+    # the best movie derive the mean from them, so the two branches share one
+    # shuffle of the ratings (exchange reuse) instead of aggregating twice.
     per_movie = (valid_ratings(ratings).groupBy("movie_id")
-                 .agg(F.avg("rating").alias("_mean"), F.count("rating").alias("n_ratings"))
+                 .agg(F.sum("rating").alias("_s"), F.count("rating").alias("n_ratings"))
+                 .withColumn("_mean", F.col("_s") / F.col("n_ratings"))
                  .withColumn("avg_rating", F.round("_mean", scale)))
     rank_on = F.col("avg_rating") if rank_on_rounded else F.col("_mean")
     marked = mark_best(per_movie, "movie_id", [rank_on.desc(), F.col("movie_id").asc()],
