@@ -41,9 +41,14 @@ def mark_best(df: DataFrame, key: str, order_by: Sequence[Column], flag: str,
     when none is eligible).
 
     The winner is found with a global top-1 and joined back by key; the
-    broadcast side holds at most one row.
+    broadcast side holds at most one row. Rows equal on ``order_by`` are
+    ordered by the key and then every other column, so the choice is total.
+    Because the search reads every column, Spark computes the input once and
+    reuses its shuffle for both the rows and the search.
     """
     candidates = df if eligible is None else df.filter(eligible)
-    winner = best_row(candidates, order_by).select(F.col(key), F.lit(True).alias(flag))
+    rest = [F.col(c).asc_nulls_first() for c in df.columns if c != key]
+    order = list(order_by) + [F.col(key).asc_nulls_first()] + rest
+    winner = best_row(candidates, order).select(F.col(key), F.lit(True).alias(flag))
     return (df.join(F.broadcast(winner), key, "left")
               .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
