@@ -15,6 +15,7 @@ from pyspark.ml.feature import (CountVectorizer, HashingTF, IDF, RegexTokenizer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,65 +29,97 @@ from tessera.session import checkpoint_root
 # baseline biases
 
 
+# Largest bias table (rows) shipped to every task by broadcast; larger ones
+# are joined with a shuffle instead.
+BIAS_BROADCAST_MAX_ROWS = 2_000_000
+
+
 def rating_baseline_biases(ratings: DataFrame, reg: float = 10.0, max_sweeps: int = 300,
-                           tol: float = 1e-10, check_every: int = 5,
-                           relaxation: float = 1.0) -> DataFrame:
+                           tol: float = 1e-10, check_every: int = 3,
+                           relaxation: float = 1.25) -> DataFrame:
     """User and movie biases minimising
     sum (r - mu - b_u - b_m)^2 + reg * (sum b_u^2 + sum b_m^2).
 
     The minimiser solves a sparse symmetric positive-definite system, found
-    here by block successive over-relaxation: each sweep moves every user
-    bias towards its exact update given the movie biases,
+    by block successive over-relaxation. Each sweep moves every user bias
+    towards its exact update given the movie biases, then every movie bias
+    likewise given the new user biases:
 
         b_u <- (1 - w) b_u + w * sum over the user's rows of (r - mu - b_m) / (reg + n_u)
-
-    and then every movie bias likewise given the new user biases. With
-    ``relaxation`` w in (0, 2) this converges to the unique minimiser. The
-    default w = 1 is plain alternation; w = 1.2 needs about 40% fewer
-    sweeps but adds a join of old and new biases to each half-sweep.
-
-    Ratings are first reduced to one row per (user, movie) pair with the sum
-    and count of (r - mu), all the objective needs. A sweep is two joins and
-    two aggregations; each new bias table is checkpointed to the shared
-    checkpoint folder, so lineage stays one sweep long and a lost executor
-    costs at most one sweep. Every ``check_every`` sweeps the largest change
-    of a movie bias is compared with ``tol``.
+        b_m <- (1 - w) b_m + w * sum over the movie's rows of (r - mu - b_u) / (reg + n_m)
+
+    For w in (0, 2) this converges to the unique minimiser; w = 1 is plain
+    alternation, and the default 1.25 needs about half as many sweeps.
+
+    Ratings are reduced once to one row per (user, movie) pair holding the
+    sum and count of (r - mu), all the objective needs, and kept in two
+    checkpointed copies: grouped by user and grouped by movie. A user update
+    joins the by-user copy with the movie biases (and the user's previous
+    bias) and aggregates; since each task already holds whole users, the
+    partial aggregate emits one row per user and only bias-sized data
+    crosses the network. Bias tables go to the tasks by broadcast while
+    their row count is at most ``BIAS_BROADCAST_MAX_ROWS`` (counted, not
+    assumed) and by shuffle joins beyond that. Each step's table is
+    checkpointed to the shared checkpoint folder, so lineage stays one step
+    long and a lost executor costs at most one step. Every ``check_every``
+    sweeps the largest change of a movie bias is compared with ``tol``.
 
     Returns (entity, id, n_ratings, baseline = mu + bias).
     """
-    checkpoint_root(ratings.sparkSession)
+    spark = ratings.sparkSession
+    checkpoint_root(spark)
+
+    def saved(df: DataFrame) -> DataFrame:
+        """Checkpoint a step's table; it is cached first so the checkpoint
+        writes it without computing it a second time."""
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = df.checkpoint()
+        df.unpersist()
+        return out
+
     valid = R.valid_ratings(ratings)
     mu = valid.agg(F.avg("rating")).first()[0]
     if mu is None:
         schema = "entity string, id bigint, n_ratings bigint, baseline double"
-        return valid.sparkSession.createDataFrame([], schema)
+        return spark.createDataFrame([], schema)
     pairs = (valid.groupBy("user_id", "movie_id")
              .agg((F.sum("rating") - F.count(F.lit(1)) * F.lit(mu)).alias("s"),
-                  F.count(F.lit(1)).alias("n"))
-             .checkpoint())
-
-    def update(key: str, other: DataFrame | None, other_key: str,
-               old: DataFrame | None) -> DataFrame:
-        rows = pairs if other is None else pairs.join(other.select(other_key, "b"), other_key,
-                                                      "left")
-        b_other = F.coalesce(F.col("b"), F.lit(0.0)) if other is not None else F.lit(0.0)
-        target = rows.groupBy(key).agg(
-            (F.sum(F.col("s") - F.col("n") * b_other) / (F.lit(reg) + F.sum("n"))).alias("t"),
-            F.sum("n").alias("n"))
-        if relaxation == 1.0:
-            moved = target.select(key, "n", F.col("t").alias("b"))
-        elif old is None:
-            moved = target.select(key, "n", (F.lit(relaxation) * F.col("t")).alias("b"))
-        else:
-            moved = target.join(old.select(key, F.col("b").alias("old")), key, "left").select(
-                key, "n", (F.lit(1.0 - relaxation) * F.coalesce(F.col("old"), F.lit(0.0))
-                           + F.lit(relaxation) * F.col("t")).alias("b"))
-        return moved.checkpoint()
+                  F.count(F.lit(1)).alias("n")))
+    by_user = saved(pairs.repartition("user_id"))
+    by_movie = saved(pairs.repartition("movie_id"))
+    n_users = by_user.select("user_id").distinct().count()
+    n_movies = by_movie.select("movie_id").distinct().count()
+
+    def side(table: DataFrame, key: str, name: str, rows: int) -> DataFrame:
+        out = table.select(key, F.col("b").alias(name))
+        return F.broadcast(out) if rows <= BIAS_BROADCAST_MAX_ROWS else out
+
+    def update(rows: DataFrame, key: str, key_rows: int, other: DataFrame | None,
+               other_key: str, other_rows: int, old: DataFrame | None) -> DataFrame:
+        joined, b_other = rows, F.lit(0.0)
+        if other is not None:
+            joined = joined.join(side(other, other_key, "_other", other_rows), other_key, "left")
+            b_other = F.coalesce(F.col("_other"), F.lit(0.0))
+        old_here = old is not None and key_rows <= BIAS_BROADCAST_MAX_ROWS
+        if old_here:
+            joined = joined.join(side(old, key, "_old", key_rows), key, "left")
+        aggs = [(F.sum(F.col("s") - F.col("n") * b_other) / (F.lit(reg) + F.sum("n"))).alias("t"),
+                F.sum("n").alias("n")]
+        if old_here:
+            aggs.append(F.max("_old").alias("_old"))
+        per_key = joined.groupBy(key).agg(*aggs)
+        if old is None:
+            return per_key.select(key, "n", (F.lit(relaxation) * F.col("t")).alias("b"))
+        if not old_here:
+            per_key = per_key.join(old.select(key, F.col("b").alias("_old")), key, "left")
+        moved = (F.lit(1.0 - relaxation) * F.coalesce(F.col("_old"), F.lit(0.0))
+                 + F.lit(relaxation) * F.col("t"))
+        return per_key.select(key, "n", moved.alias("b"))
 
     b_u = b_m = None
     for sweep in range(1, max_sweeps + 1):
-        b_u = update("user_id", b_m, "movie_id", b_u)
-        new_m = update("movie_id", b_u, "user_id", b_m)
+        b_u = saved(update(by_user, "user_id", n_users, b_m, "movie_id", n_movies, b_u))
+        new_m = saved(update(by_movie, "movie_id", n_movies, b_u, "user_id", n_users, b_m))
         change = None
         if b_m is not None and (sweep % check_every == 0 or sweep == max_sweeps):
             change = (new_m.join(b_m.select("movie_id", F.col("b").alias("old")), "movie_id")
