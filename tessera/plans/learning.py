@@ -53,10 +53,11 @@ def rating_baseline_biases(ratings: DataFrame, reg: float = 10.0, max_sweeps: in
 
     Ratings are reduced once to one row per (user, movie) pair holding the
     sum and count of (r - mu), all the objective needs, and kept in two
-    checkpointed copies: grouped by user and grouped by movie. A user update
-    joins the by-user copy with the movie biases (and the user's previous
-    bias) and aggregates; since each task already holds whole users, the
-    partial aggregate emits one row per user and only bias-sized data
+    checkpointed copies: one grouped by user and one spread by (user,
+    movie). A user update joins the by-user copy with the movie biases (and
+    the user's previous bias) and aggregates; since each task already holds
+    whole users, the partial aggregate emits one row per user, and a movie
+    update emits at most one row per movie and task, so only bias-sized data
     crosses the network. Bias tables go to the tasks by broadcast while
     their row count is at most ``BIAS_BROADCAST_MAX_ROWS`` (counted, not
     assumed) and by shuffle joins beyond that. Each step's table is
@@ -85,8 +86,13 @@ def rating_baseline_biases(ratings: DataFrame, reg: float = 10.0, max_sweeps: in
     pairs = (valid.groupBy("user_id", "movie_id")
              .agg((F.sum("rating") - F.count(F.lit(1)) * F.lit(mu)).alias("s"),
                   F.count(F.lit(1)).alias("n")))
+    # Grouping by user keeps each user's pairs in one task (at most one pair
+    # per movie, so a heavy rater stays bounded). The movie-side copy keeps
+    # the (user, movie) spread of the pair aggregation: a movie rated by a
+    # third of all users would make one oversized task if grouped, while
+    # spread out its partial aggregate is one row per task.
     by_user = saved(pairs.repartition("user_id"))
-    by_movie = saved(pairs.repartition("movie_id"))
+    by_movie = saved(pairs)
     n_users = by_user.select("user_id").distinct().count()
     n_movies = by_movie.select("movie_id").distinct().count()
 

@@ -33,7 +33,7 @@ HEADER_ID = "id"
 REVIEW_LABELS = ["id", "review", "aspect", "category", "sentiment"]
 # Largest stop list that is embedded into the cleaning expression; larger
 # lists are applied with a join instead.
-MAX_INLINE_STOPWORDS = 20000
+MAX_INLINE_STOPWORDS = 1000
 
 
 def drop_header_rows(reviews: DataFrame, col: str = "id") -> DataFrame:

@@ -39,19 +39,30 @@ INTERVALS = T.StructType([
 ])
 
 
-def merge_intervals(rows: DataFrame, gap: int) -> DataFrame:
-    """Merge (user_id, s, e, n) intervals of each user whose distance is at
-    most ``gap`` seconds into sessions (user_id, s, e, n)."""
-    w = Window.partitionBy("user_id").orderBy("s", "e")
+def _merge_within(rows: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy("s", "e")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     reach = F.max("e").over(before)
     starts = F.when(reach.isNull() | (F.col("s") - reach > gap), 1).otherwise(0)
     numbered = (rows.withColumn("_start", starts)
-                .withColumn("_sid", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding,
-                                                                        0))))
-    return numbered.groupBy("user_id", "_sid").agg(
+                .withColumn("_sid", F.sum("_start").over(
+                    w.rowsBetween(Window.unboundedPreceding, 0))))
+    return numbered.groupBy(*keys, "_sid").agg(
         F.min("s").alias("s"), F.max("e").alias("e"),
-        F.sum("n").cast("bigint").alias("n")).drop("_sid")
+        F.sum("n").cast("bigint").alias("n")).select("user_id", "s", "e", "n")
+
+
+def merge_intervals(rows: DataFrame, gap: int, bucket_seconds: int = 86400) -> DataFrame:
+    """Merge (user_id, s, e, n) intervals of each user whose distance is at
+    most ``gap`` seconds into sessions (user_id, s, e, n).
+
+    Interval merging is associative, so it runs in two passes: first within
+    (user, day-of-start) buckets, which splits a very active user's rows
+    over many tasks, then per user over the far fewer partial sessions.
+    """
+    bucketed = rows.withColumn("_bucket", F.floor(F.col("s") / F.lit(bucket_seconds)))
+    partial = _merge_within(bucketed, ["user_id", "_bucket"], gap)
+    return _merge_within(partial, ["user_id"], gap)
 
 
 def _newest_before(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
