@@ -3,11 +3,16 @@ and returns its result as a DataFrame."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import learning as L
+from tessera.session import scratch_path
 from tessera.sources import read_table
 
+LOG = logging.getLogger(__name__)
+
 
 def rating_baseline_biases(spark: SparkSession, base: str) -> DataFrame:
     return L.rating_baseline_biases(read_table(spark, base, "ratings"))
@@ -15,7 +20,16 @@ def rating_baseline_biases(spark: SparkSession, base: str) -> DataFrame:
 
 def review_sentiment_classifier(spark: SparkSession, base: str,
                                 model_path: str | None = None) -> DataFrame:
-    return L.review_sentiment_classifier(read_table(spark, base, "hotel_reviews"), model_path)
+    """Train on labelled reviews (ids ending in 0 held out), save the model
+    (below the checkpoint root unless ``model_path`` is given), log the
+    held-out accuracy and predict every review."""
+    reviews = read_table(spark, base, "hotel_reviews")
+    model = L.train_sentiment_model(reviews)
+    model.write().overwrite().save(model_path or scratch_path(spark, "sentiment_model"))
+    accuracy = L.held_out_accuracy(model, reviews).first()
+    LOG.info("sentiment classifier: %s held-out rows, accuracy %s", accuracy.n_held_out,
+             accuracy.accuracy)
+    return L.predict_sentiment(model, reviews)
 
 
 def sentiment_held_out_accuracy(spark: SparkSession, base: str) -> DataFrame:

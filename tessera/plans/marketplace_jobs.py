@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import marketplace as M
-from tessera.sources import read_csv_inferred, read_table, write_delimited
+from tessera.sources import read_csv_inferred, read_table, write_delimited, write_table
+from tessera.sources.raw import read_marketplace_file
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -20,10 +21,20 @@ def product_catalog_job(spark: SparkSession, base: str) -> DataFrame:
     return M.product_catalog(_t(spark, base, "products"))
 
 
-def product_catalog_from_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """The product file as delimited text with a header row and inferred
-    types."""
-    return M.product_catalog(read_csv_inferred(spark, path, sep))
+def product_catalog_from_csv(spark: SparkSession, path: str, sep: str = ";",
+                             infer: bool = False) -> DataFrame:
+    """The product file as delimited text with a header row, typed by the
+    fixed product schema (or by inference with ``infer``)."""
+    if infer:
+        return M.product_catalog(read_csv_inferred(spark, path, sep))
+    return M.product_catalog(read_marketplace_file(spark, "products", path, sep))
+
+
+def write_product_catalog(spark: SparkSession, base: str, out: str) -> int:
+    """Store every product row as Parquet and return the row count, read
+    back from the written table."""
+    write_table(product_catalog_job(spark, base), out)
+    return spark.read.parquet(out).count()
 
 
 def marketplace_totals_job(spark: SparkSession, base: str) -> DataFrame:

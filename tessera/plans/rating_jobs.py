@@ -253,3 +253,14 @@ def top_rated_movie(spark: SparkSession, base: str) -> DataFrame:
     valid ratings (mean rounded to 2 decimals); zero rows when none
     qualifies."""
     return R.top_rated_movie(_t(spark, base, "ratings"), _t(spark, base, "movies"))
+
+
+def ingest_rating_files(spark: SparkSession, paths: list[str], out: str) -> None:
+    """Read raw rating files (``user,movie,rating[,ts]`` lines) as one input,
+    skipping short lines, and write the typed valid ratings to
+    ``out/ratings`` and the rejected lines to ``out/rejects``, each
+    replacing earlier output."""
+    from tessera.sources.raw import read_rating_files
+    ratings = read_rating_files(spark, paths)
+    write_table(R.typed_ratings(ratings), join_path(out, "ratings"))
+    write_table(R.rating_rejects(ratings), join_path(out, "rejects"))

@@ -53,3 +53,15 @@ def test_marketplace_csv_round_trip(spark, tmp_path):
     lines.write.option("header", "true").option("sep", ";").csv(out)
     back = read_marketplace_file(spark, "order_lines", os.path.join(out, "*.csv"))
     assert sorted(back.collect()) == sorted(lines.collect())
+
+
+def test_ingest_from_raw_rating_files(spark, tmp_path):
+    from tessera.plans import rating_jobs
+    a = str(tmp_path / "ratings_1.txt")
+    write_lines(a, ["1,2,3.5,1600000000", "1,2", "3,4,x,9", "5, 6, 4 ,99999999999999"])
+    out = str(tmp_path / "out")
+    rating_jobs.ingest_rating_files(spark, [a], out)
+    typed = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "ratings")).collect())
+    assert [(r[0], r[2], r[4] is None) for r in typed] == [(1, 3.5, False), (5, 4.0, True)]
+    rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
+    assert [(r.rating, r.reason) for r in rejects] == [("x", "not_a_number")]

@@ -103,3 +103,21 @@ def test_lines_later_than_the_lateness_are_dropped(spark, tmp_path):
     rows = jobs.streaming_daily_ratings(spark, str(base), out=out).collect()
     days = {r.window_start.toordinal() - 719163: (r.n_ratings, r.avg_rating) for r in rows}
     assert days == {5: (1, 2.0), 10: (1, 3.0), 100: (1, 4.0)}
+
+
+def test_hourly_counts_drop_lines_a_day_behind(spark, tmp_path):
+    """Made-up lines: after a line at hour 100, one 20 hours late counts and
+    one 30 hours late is dropped."""
+    hour = 3600
+    base = tmp_path / "in"
+    folder = base / "ratings.parquet"
+    os.makedirs(folder)
+    write_rows([(1, 1, "4.0", 100 * hour + 5, "a")], str(folder / "part-000.parquet"))
+    out = str(tmp_path / "out")
+    jobs.streaming_late_ratings_watermark(spark, str(base), out=out).collect()
+    write_rows([(1, 1, "3.0", 80 * hour + 5, "a"), (1, 1, "3.0", 70 * hour + 5, "a")],
+               str(folder / "part-001.parquet"))
+    rows = jobs.streaming_late_ratings_watermark(spark, str(base), out=out).collect()
+    hours = sorted((r.window_start.hour + 24 * (r.window_start.toordinal() - 719163), r.n_ratings)
+                   for r in rows)
+    assert hours == [(80, 1), (100, 1)]
