@@ -138,6 +138,23 @@ def streaming_daily_ratings(spark: SparkSession, base: str, out: str | None = No
     return _run_upserts(spark, updates, ["window_start"], "daily_ratings", out)
 
 
+def start_final_daily_ratings(ratings: DataFrame, sink: str, checkpoint: str,
+                              lateness_days: int = LATE_RATINGS_DAYS,
+                              available_now: bool = True) -> StreamingQuery:
+    """Write each day's count and mean once it is final, that is once the
+    watermark (newest rating time minus ``lateness_days``) has passed the
+    day's end, to a Parquet file sink; its commit log makes every day appear
+    exactly once across restarts. Days still open at the end of a finite
+    input stay in the query state until newer lines arrive;
+    ``streaming_daily_ratings`` gives the complete picture."""
+    writer = (daily_rating_updates(ratings, lateness_days).writeStream.format("parquet")
+              .outputMode("append").option("path", sink)
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def streaming_late_ratings_watermark(spark: SparkSession, base: str, out: str | None = None,
                                      max_files_per_trigger: int | None = None) -> DataFrame:
     updates = hourly_rating_counts_with_watermark(

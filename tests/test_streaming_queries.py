@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tessera.streaming import jobs
+from tessera.streaming.sources import stream_table
 from tessera.streaming.streaming_sql import BY_QUERY
 from tests.conftest import sf_dir
 from tests.oracle import compare
@@ -121,3 +122,23 @@ def test_hourly_counts_drop_lines_a_day_behind(spark, tmp_path):
     hours = sorted((r.window_start.hour + 24 * (r.window_start.toordinal() - 719163), r.n_ratings)
                    for r in rows)
     assert hours == [(80, 1), (100, 1)]
+
+
+def test_final_days_are_written_once(spark, tmp_path):
+    """Made-up lines on days 1, 2 and 200: with a 91-day lateness only days
+    1 and 2 are final, each written once, also after a restart."""
+    day = 86400
+    base = tmp_path / "in"
+    folder = base / "ratings.parquet"
+    os.makedirs(folder)
+    write_rows([(1, 1, "4.0", 1 * day + 5, "a"), (1, 1, "2.0", 2 * day + 5, "a")],
+               str(folder / "part-000.parquet"))
+    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
+    stream = stream_table(spark, str(base), "ratings")
+    jobs.start_final_daily_ratings(stream, sink, checkpoint).awaitTermination()
+    write_rows([(1, 1, "5.0", 200 * day + 5, "a")], str(folder / "part-001.parquet"))
+    stream = stream_table(spark, str(base), "ratings")
+    jobs.start_final_daily_ratings(stream, sink, checkpoint).awaitTermination()
+    rows = sorted((r.window_start.toordinal() - 719163, r.n_ratings)
+                  for r in spark.read.parquet(sink).collect())
+    assert rows == [(1, 1), (2, 1)]
