@@ -122,7 +122,7 @@ def _folders(spark: SparkSession, out: str | None, purpose: str) -> tuple[str, s
 def _run_upserts(spark: SparkSession, updates: DataFrame, keys: list[str], purpose: str,
                  out: str | None) -> DataFrame:
     store, checkpoint = _folders(spark, out, purpose)
-    start_upserts(updates, store, checkpoint).awaitTermination()
+    start_upserts(updates, store, checkpoint, keys).awaitTermination()
     return latest_per_key(spark, store, updates.schema, keys)
 
 

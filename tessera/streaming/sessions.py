@@ -23,13 +23,14 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.session import join_path
-from tessera.streaming.store import BATCH_COL, read_store, write_batch
+from tessera.streaming.store import BATCH_COL, write_batch
 
 INTERVALS = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -65,10 +66,20 @@ def merge_intervals(rows: DataFrame, gap: int, bucket_seconds: int = 86400) -> D
     return _merge_within(partial, ["user_id"], gap)
 
 
+def _read_folders(spark: SparkSession, store: str) -> DataFrame:
+    """Every batch folder below ``store`` with its ``batch`` number."""
+    folder = join_path(store, "batches")
+    full = T.StructType(list(INTERVALS.fields) + [T.StructField(BATCH_COL, T.LongType())])
+    try:
+        return spark.read.schema(full).option("basePath", folder).parquet(folder)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
 def _newest_before(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
     """The rows of the newest batch folder below ``batch_id``; only that
     folder is read (the batch number is found from the file listing)."""
-    rows = read_store(spark, store, INTERVALS)
+    rows = _read_folders(spark, store)
     numbers = set()
     for path in rows.inputFiles():
         match = re.search(rf"/{BATCH_COL}=(\d+)/", path)
@@ -116,7 +127,7 @@ def start_sessions(points: DataFrame, store: str, checkpoint: str, gap: int = 18
 def read_sessions(spark: SparkSession, store: str) -> DataFrame:
     """Current sessions: every closed one plus the open ones of the newest
     batch, as (user_id, session_start, session_end, n_ratings)."""
-    closed = read_store(spark, join_path(store, "final"), INTERVALS).drop(BATCH_COL)
+    closed = _read_folders(spark, join_path(store, "final")).drop(BATCH_COL)
     open_now = _newest_before(spark, join_path(store, "open"), 2 ** 62)
     rows = closed.unionByName(open_now)
     return rows.select("user_id", F.timestamp_seconds("s").alias("session_start"),

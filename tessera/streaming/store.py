@@ -2,15 +2,21 @@
 
 Spark's file sink only appends, so running aggregates are kept as a
 versioned store instead: every micro-batch writes the rows it changed to
-``<store>/batch=<id>``, replacing that folder if the batch is replayed
-after a failure. A batch therefore lands exactly once however often it
-runs, and readers take the newest version of each key. Progress (source
-offsets and aggregation state) lives in the query's checkpoint folder, so
-a restarted query resumes where it stopped.
+``<store>/batches/batch=<id>``, replacing that folder if the batch is
+replayed after a failure. A batch therefore lands exactly once however
+often it runs, and readers take the newest version of each key.
+
+Every ``compact_every`` batches the current result is also written whole to
+``<store>/snapshots/snapshot=<id>``; readers start from the newest snapshot
+and add only the later batches, so reading stays proportional to the result
+plus recent changes, not to the history. Progress (source offsets and
+aggregation state) lives in the query's checkpoint folder, so a restarted
+query resumes where it stopped.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -22,10 +28,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.session import join_path
 
 BATCH_COL = "batch"
+SNAPSHOT_COL = "snapshot"
+COMPACT_EVERY = 20
 
 
 def batch_path(store: str, batch_id: int) -> str:
-    return join_path(store, f"{BATCH_COL}={batch_id}")
+    return join_path(store, "batches", f"{BATCH_COL}={batch_id}")
+
+
+def snapshot_path(store: str, batch_id: int) -> str:
+    return join_path(store, "snapshots", f"{SNAPSHOT_COL}={batch_id}")
 
 
 def write_batch(df: DataFrame, store: str, batch_id: int) -> None:
@@ -33,31 +45,69 @@ def write_batch(df: DataFrame, store: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(store, batch_id))
 
 
-def read_store(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
-    """Every stored row with its ``batch`` number; empty when nothing has
-    been written yet."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
+def _read(spark: SparkSession, folder: str, schema: T.StructType, col: str) -> DataFrame:
+    full = T.StructType(list(schema.fields) + [T.StructField(col, T.LongType())])
     try:
-        return spark.read.schema(full).option("basePath", store).parquet(store)
+        return spark.read.schema(full).option("basePath", folder).parquet(folder)
     except AnalysisException:
         return spark.createDataFrame([], full)
 
 
+def _numbers(frame: DataFrame, col: str) -> list[int]:
+    """Partition numbers present, from the file listing (no data read)."""
+    found = set()
+    for path in frame.inputFiles():
+        match = re.search(rf"/{col}=(\d+)/", path)
+        if match:
+            found.add(int(match.group(1)))
+    return sorted(found)
+
+
+def read_store(spark: SparkSession, store: str, schema: T.StructType,
+               upto: int | None = None) -> DataFrame:
+    """Stored rows with their ``batch`` number, from the newest snapshot (at
+    or below ``upto``) and the batches written after it."""
+    snaps = _read(spark, join_path(store, "snapshots"), schema, SNAPSHOT_COL)
+    numbers = [n for n in _numbers(snaps, SNAPSHOT_COL) if upto is None or n <= upto]
+    batches = _read(spark, join_path(store, "batches"), schema, BATCH_COL)
+    if upto is not None:
+        batches = batches.filter(F.col(BATCH_COL) <= upto)
+    if not numbers:
+        return batches
+    newest = numbers[-1]
+    base = (snaps.filter(F.col(SNAPSHOT_COL) == newest)
+            .withColumnRenamed(SNAPSHOT_COL, BATCH_COL))
+    return base.unionByName(batches.filter(F.col(BATCH_COL) > newest))
+
+
 def latest_per_key(spark: SparkSession, store: str, schema: T.StructType,
-                   keys: Sequence[str]) -> DataFrame:
+                   keys: Sequence[str], upto: int | None = None) -> DataFrame:
     """The newest stored version of each key."""
-    rows = read_store(spark, store, schema)
+    rows = read_store(spark, store, schema, upto)
     values = [f.name for f in schema.fields if f.name not in keys]
     newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COL))
     return (rows.groupBy(*keys).agg(newest.alias("_v"))
             .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
 
 
-def start_upserts(updates: DataFrame, store: str, checkpoint: str,
-                  available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
+def store_batch(df: DataFrame, batch_id: int, store: str, keys: Sequence[str],
+                compact_every: int = COMPACT_EVERY) -> None:
+    """Write one micro-batch, and every ``compact_every`` batches a snapshot
+    of the whole current result (replayable: both writes replace their
+    folders)."""
+    write_batch(df, store, batch_id)
+    if compact_every and batch_id % compact_every == compact_every - 1:
+        current = latest_per_key(df.sparkSession, store, df.schema, keys, upto=batch_id)
+        current.write.mode("overwrite").parquet(snapshot_path(store, batch_id))
+
+
+def start_upserts(updates: DataFrame, store: str, checkpoint: str, keys: Sequence[str],
+                  available_now: bool = True, query_name: str | None = None,
+                  compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Run an aggregating stream in update mode into a versioned store."""
     writer = (updates.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: write_batch(df, store, batch_id))
+              .foreachBatch(lambda df, batch_id: store_batch(df, batch_id, store, keys,
+                                                             compact_every))
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)

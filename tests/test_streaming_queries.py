@@ -142,3 +142,21 @@ def test_final_days_are_written_once(spark, tmp_path):
     rows = sorted((r.window_start.toordinal() - 719163, r.n_ratings)
                   for r in spark.read.parquet(sink).collect())
     assert rows == [(1, 1), (2, 1)]
+
+
+def test_store_snapshots_keep_the_newest_values(spark, tmp_path):
+    """A store written over 7 batches with a snapshot every 3 reads the same
+    as the newest version of each key."""
+    from tessera.streaming.store import latest_per_key, store_batch
+    store = str(tmp_path / "store")
+    schema = "k string, v long"
+    written = {}
+    for batch in range(7):
+        rows = [(f"k{batch % 4}", batch), (f"k{(batch + 1) % 5}", 10 * batch)]
+        for k, v in rows:
+            written[k] = v
+        store_batch(spark.createDataFrame(rows, schema), batch, store, ["k"], compact_every=3)
+    got = {r.k: r.v for r in latest_per_key(spark, store, spark.createDataFrame([], schema).schema,
+                                             ["k"]).collect()}
+    assert got == written
+    assert os.path.isdir(os.path.join(store, "snapshots", "snapshot=5"))
