@@ -21,9 +21,10 @@ from tessera.operators import count_by, top_k
 from tessera.plans import ratings as R
 from tessera.plans import reviews as V
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps every
-# estimate well inside a 5% error band.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches. 2% puts a 5%
+# error at 2.5 standard deviations and 15% at 7.5, with about 3 KB of
+# registers per group and task (1% would need four times that).
+DISTINCT_RSD = 0.02
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 

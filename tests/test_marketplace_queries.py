@@ -14,5 +14,5 @@ def test_matches_reference_sql(spark, name):
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
 def test_odd_tables(spark, name):
-    base = sf_dir("sf0.01").replace("sf0.01", "odd")
+    base = sf_dir("odd")
     compare(getattr(marketplace_jobs, name)(spark, base), base, BY_QUERY[name])

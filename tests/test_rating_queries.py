@@ -15,5 +15,5 @@ def test_matches_reference_sql(spark, name):
 @pytest.mark.parametrize("name", ["movie_avg_best_job", "movie_gender_report_job",
                                   "occupation_genre_stats"])
 def test_odd_tables(spark, name):
-    base = sf_dir("sf0.01").replace("sf0.01", "odd")
+    base = sf_dir("odd")
     compare(getattr(rating_jobs, name)(spark, base), base, BY_QUERY[name])
