@@ -2,6 +2,7 @@
 
 from tessera.operators.aggregates import (count_by, mean_count, nest_ranked, pivot_mean,
                                           stack_metrics, weighted_mean_count)
+from tessera.operators.indexing import dense_index
 from tessera.operators.dimensions import fill_on_miss, greatest_per_key, lookup_join
 from tessera.operators.ranking import best_row, mark_best, top_k, top_k_per_group
 from tessera.operators.rows import drop_short_lines, split_invalid_numeric, union_all
@@ -10,5 +11,5 @@ __all__ = [
     "count_by", "mean_count", "nest_ranked", "pivot_mean", "stack_metrics",
     "weighted_mean_count", "fill_on_miss", "greatest_per_key", "lookup_join", "best_row",
     "mark_best", "top_k", "top_k_per_group", "drop_short_lines", "split_invalid_numeric",
-    "union_all",
+    "union_all", "dense_index",
 ]

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import line_value
+from tessera.operators.indexing import dense_index
 from tessera.functions.text import TOKEN_DELIMITERS
 from tessera.plans import ratings as R
 from tessera.plans import reviews as V
@@ -206,16 +207,33 @@ def review_sentiment_classifier(reviews: DataFrame, model_path: str | None = Non
 # recommendations
 
 
+INT_MAX = 2 ** 31 - 1
+
+
+def _int_ids(pairs: DataFrame, col: str) -> tuple[DataFrame, DataFrame | None]:
+    """Spark ALS takes int ids. Ids already within the int range are used as
+    they are; otherwise a dense index replaces them and is returned."""
+    lo, hi = pairs.agg(F.min(col), F.max(col)).first()
+    if lo is None or (lo >= 0 and hi <= INT_MAX):
+        return pairs, None
+    mapping = dense_index(pairs, col, "_idx").persist()
+    return (pairs.join(mapping, col).drop(col).withColumnRenamed("_idx", col)), mapping
+
+
 def fit_rating_factors(ratings: DataFrame, rank: int = 10, reg: float = 0.1, iterations: int = 10,
                        seed: int = 7):
     """Alternating least squares on valid ratings; repeated (user, movie)
-    ratings are averaged first."""
+    ratings are averaged first. Returns the model, the (user, movie,
+    rating) pairs it was fitted on (in model ids) and the id mappings
+    (None where the original ids were used)."""
     pairs = (R.valid_ratings(ratings).groupBy("user_id", "movie_id")
              .agg(F.avg("rating").alias("rating")))
+    pairs, user_map = _int_ids(pairs, "user_id")
+    pairs, movie_map = _int_ids(pairs, "movie_id")
     als = ALS(rank=rank, regParam=reg, maxIter=iterations, seed=seed, userCol="user_id",
               itemCol="movie_id", ratingCol="rating", coldStartStrategy="drop",
               nonnegative=False)
-    return als.fit(pairs), pairs
+    return als.fit(pairs), pairs, (user_map, movie_map)
 
 
 def movie_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10,
@@ -229,7 +247,7 @@ def movie_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10,
     light_user_seen`` candidates; heavier users get ``k`` plus the largest
     seen count among them. Both are exact.
     """
-    model, pairs = fit_rating_factors(ratings)
+    model, pairs, (user_map, movie_map) = fit_rating_factors(ratings)
     seen = pairs.select("user_id", "movie_id")
     seen_n = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
     light = seen_n.filter(F.col("n_seen") <= light_user_seen).select("user_id")
@@ -246,6 +264,10 @@ def movie_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10,
     unseen = flat.join(seen, ["user_id", "movie_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id"))
     top = unseen.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    for col, mapping in (("user_id", user_map), ("movie_id", movie_map)):
+        if mapping is not None:
+            original = mapping.withColumnRenamed(col, "_orig").withColumnRenamed("_idx", col)
+            top = top.join(original, col).drop(col).withColumnRenamed("_orig", col)
     titles = R.movie_dimension(movies).select("movie_id", "title")
     return (top.join(titles, "movie_id", "left")
             .select(F.col("user_id").cast("bigint"), "rank", F.col("movie_id").cast("bigint"),

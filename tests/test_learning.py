@@ -103,3 +103,27 @@ def test_topic_mixtures_sum_to_one(spark):
             .groupBy("id").count())
     sums = out.groupBy("id").agg(F.sum("weight").alias("s")).join(rows, "id", "full").collect()
     assert sums and all(abs(r.s - r["count"]) < 1e-6 for r in sums)
+
+
+def test_dense_index_is_a_bijection(spark):
+    from tessera.operators.indexing import dense_index
+    keys = spark.createDataFrame([(k,) for k in [5, 2**40, -3, 5, 7, 2**40 + 1]] * 3, "k long")
+    rows = dense_index(keys.repartition(3), "k").collect()
+    assert sorted(r.idx for r in rows) == list(range(5))
+    assert sorted(r.k for r in rows) == sorted({5, 2**40, -3, 7, 2**40 + 1})
+
+
+def test_recommendations_with_ids_beyond_the_int_range(spark):
+    """Made-up ratings whose ids exceed the int range keep their ids."""
+    big = 2 ** 40
+    rows = [(big + u, big + m, str(1 + (u * m) % 5), 0, "f")
+            for u in range(12) for m in range(15) if (u + m) % 3]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating string,"
+                                          " ts bigint, source_file string")
+    movies = spark.createDataFrame([(big + m, f"M{m}", "X") for m in range(15)],
+                                   "movie_id bigint, title string, genres string")
+    recs = L.movie_recommendations(ratings, movies).collect()
+    seen = {(u, m) for u, m, *_ in rows}
+    assert recs and all(r.user_id >= big and r.movie_id >= big for r in recs)
+    assert not any((r.user_id, r.movie_id) in seen for r in recs)
+    assert all(r.title.startswith("M") for r in recs)
