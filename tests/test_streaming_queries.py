@@ -152,7 +152,8 @@ def test_store_snapshots_keep_the_newest_values(spark, tmp_path):
     schema = "k string, v long"
     written = {}
     for batch in range(7):
-        rows = [(f"k{batch % 4}", batch), (f"k{(batch + 1) % 5}", 10 * batch)]
+        # Update mode emits each changed key once per batch.
+        rows = [(f"k{batch % 4}", batch), (f"j{batch % 3}", 10 * batch)]
         for k, v in rows:
             written[k] = v
         store_batch(spark.createDataFrame(rows, schema), batch, store, ["k"], compact_every=3)
