@@ -234,13 +234,26 @@ def movie_age_pivot(ratings: DataFrame, users: DataFrame, movies: DataFrame,
 # rater and calendar analyses
 
 
+def _rated_with_occupations(ratings: DataFrame, users: DataFrame,
+                            occupations: DataFrame) -> DataFrame:
+    """Valid ratings with the rater's occupation name ('Other/Unknown' for an
+    unlisted user, a null id or an id missing from ``occupations``).
+
+    Ratings meet the resolved user listing first and the occupation list
+    second: each join then has one side the planner can size directly, so
+    small dimensions are broadcast instead of shuffling every rating.
+    """
+    with_ids = lookup_join(valid_ratings(ratings),
+                           user_dimension(users).select("user_id", "occupation_id"), "user_id")
+    occ = occupations.select("occupation_id", "occupation")
+    return lookup_join(with_ids, occ, "occupation_id", {"occupation": UNKNOWN_OCCUPATION})
+
+
 def occupation_rating_stats(ratings: DataFrame, users: DataFrame, occupations: DataFrame,
                             scale: int = 2) -> DataFrame:
     """Mean and count per occupation name; an unlisted user, a null id or an
     id missing from ``occupations`` gives 'Other/Unknown'."""
-    occ = user_occupations(users, occupations)
-    joined = lookup_join(valid_ratings(ratings), occ, "user_id",
-                         {"occupation": UNKNOWN_OCCUPATION})
+    joined = _rated_with_occupations(ratings, users, occupations)
     return joined.groupBy("occupation").agg(
         F.round(F.avg("rating"), scale).alias("avg_rating"),
         F.count("rating").alias("n_ratings"))
@@ -271,9 +284,7 @@ def occupation_genre_stats(ratings: DataFrame, users: DataFrame, occupations: Da
     """Mean and count per (occupation, genre), each rating counting once per
     genre of its movie. Ratings are reduced to (occupation, movie) sums
     before genres are attached."""
-    occ = user_occupations(users, occupations)
-    joined = lookup_join(valid_ratings(ratings), occ, "user_id",
-                         {"occupation": UNKNOWN_OCCUPATION})
+    joined = _rated_with_occupations(ratings, users, occupations)
     per = (joined.groupBy("occupation", "movie_id")
            .agg(F.sum("rating").alias("_s"), F.count("rating").alias("_n")))
     rows = _genre_rows(per, movies, UNKNOWN)
