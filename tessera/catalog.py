@@ -8,7 +8,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import learning_jobs, marketplace_jobs, other_jobs, rating_jobs, review_jobs
+from tessera.plans import (approx_jobs, learning_jobs, marketplace_jobs, quality_jobs,
+                           rating_jobs, review_jobs)
 from tessera.streaming import jobs as streaming_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -26,7 +27,8 @@ def _public_jobs(module) -> dict[str, Job]:
 
 
 JOBS: dict[str, Job] = {}
-for _module in (rating_jobs, review_jobs, marketplace_jobs, other_jobs, learning_jobs):
+for _module in (rating_jobs, review_jobs, marketplace_jobs, quality_jobs, approx_jobs,
+                learning_jobs):
     JOBS.update(_public_jobs(_module))
 
 # Jobs whose output has its own text format (tab-separated lines, ordered

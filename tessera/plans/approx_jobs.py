@@ -1,21 +1,13 @@
-"""Quality and approximate-analysis jobs: each reads the input tables below
-a base folder and returns its result as a DataFrame."""
+"""Approximate-analysis jobs: each reads the input tables below a base folder
+and returns its result as a DataFrame."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import approx as A
-from tessera.plans import quality as Q
 from tessera.sources import read_table
 
-_ALL = ["ratings", "movies", "users", "occupations", "shop_orders", "customer_list",
-        "order_lines", "products", "order_reviews"]
-
-
-def orphan_references_report(spark: SparkSession, base: str) -> DataFrame:
-    return Q.orphan_references_report({n: read_table(spark, base, n) for n in _ALL})
-
 
 def approx_distinct_raters(spark: SparkSession, base: str) -> DataFrame:
     return A.approx_distinct_raters(read_table(spark, base, "ratings"))
