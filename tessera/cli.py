@@ -3,13 +3,16 @@
     spark-submit -m tessera.cli run genre_stats_report_job --base /lake --out /reports/genres
     python -m tessera.cli run seller_ranking_job --base /lake --out /out/sellers --parquet
     python -m tessera.cli stream streaming_movie_stats --base /landing --out /state/movie_stats
+    python -m tessera.cli ingest --raw /landing/raw --out /lake
     python -m tessera.cli list
 
 ``run`` writes the job's own text format when it has one, or Parquet
 (always with ``--parquet``); ``--show N`` prints the first N rows instead of
 writing. ``stream`` processes the files that have arrived since the last
 run of the same ``--out`` folder (results and progress live below it) and
-prints the current result size.
+prints the current result size. ``ingest`` converts raw input files (rating
+lines, movie and user lists, review lines, stop list, marketplace CSVs) into
+the typed Parquet tables the jobs read.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import argparse
 import sys
 
 from tessera.catalog import JOBS, STREAMS, WRITERS
+from tessera.plans.ingest import ingest_raw_folder
 from tessera.session import build_session
 from tessera.sources import write_table
 
@@ -38,6 +42,10 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--base", required=True, help="folder the input table files land in")
     stream.add_argument("--out", required=True, help="folder for results and progress")
     stream.add_argument("--master", default=None)
+    ingest = sub.add_parser("ingest", help="convert raw input files into Parquet tables")
+    ingest.add_argument("--raw", required=True, help="folder holding the raw files")
+    ingest.add_argument("--out", required=True, help="folder for <table>.parquet outputs")
+    ingest.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -46,6 +54,11 @@ def main(argv: list[str] | None = None) -> int:
         for name in sorted(STREAMS):
             print(name + "  (streaming)")
         return 0
+    if args.command == "ingest":
+        spark = build_session("tessera ingest", master=args.master)
+        for name, rows in ingest_raw_folder(spark, args.raw, args.out).items():
+            print(f"{name}: {rows} rows")
+        return 0
     if args.command == "stream":
         spark = build_session(f"tessera {args.job}", master=args.master)
         result = STREAMS[args.job](spark, args.base, out=args.out)

@@ -78,3 +78,34 @@ def read_marketplace_file(spark: SparkSession, name: str, path: str | Sequence[s
     order_reviews)."""
     return (spark.read.schema(SCHEMAS[name]).option("header", "true").option("sep", sep)
             .option("mode", "PERMISSIVE").csv(_paths(path)))
+
+
+# File-name patterns of the raw inputs in a landing folder, per table.
+RAW_PATTERNS = {
+    "ratings": "ratings*",
+    "movies": "movies*",
+    "users": "users*",
+    "occupations": "occupation*",
+    "hotel_reviews": "*review*.csv",
+    "stopwords": "stopwords*",
+    "shop_orders": "shop_orders*.csv",
+    "customer_list": "customer_list*.csv",
+    "order_lines": "order_lines*.csv",
+    "products": "products*.csv",
+    "order_reviews": "order_reviews*.csv",
+}
+
+
+def read_raw_table(spark: SparkSession, name: str, paths: str | Sequence[str]) -> DataFrame:
+    """Read the raw files of input table ``name`` into its columns."""
+    readers = {
+        "ratings": read_rating_files,
+        "movies": read_movie_file,
+        "users": read_user_file,
+        "occupations": read_occupation_file,
+        "hotel_reviews": read_review_file,
+        "stopwords": read_stopword_file,
+    }
+    if name in readers:
+        return readers[name](spark, paths)
+    return read_marketplace_file(spark, name, paths)

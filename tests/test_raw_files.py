@@ -65,3 +65,46 @@ def test_ingest_from_raw_rating_files(spark, tmp_path):
     assert [(r[0], r[2], r[4] is None) for r in typed] == [(1, 3.5, False), (5, 4.0, True)]
     rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
     assert [(r.rating, r.reason) for r in rejects] == [("x", "not_a_number")]
+
+
+def test_ingested_raw_files_give_the_same_results(spark, tmp_path):
+    """Write the sf0.001 tables as raw text files, ingest them, and compare
+    job results on both."""
+    import csv
+    import pyarrow.parquet as pq
+    from tessera.plans import rating_jobs
+    from tessera.plans.ingest import ingest_raw_folder
+    from tests.oracle import normalise
+
+    src = sf_dir("sf0.001")
+    raw = tmp_path / "raw"
+    os.makedirs(raw)
+
+    def rows_of(name):
+        return pq.read_table(os.path.join(src, f"{name}.parquet")).to_pylist()
+
+    def text(v):
+        return "" if v is None else str(v)
+
+    for source in ("ratings_1.txt", "ratings_2.txt"):
+        lines = [",".join(text(r[c]) for c in ("user_id", "movie_id", "rating", "ts"))
+                 for r in rows_of("ratings") if r["source_file"] == source
+                 and r["rating"] is not None and "," not in r["rating"] and r["rating"] != ""]
+        write_lines(str(raw / source), lines)
+    with open(raw / "movies.txt", "w", encoding="utf-8", newline="") as f:
+        w = csv.writer(f)
+        for r in rows_of("movies"):
+            w.writerow([r["movie_id"], r["title"], text(r["genres"])])
+    write_lines(str(raw / "occupation.txt"),
+                [f"{r['occupation_id']},{r['occupation']}" for r in rows_of("occupations")])
+    written = ingest_raw_folder(spark, str(raw), str(tmp_path / "lake"))
+    assert set(written) == {"ratings", "movies", "occupations"}
+    lake = str(tmp_path / "lake")
+    # Only lines whose rating text survives the comma format are compared.
+    kept = spark.read.parquet(os.path.join(src, "ratings.parquet")).filter(
+        "rating IS NOT NULL AND rating <> '' AND NOT contains(rating, ',')")
+    from tessera.plans import ratings as R
+    movies = spark.read.parquet(os.path.join(src, "movies.parquet"))
+    want = normalise(R.genre_rating_stats(kept, movies).collect())
+    got = normalise(rating_jobs.genre_stats_report_job(spark, lake).collect())
+    assert got == want
