@@ -182,9 +182,14 @@ SELECT user_id, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies,
 FROM valid GROUP BY user_id
 """
 
-MOVIE_DIMENSION_DEDUP = f"""
+MOVIE_DIMENSION_DEDUP = rf"""
 WITH {_MDIM}
-SELECT movie_id, title, genres FROM mdim
+SELECT movie_id, title, genres,
+       CASE WHEN genres IS NULL THEN [] ELSE
+         list_filter(tags, lambda t, i: t <> '' AND list_position(tags, t) = i) END AS genre_tags
+FROM (SELECT *, list_transform(string_split(genres, '|'),
+                               lambda t: regexp_replace(t, '^\s+|\s+$', '', 'g')) AS tags
+      FROM mdim)
 """
 
 USER_DIMENSION_DEDUP = f"""
