@@ -61,24 +61,34 @@ def rating_baseline_biases(ratings: DataFrame, reg: float = 10.0, max_sweeps: in
     update emits at most one row per movie and task, so only bias-sized data
     crosses the network. Bias tables go to the tasks by broadcast while
     their row count is at most ``BIAS_BROADCAST_MAX_ROWS`` (counted, not
-    assumed) and by shuffle joins beyond that. Each step's table is
-    checkpointed to the shared checkpoint folder, so lineage stays one step
-    long and a lost executor costs at most one step. Every ``check_every``
-    sweeps the largest change of a movie bias is compared with ``tol``.
+    assumed) and by shuffle joins beyond that. Step tables are cached, and
+    every ``check_every`` sweeps both bias tables are checkpointed to the
+    shared checkpoint folder, so lineage never spans more than
+    ``check_every`` sweeps (the most a lost executor can cost); at that
+    point the largest change of a movie bias is compared with ``tol``.
 
     Returns (entity, id, n_ratings, baseline = mu + bias).
     """
     spark = ratings.sparkSession
     checkpoint_root(spark)
 
+    cached: list[DataFrame] = []
+
     def saved(df: DataFrame) -> DataFrame:
-        """Checkpoint a step's table; it is cached first so the checkpoint
-        writes it without computing it a second time."""
+        """Checkpoint a table; it is cached first so the checkpoint writes it
+        without computing it a second time."""
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         out = df.checkpoint()
         df.unpersist()
         return out
 
+    def kept(df: DataFrame) -> DataFrame:
+        """Cache a step's table; it is filled when the next step broadcasts
+        or joins it."""
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(df)
+        return df
+
     valid = R.valid_ratings(ratings)
     mu = valid.agg(F.avg("rating")).first()[0]
     if mu is None:
@@ -125,12 +135,19 @@ def rating_baseline_biases(ratings: DataFrame, reg: float = 10.0, max_sweeps: in
 
     b_u = b_m = None
     for sweep in range(1, max_sweeps + 1):
-        b_u = saved(update(by_user, "user_id", n_users, b_m, "movie_id", n_movies, b_u))
-        new_m = saved(update(by_movie, "movie_id", n_movies, b_u, "user_id", n_users, b_m))
+        b_u = kept(update(by_user, "user_id", n_users, b_m, "movie_id", n_movies, b_u))
+        new_m = kept(update(by_movie, "movie_id", n_movies, b_u, "user_id", n_users, b_m))
         change = None
-        if b_m is not None and (sweep % check_every == 0 or sweep == max_sweeps):
-            change = (new_m.join(b_m.select("movie_id", F.col("b").alias("old")), "movie_id")
-                      .agg(F.max(F.abs(F.col("b") - F.col("old")))).first()[0])
+        if sweep % check_every == 0 or sweep == max_sweeps:
+            # Cut lineage here: checkpoint both tables, then drop the caches
+            # of the sweeps before.
+            b_u, new_m = saved(b_u), saved(new_m)
+            if b_m is not None:
+                change = (new_m.join(b_m.select("movie_id", F.col("b").alias("old")), "movie_id")
+                          .agg(F.max(F.abs(F.col("b") - F.col("old")))).first()[0])
+            for frame in cached:
+                frame.unpersist()
+            cached = []
         b_m = new_m
         if change is not None and change < tol:
             break
