@@ -62,3 +62,44 @@ def nest_ranked(df: DataFrame, keys: Sequence[str], rank: str, fields: Sequence[
     items = F.transform(F.array_sort(F.collect_list(packed)),
                         lambda s: F.struct(*[s[f].alias(f) for f in fields]))
     return df.groupBy(*keys).agg(items.alias(name))
+
+
+def mean_count_by(df: DataFrame, keys: Sequence[str | Column], value: str, scale: int = 2,
+                  mean_name: str = "avg", count_name: str = "n") -> DataFrame:
+    """Rounded mean and count of ``value`` per group (single or composite
+    key); combined map-side before the shuffle."""
+    return df.groupBy(*keys).agg(*mean_count(value, scale, mean_name, count_name))
+
+
+def mean_count_by_tag(df: DataFrame, keys: Sequence[str], tags: str, value: str,
+                      tag_name: str = "tag", scale: int = 2) -> DataFrame:
+    """Mean and count per tag of a multi-valued (array) column that is the
+    same on every row of a key (such as a movie's genres): rows are reduced
+    to sums and counts per ``keys`` first, then fanned out to their tags, so
+    the explode touches one row per key rather than per fact."""
+    per_key = df.groupBy(*keys).agg(F.sum(value).alias("_s"), F.count(value).alias("_n"),
+                                    F.first(tags).alias("_tags"))
+    rows = per_key.select(F.explode("_tags").alias(tag_name), "_s", "_n")
+    return rows.groupBy(tag_name).agg(*weighted_mean_count("_s", "_n", scale, "avg", "n"))
+
+
+def sum_mean_by(df: DataFrame, keys: Sequence[str | Column], expr: Column,
+                sum_name: str = "total", mean_name: str = "mean") -> DataFrame:
+    """Sum and mean of an expression per group; nulls are skipped."""
+    return df.groupBy(*keys).agg(F.sum(expr).alias(sum_name), F.avg(expr).alias(mean_name))
+
+
+def count_distinct_by(df: DataFrame, keys: Sequence[str | Column], col: str,
+                      name: str = "n_distinct") -> DataFrame:
+    """Exact distinct non-null values of ``col`` per group."""
+    return df.groupBy(*keys).agg(F.count_distinct(col).alias(name))
+
+
+def global_stats(df: DataFrame, col: str) -> DataFrame:
+    """Whole-table row count and mean of ``col`` (one row)."""
+    return df.agg(F.count(F.lit(1)).alias("n_rows"), F.avg(col).alias("mean"))
+
+
+def distinct_count(df: DataFrame, col: str) -> DataFrame:
+    """Distinct values of ``col``, a null counting as one value (one row)."""
+    return df.select(col).distinct().agg(F.count(F.lit(1)).alias("n_distinct"))

@@ -49,3 +49,15 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
 def fill_on_miss(value: Column, matched: Column, default) -> Column:
     """``value`` for a matched row, ``default`` for a miss (keeps listed nulls)."""
     return F.when(matched, value).otherwise(F.lit(default))
+
+
+def chained_lookup(fact: DataFrame, hops: Sequence[tuple[DataFrame, str]], value: str,
+                   default) -> DataFrame:
+    """Follow several lookups in a row (for example user -> occupation id ->
+    occupation name): each hop left-joins a dimension with one row per key
+    on the named column; ``value`` (from the last hop) gets ``default`` on
+    a miss at any hop."""
+    out = fact
+    for dim, on in hops:
+        out = out.join(dim, on, "left")
+    return out.withColumn(value, F.coalesce(F.col(value), F.lit(default)))

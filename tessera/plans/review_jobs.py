@@ -97,20 +97,18 @@ def top_words(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reviews_by_category(spark: SparkSession, base: str) -> DataFrame:
-    return V.reviews_by(_t(spark, base, "hotel_reviews"), "category")
+    return V.reviews_by_category(_t(spark, base, "hotel_reviews"))
 
 
 def reviews_by_aspect(spark: SparkSession, base: str) -> DataFrame:
-    return V.reviews_by(_t(spark, base, "hotel_reviews"), "aspect")
+    return V.reviews_by_aspect(_t(spark, base, "hotel_reviews"))
 
 
 def top_negative_aspect(spark: SparkSession, base: str) -> DataFrame:
     """The aspect with the most negative reviews."""
-    best = V.top_aspect_by_sentiment(_t(spark, base, "hotel_reviews"), ("negative",))
-    return best.select("aspect", "n_reviews")
+    return V.top_negative_aspect(_t(spark, base, "hotel_reviews"))
 
 
 def top_positive_aspect(spark: SparkSession, base: str) -> DataFrame:
     """The aspect with the most positive reviews."""
-    best = V.top_aspect_by_sentiment(_t(spark, base, "hotel_reviews"), ("positive",))
-    return best.select("aspect", "n_reviews")
+    return V.top_positive_aspect(_t(spark, base, "hotel_reviews"))

@@ -104,8 +104,11 @@ def word_frequencies(reviews: DataFrame) -> DataFrame:
     return count_by(review_tokens(reviews), ["word"], name="freq")
 
 
-def top_words(reviews: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` most frequent tokens, ties by token."""
+def top_words(reviews: DataFrame, k: int | None = 5) -> DataFrame:
+    """The ``k`` most frequent tokens, ties by token; ``k=None`` gives the
+    whole frequency table."""
+    if k is None:
+        return word_frequencies(reviews)
     return top_k(word_frequencies(reviews), [F.col("freq").desc(), F.col("word").asc()], k)
 
 
@@ -165,3 +168,38 @@ def category_word_bags(reviews: DataFrame, stopwords: DataFrame, k: int = 5) ->
     ranked = top_words_per_category(reviews, stopwords, k)
     nested = nest_ranked(ranked, ["category"], "rank", ["word", "freq"], "bag")
     return nested.select("category", format_bag("bag", "word", "freq").alias("top_words"))
+
+
+def reviews_by_category(reviews: DataFrame) -> DataFrame:
+    """Review rows per category as stored."""
+    return reviews_by(reviews, "category")
+
+
+def reviews_by_aspect(reviews: DataFrame) -> DataFrame:
+    """Review rows per aspect as stored."""
+    return reviews_by(reviews, "aspect")
+
+
+def top_negative_aspect(reviews: DataFrame) -> DataFrame:
+    """The aspect with the most 'negative' rows (a count, not a share)."""
+    return top_aspect_by_sentiment(reviews, ("negative",)).select("aspect", "n_reviews")
+
+
+def top_positive_aspect(reviews: DataFrame) -> DataFrame:
+    """The aspect with the most 'positive' rows."""
+    return top_aspect_by_sentiment(reviews, ("positive",)).select("aspect", "n_reviews")
+
+
+def top_positive_words(reviews: DataFrame, stopwords: DataFrame, k: int = 5) -> DataFrame:
+    """Per category, the ``k`` most frequent words of cleaned positive reviews."""
+    return top_words_per_category(reviews, stopwords, k, ("positive",)).drop("sentiment")
+
+
+def top_negative_words(reviews: DataFrame, stopwords: DataFrame, k: int = 5) -> DataFrame:
+    """Per category, the ``k`` most frequent words of cleaned negative reviews."""
+    return top_words_per_category(reviews, stopwords, k, ("negative",)).drop("sentiment")
+
+
+def top_category_words(reviews: DataFrame, stopwords: DataFrame, k: int = 5) -> DataFrame:
+    """Per category, the ``k`` most frequent words of cleaned reviews."""
+    return top_words_per_category(reviews, stopwords, k)

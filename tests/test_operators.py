@@ -106,3 +106,35 @@ def test_bucketize_and_classify(spark):
     labels = [r.c for r in df.select(classify([(F.col("v") > 50, "high"), (F.col("v") > 10, "mid")],
                                               "low").alias("c")).collect()]
     assert labels == ["low", "low", "low", "mid", "mid", "mid", "high"]
+
+
+def test_grouped_helpers_match_python(spark):
+    from tessera.operators import (chained_lookup, count_distinct_by, distinct_count,
+                                   global_stats, mean_count_by, mean_count_by_tag, sum_mean_by)
+    rows = random_rows(4)
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r.k: (r.avg, r.n) for r in mean_count_by(df, ["k"], "v").collect()}
+    for k in {r[0] for r in rows}:
+        vals = [r[3] for r in rows if r[0] == k]
+        assert got[k] == (round(sum(vals) / len(vals), 2), len(vals))
+    sums = {r.a: (r.total, r.mean) for r in sum_mean_by(df, ["a"], F.col("b") * 2).collect()}
+    for a in {r[1] for r in rows}:
+        vals = [r[2] * 2 for r in rows if r[1] == a and r[2] is not None]
+        assert sums[a][0] == (sum(vals) if vals else None)
+    dist = {r.k: r.n_distinct for r in count_distinct_by(df, ["k"], "a").collect()}
+    assert dist == {k: len({r[1] for r in rows if r[0] == k and r[1] is not None})
+                    for k in {r[0] for r in rows}}
+    assert distinct_count(df, "a").first().n_distinct == len({r[1] for r in rows})
+    g = global_stats(df, "v").first()
+    assert g.n_rows == len(rows) and abs(g.mean - sum(r[3] for r in rows) / len(rows)) < 1e-12
+    tagged = spark.createDataFrame([(1, ["X", "Y"], 5.0), (2, ["X"], 2.0), (2, ["X"], 2.0)],
+                                   "m int, tags array<string>, v double")
+    per_tag = {r.tag: (r.avg, r.n) for r in mean_count_by_tag(tagged, ["m"], "tags", "v")
+               .collect()}
+    assert per_tag == {"X": (3.0, 3), "Y": (5.0, 1)}
+    fact = spark.createDataFrame([(1,), (2,), (3,)], "u int")
+    users = spark.createDataFrame([(1, 10), (2, 99)], "u int, occ int")
+    occ = spark.createDataFrame([(10, "pilot")], "occ int, name string")
+    names = {r.u: r.name for r in chained_lookup(fact, [(users, "u"), (occ, "occ")], "name",
+                                                  "Other").collect()}
+    assert names == {1: "pilot", 2: "Other", 3: "Other"}
