@@ -53,16 +53,20 @@ def _merge_within(rows: DataFrame, keys: list[str], gap: int) -> DataFrame:
         F.sum("n").cast("bigint").alias("n")).select("user_id", "s", "e", "n")
 
 
-def merge_intervals(rows: DataFrame, gap: int, bucket_seconds: int = 86400) -> DataFrame:
+def merge_intervals(rows: DataFrame, gap: int) -> DataFrame:
     """Merge (user_id, s, e, n) intervals of each user whose distance is at
     most ``gap`` seconds into sessions (user_id, s, e, n).
 
-    Interval merging is associative, so it runs in two passes: first within
-    (user, day-of-start) buckets, which splits a very active user's rows
-    over many tasks, then per user over the far fewer partial sessions.
+    Interval merging is associative, so it runs in two passes. The rows are
+    first range-partitioned by (user, start time), which gives every task an
+    even, contiguous slice of one or a few users' timelines however busy a
+    single user (or a single day of one user) is, and merged within each
+    (user, slice). The second pass merges the far fewer partial sessions per
+    user.
     """
-    bucketed = rows.withColumn("_bucket", F.floor(F.col("s") / F.lit(bucket_seconds)))
-    partial = _merge_within(bucketed, ["user_id", "_bucket"], gap)
+    sliced = (rows.repartitionByRange("user_id", "s")
+              .withColumn("_slice", F.spark_partition_id()))
+    partial = _merge_within(sliced, ["user_id", "_slice"], gap)
     return _merge_within(partial, ["user_id"], gap)
 
 

@@ -1,5 +1,5 @@
 """Session merging checked against a direct sessionisation of made-up
-rating times, including hot users whose sessions cross day buckets."""
+rating times, including a hot user whose sessions cross range slices."""
 
 import random
 
@@ -31,5 +31,5 @@ def test_two_pass_merge_matches_direct_sessions(spark):
             t += rng.choice([0, 1, 60, 1799, 1800, 1801, 5000, 40000])
             points.append((user, t))
     rows = spark.createDataFrame([(u, t, t, 1) for u, t in points], INTERVALS)
-    got = sorted(tuple(r) for r in merge_intervals(rows, 1800, bucket_seconds=3600).collect())
+    got = sorted(tuple(r) for r in merge_intervals(rows.repartition(7), 1800).collect())
     assert got == brute_force(points, 1800)
