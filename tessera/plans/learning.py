@@ -254,7 +254,7 @@ def fit_rating_factors(ratings: DataFrame, rank: int = 10, reg: float = 0.1, ite
 
 
 def movie_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10,
-                          light_user_seen: int = 100) -> DataFrame:
+                          light_user_seen: int = 100, fitted=None) -> DataFrame:
     """Top ``k`` unseen movies per user from a factor model.
 
     Spark's blocked top-N scoring returns each user's best ``k + seen``
@@ -262,9 +262,10 @@ def movie_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10,
     groups so the candidate count stays small for almost everyone: users
     with at most ``light_user_seen`` rated movies get ``k +
     light_user_seen`` candidates; heavier users get ``k`` plus the largest
-    seen count among them. Both are exact.
+    seen count among them. Both are exact. ``fitted`` takes the result of
+    ``fit_rating_factors`` to reuse a model.
     """
-    model, pairs, (user_map, movie_map) = fit_rating_factors(ratings)
+    model, pairs, (user_map, movie_map) = fitted or fit_rating_factors(ratings)
     seen = pairs.select("user_id", "movie_id")
     seen_n = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
     light = seen_n.filter(F.col("n_seen") <= light_user_seen).select("user_id")

@@ -127,3 +127,30 @@ def test_recommendations_with_ids_beyond_the_int_range(spark):
     assert recs and all(r.user_id >= big and r.movie_id >= big for r in recs)
     assert not any((r.user_id, r.movie_id) in seen for r in recs)
     assert all(r.title.startswith("M") for r in recs)
+
+
+def test_recommendations_match_brute_force_scores(spark):
+    """Every user's list equals the ten best unseen movies scored from the
+    fitted factors directly."""
+    base = sf_dir("sf0.001")
+    ratings, movies = read_table(spark, base, "ratings"), read_table(spark, base, "movies")
+    fitted = L.fit_rating_factors(ratings)
+    model, pairs, _ = fitted
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    seen = {(r.user_id, r.movie_id) for r in pairs.select("user_id", "movie_id").collect()}
+    got = {}
+    for r in L.movie_recommendations(ratings, movies, fitted=fitted).collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.movie_id, r.score))
+    item_ids = sorted(items)
+    matrix = np.array([items[i] for i in item_ids], dtype=np.float32)
+    for user, vec in users.items():
+        scores = matrix @ np.array(vec, dtype=np.float32)
+        ranked = sorted((-float(s), m) for s, m in zip(scores, item_ids) if (user, m) not in seen)
+        want = [m for _, m in ranked[:10]]
+        mine = [m for _, m, _ in sorted(got.get(user, []))]
+        # Scores equal to float precision may swap; compare the score lists.
+        want_scores = [-s for s, _ in ranked[:10]]
+        mine_scores = [s for _, _, s in sorted(got.get(user, []))]
+        assert len(mine) == len(want)
+        assert np.allclose(mine_scores, want_scores, atol=1e-4), (user, mine, want)
