@@ -154,3 +154,23 @@ def test_recommendations_match_brute_force_scores(spark):
         mine_scores = [s for _, _, s in sorted(got.get(user, []))]
         assert len(mine) == len(want)
         assert np.allclose(mine_scores, want_scores, atol=1e-4), (user, mine, want)
+
+
+def test_subscriber_features_match_sql(spark):
+    from tests.oracle import compare
+    base = sf_dir("sf0.01")
+    feats = L.subscriber_features(read_table(spark, base, "customer_list"),
+                                  read_table(spark, base, "shop_orders"),
+                                  read_table(spark, base, "order_lines"))
+    sql = """
+    WITH per_order AS (
+      SELECT l.order_id, sum(l.price + l.freight) AS value FROM order_lines l GROUP BY 1
+    ), newest AS (SELECT max(purchase_ts) AS t FROM shop_orders)
+    SELECT c.subscriber_id, count(*) AS n_orders,
+           CAST(coalesce(sum(p.value), 0) AS DOUBLE) AS spend,
+           (epoch((SELECT t FROM newest)) - epoch(max(o.purchase_ts))) / 86400.0 AS recency_days
+    FROM per_order p JOIN shop_orders o USING (order_id)
+    JOIN customer_list c USING (customer_trx_id)
+    GROUP BY c.subscriber_id
+    """
+    compare(feats.select("subscriber_id", "n_orders", "spend", "recency_days"), base, sql)
