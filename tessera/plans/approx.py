@@ -6,7 +6,8 @@ rows never gathers its raters in one task. Quantiles of rating values are
 computed exactly from per-value counts (the rating scale has few distinct
 values); quantiles of money values use ``percentile_approx``, whose
 Greenwald-Khanna summaries also merge map-side and always return a value
-present in the group.
+present in the group (also the fallback for ratings with very many
+distinct values).
 """
 
 from __future__ import annotations
@@ -51,21 +52,40 @@ def discrete_quantiles(counts: DataFrame, keys: Sequence[str], value: str, weigh
     return ranked.groupBy(*keys).agg(F.max("_n").cast("bigint").alias("n"), *aggs)
 
 
+# Most distinct rating values for which genre quantiles are computed exactly
+# from per-value counts; beyond it a quantile sketch is used.
+MAX_EXACT_QUANTILE_VALUES = 10000
+
+
 def approx_genre_rating_quantiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre: valid rating count, median and 90th percentile. Each
     rating belongs to every genre of its movie; unlisted or untagged movies
-    go to 'Unknown'. Ratings are counted per (movie, value) before genres
-    are attached."""
+    go to 'Unknown'.
+
+    Ratings are counted per (movie, value) before genres are attached. When
+    the ratings take at most ``MAX_EXACT_QUANTILE_VALUES`` distinct values
+    (counted first) the quantiles are exact, from cumulative counts per
+    (genre, value); otherwise ``percentile_approx`` summarises each genre's
+    ratings map-side.
+    """
     per = (R.valid_ratings(ratings).groupBy("movie_id", "rating")
            .agg(F.count(F.lit(1)).alias("_w")))
     tags = R.movie_dimension(movies).select("movie_id", "genre_tags")
     genres = F.when(F.size(F.coalesce(F.col("genre_tags"), F.array())) > 0,
                     F.col("genre_tags")).otherwise(F.array(F.lit(R.UNKNOWN)))
-    rows = (per.join(tags, "movie_id", "left")
-            .select(F.explode(genres).alias("genre"), "rating", "_w")
-            .groupBy("genre", "rating").agg(F.sum("_w").alias("_w")))
-    q = discrete_quantiles(rows, ["genre"], "rating", "_w", {"median": 0.5, "p90": 0.9})
-    return q.select("genre", F.col("n").alias("n_ratings"), "median", "p90")
+    n_values = per.select("rating").distinct().limit(MAX_EXACT_QUANTILE_VALUES + 1).count()
+    if n_values <= MAX_EXACT_QUANTILE_VALUES:
+        rows = (per.join(tags, "movie_id", "left")
+                .select(F.explode(genres).alias("genre"), "rating", "_w")
+                .groupBy("genre", "rating").agg(F.sum("_w").alias("_w")))
+        q = discrete_quantiles(rows, ["genre"], "rating", "_w", {"median": 0.5, "p90": 0.9})
+        return q.select("genre", F.col("n").alias("n_ratings"), "median", "p90")
+    rows = (R.valid_ratings(ratings).join(tags, "movie_id", "left")
+            .select(F.explode(genres).alias("genre"), "rating"))
+    sketch = F.percentile_approx("rating", [0.5, 0.9], QUANTILE_ACCURACY)
+    per_genre = rows.groupBy("genre").agg(F.count(F.lit(1)).alias("n_ratings"), sketch.alias("_q"))
+    return per_genre.select("genre", "n_ratings", F.col("_q")[0].alias("median"),
+                            F.col("_q")[1].alias("p90"))
 
 
 def approx_top_words(reviews: DataFrame, k: int = 20) -> DataFrame:

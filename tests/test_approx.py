@@ -23,22 +23,42 @@ def test_distinct_raters_within_bounds(spark):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
-def test_genre_quantiles_are_ranked_values(spark):
-    base = sf_dir("sf0.01")
-    got = {r.genre: r for r in A.approx_genre_rating_quantiles(
-        read_table(spark, base, "ratings"), read_table(spark, base, "movies")).collect()}
+def genre_values(base):
     _, rows = run_sql(base, f"""WITH {_VALID}, {_MDIM}
         SELECT coalesce(g.genre, 'Unknown'), list(v.rating ORDER BY v.rating)
         FROM valid v LEFT JOIN mgen g USING (movie_id) GROUP BY 1""")
-    assert len(got) == len(rows)
-    for genre, values in rows:
-        n = len(values)
-        r = got[genre]
-        assert r.n_ratings == n
-        for q, v in ((0.5, r.median), (0.9, r.p90)):
-            target = math.ceil(q * n)
-            ranks = [i + 1 for i, x in enumerate(values) if x == v]
-            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+    return dict(rows)
+
+
+def assert_ranked(values, v, q):
+    """``v`` is present and its rank is within 1% of n from ceil(q * n)."""
+    n = len(values)
+    ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-9]
+    assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n
+
+
+def check_genre_quantiles(result, base):
+    got = {r.genre: r for r in result.collect()}
+    values = genre_values(base)
+    assert set(got) == set(values)
+    for genre, vals in values.items():
+        assert got[genre].n_ratings == len(vals)
+        assert_ranked(vals, got[genre].median, 0.5)
+        assert_ranked(vals, got[genre].p90, 0.9)
+
+
+def test_genre_quantiles_are_ranked_values(spark):
+    base = sf_dir("sf0.01")
+    check_genre_quantiles(A.approx_genre_rating_quantiles(
+        read_table(spark, base, "ratings"), read_table(spark, base, "movies")), base)
+
+
+def test_genre_quantiles_sketch_path_is_ranked_values(spark, monkeypatch):
+    """With the exact path disabled the sketch path meets the same bound."""
+    monkeypatch.setattr(A, "MAX_EXACT_QUANTILE_VALUES", 0)
+    base = sf_dir("sf0.01")
+    check_genre_quantiles(A.approx_genre_rating_quantiles(
+        read_table(spark, base, "ratings"), read_table(spark, base, "movies")), base)
 
 
 def test_category_value_quartiles_are_ranked_values(spark):
