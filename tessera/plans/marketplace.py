@@ -307,3 +307,22 @@ def review_score_by_lateness(orders: DataFrame, lines: DataFrame,
             .agg(F.count_distinct("order_id").alias("n_orders"),
                  F.count(F.lit(1)).alias("n_reviews"),
                  F.round(F.avg("score"), 2).alias("avg_score")))
+
+
+def seller_review_scores(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller: orders it shipped lines in, valid review rows of those
+    orders (each order counted once per seller), their mean score, and the
+    share of its shipped lines handed to the carrier after the deadline day.
+
+    Lines are reduced to distinct (order, seller) pairs and reviews to one
+    row per order before they meet, so neither a busy seller nor a busy
+    order concentrates rows.
+    """
+    pairs = lines.select("order_id", "seller_id").distinct()
+    scored = pairs.join(reviews_per_order(reviews, valid_only=True), "order_id", "left")
+    per_seller = scored.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.coalesce(F.sum("score_n"), F.lit(0)).cast("bigint").alias("n_reviews"),
+        F.round(F.try_divide(F.sum("score_sum"), F.sum("score_n")), 2).alias("avg_score"))
+    late = seller_late_shipments(orders, lines).select("seller_id", "late_share")
+    return per_seller.join(late, "seller_id", "left")

@@ -137,3 +137,9 @@ def best_selling_product(spark: SparkSession, base: str) -> DataFrame:
     to the smallest id."""
     return M.best_selling_product(_t(spark, base, "order_lines"), _t(spark, base, "products"),
                                   _t(spark, base, "order_reviews"))
+
+
+def seller_review_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Per seller: orders, valid review rows, mean score and late share."""
+    return M.seller_review_scores(_t(spark, base, "shop_orders"), _t(spark, base, "order_lines"),
+                                  _t(spark, base, "order_reviews"))

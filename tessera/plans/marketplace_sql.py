@@ -198,7 +198,26 @@ LEFT JOIN order_reviews r ON r.order_id = l.order_id
 GROUP BY l.product_id ORDER BY units_sold DESC, l.product_id LIMIT 1
 """
 
+SELLER_REVIEW_SCORES = f"""
+WITH pairs AS (SELECT DISTINCT order_id, seller_id FROM order_lines),
+ro AS (
+  SELECT order_id, sum(score) FILTER (WHERE score BETWEEN 1 AND 5) AS s,
+         count(score) FILTER (WHERE score BETWEEN 1 AND 5) AS c
+  FROM order_reviews GROUP BY order_id
+),
+late AS (
+  WITH {_SHIPPED}
+  SELECT seller_id, count(*) FILTER (WHERE d > 0) / count(*) AS late_share
+  FROM shipped GROUP BY seller_id
+)
+SELECT p.seller_id, count(*) AS n_orders, CAST(coalesce(sum(ro.c), 0) AS BIGINT) AS n_reviews,
+       {_r2('sum(ro.s) / nullif(sum(ro.c), 0)')} AS avg_score, any_value(late.late_share) AS late_share
+FROM pairs p LEFT JOIN ro USING (order_id) LEFT JOIN late USING (seller_id)
+GROUP BY p.seller_id
+"""
+
 BY_QUERY = {
+    "seller_review_scores": SELLER_REVIEW_SCORES,
     "best_selling_product": BEST_SELLING_PRODUCT,
     "product_catalog_job": PRODUCT_CATALOG_JOB,
     "marketplace_totals_job": MARKETPLACE_TOTALS_JOB,

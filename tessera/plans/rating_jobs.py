@@ -264,3 +264,13 @@ def ingest_rating_files(spark: SparkSession, paths: list[str], out: str) -> None
     ratings = read_rating_files(spark, paths)
     write_table(R.typed_ratings(ratings), join_path(out, "ratings"))
     write_table(R.rating_rejects(ratings), join_path(out, "rejects"))
+
+
+def rating_rejects_by_reason(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected rating lines per source file and reason."""
+    return R.rating_rejects_by_reason(_t(spark, base, "ratings"))
+
+
+def movie_rating_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per movie and UTC month, count and mean of valid ratings."""
+    return R.movie_rating_trend(_t(spark, base, "ratings"), _t(spark, base, "movies"))

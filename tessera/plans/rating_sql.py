@@ -240,7 +240,24 @@ FROM per p LEFT JOIN mdim m USING (movie_id)
 WHERE p.n >= 5 ORDER BY p.mean DESC, p.movie_id LIMIT 1
 """
 
+RATING_REJECTS_BY_REASON = f"""
+WITH rejects AS ({RATING_REJECTS})
+SELECT source_file, reason, count(*) AS n_rejected FROM rejects GROUP BY 1, 2
+"""
+
+MOVIE_RATING_TREND = f"""
+WITH {_VALID}, {_MDIM}
+SELECT v.movie_id, coalesce(any_value(m.title), 'Unknown') AS title,
+       strftime(make_timestamp(v.ts * 1000000), '%Y-%m') AS month,
+       {_r2('avg(v.rating)')} AS avg_rating, count(*) AS n_ratings
+FROM valid v LEFT JOIN mdim m USING (movie_id)
+WHERE v.ts BETWEEN -62135596800 AND 253402300799
+GROUP BY v.movie_id, 3
+"""
+
 BY_QUERY = {
+    "rating_rejects_by_reason": RATING_REJECTS_BY_REASON,
+    "movie_rating_trend": MOVIE_RATING_TREND,
     "top_rated_movie": TOP_RATED_MOVIE,
     "movie_avg_best_job": MOVIE_AVG_BEST_JOB,
     "movie_stats_report_job": MOVIE_STATS_REPORT_JOB,

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import (age_group, age_pivot_band, age_years, epoch_to_timestamp,
-                               parse_decimal, split_tags, strip_whitespace, usable_epoch,
-                               year_label)
+                               epoch_utc_date, parse_decimal, split_tags, strip_whitespace,
+                               usable_epoch, year_label)
 from tessera.functions.bands import AGE_PIVOT_BANDS
 from tessera.operators import greatest_per_key, lookup_join, mark_best, top_k_per_group
 
@@ -346,3 +346,21 @@ def ratings_quality_report(ratings: DataFrame) -> DataFrame:
     return report.select("source_file", "n_rows", "n_valid",
                          (F.col("n_rows") - F.col("n_valid")).alias("n_rejected"),
                          "n_null_ts", "n_bad_ts", "n_repeats")
+
+
+def rating_rejects_by_reason(ratings: DataFrame) -> DataFrame:
+    """Rejected rating lines per source file and reason, to watch the quality
+    of each feed."""
+    return (rating_rejects(ratings).groupBy("source_file", "reason")
+            .agg(F.count(F.lit(1)).alias("n_rejected")))
+
+
+def movie_rating_trend(ratings: DataFrame, movies: DataFrame, scale: int = 2) -> DataFrame:
+    """Per movie and UTC month of the rating time ('YYYY-MM'), count and mean
+    of valid ratings, titled; ratings without a usable time are left out."""
+    month = F.date_format(epoch_utc_date("ts"), "yyyy-MM")
+    per = (valid_ratings(ratings).filter(usable_epoch("ts"))
+           .groupBy("movie_id", month.alias("month"))
+           .agg(F.round(F.avg("rating"), scale).alias("avg_rating"),
+                F.count("rating").alias("n_ratings")))
+    return _titles(per, movies).select("movie_id", "title", "month", "avg_rating", "n_ratings")
