@@ -2,6 +2,7 @@
 
     spark-submit -m tessera.cli run genre_stats_report_job --base /lake --out /reports/genres
     python -m tessera.cli run seller_ranking_job --base /lake --out /out/sellers --parquet
+    python -m tessera.cli run category_revenue_job --base /lake --out /out/rev --param year=2023
     python -m tessera.cli stream streaming_movie_stats --base /landing --out /state/movie_stats
     python -m tessera.cli ingest --raw /landing/raw --out /lake
     python -m tessera.cli list
@@ -37,11 +38,14 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--parquet", action="store_true", help="write Parquet, not the text format")
     run.add_argument("--show", type=int, default=0, help="print the first N rows instead")
     run.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
+    run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                     help="job parameter, for example year=2023 (repeatable)")
     stream = sub.add_parser("stream", help="process newly arrived input of a streaming job")
     stream.add_argument("job", choices=sorted(STREAMS))
     stream.add_argument("--base", required=True, help="folder the input table files land in")
     stream.add_argument("--out", required=True, help="folder for results and progress")
     stream.add_argument("--master", default=None)
+    stream.add_argument("--max-files-per-trigger", type=int, default=None)
     ingest = sub.add_parser("ingest", help="convert raw input files into Parquet tables")
     ingest.add_argument("--raw", required=True, help="folder holding the raw files")
     ingest.add_argument("--out", required=True, help="folder for <table>.parquet outputs")
@@ -61,21 +65,29 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "stream":
         spark = build_session(f"tessera {args.job}", master=args.master)
-        result = STREAMS[args.job](spark, args.base, out=args.out)
+        result = STREAMS[args.job](spark, args.base, out=args.out,
+                                   max_files_per_trigger=args.max_files_per_trigger)
         print(f"{args.job}: {result.count()} result rows")
         return 0
+    params = dict(_param(p) for p in args.param)
     spark = build_session(f"tessera {args.job}", master=args.master)
     if args.show:
-        JOBS[args.job](spark, args.base).show(args.show, truncate=False)
+        JOBS[args.job](spark, args.base, **params).show(args.show, truncate=False)
         return 0
     if not args.out:
         parser.error("--out is required unless --show is given")
-    if args.job in WRITERS and not args.parquet:
+    if args.job in WRITERS and not args.parquet and not params:
         WRITERS[args.job](spark, args.base, args.out)
     else:
-        write_table(JOBS[args.job](spark, args.base), args.out)
+        write_table(JOBS[args.job](spark, args.base, **params), args.out)
     return 0
 
 
+def _param(text: str) -> tuple[str, object]:
+    """``name=value``; whole numbers become ints."""
+    name, _, value = text.partition("=")
+    return name, int(value) if value.lstrip("-").isdigit() else value
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -29,3 +29,13 @@ def test_stream_command_resumes(spark, tmp_path, capsys):
     assert cli.main(["stream", "streaming_hourly_orders", "--base", base, "--out", out]) == 0
     lines = [ln for ln in capsys.readouterr().out.splitlines() if "result rows" in ln]
     assert len(lines) == 2 and lines[0] == lines[1]
+
+
+def test_run_with_a_parameter(spark, tmp_path):
+    base = sf_dir("sf0.001")
+    out = str(tmp_path / "revenue")
+    assert cli.main(["run", "category_revenue_job", "--base", base, "--out", out,
+                     "--param", "year=2023"]) == 0
+    from tessera.plans import marketplace_jobs
+    want = sorted(marketplace_jobs.category_revenue_job(spark, base, 2023).collect())
+    assert sorted(spark.read.parquet(out).collect()) == want
