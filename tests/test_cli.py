@@ -37,5 +37,6 @@ def test_run_with_a_parameter(spark, tmp_path):
     assert cli.main(["run", "category_revenue_job", "--base", base, "--out", out,
                      "--param", "year=2023"]) == 0
     from tessera.plans import marketplace_jobs
-    want = sorted(marketplace_jobs.category_revenue_job(spark, base, 2023).collect())
-    assert sorted(spark.read.parquet(out).collect()) == want
+    from tests.oracle import normalise
+    want = normalise(marketplace_jobs.category_revenue_job(spark, base, 2023).collect())
+    assert normalise(spark.read.parquet(out).collect()) == want
