@@ -28,6 +28,7 @@ from tessera.sources import write_table
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run it; returns the exit code."""
     parser = argparse.ArgumentParser(prog="tessera")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the job names")
@@ -54,9 +55,10 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "list":
         for name in sorted(JOBS):
-            print(name + ("  (text output)" if name in WRITERS else ""))
+            kind = "text" if name in WRITERS else "table"
+            print(f"{name:36} {kind:9} {_summary(JOBS[name])}")
         for name in sorted(STREAMS):
-            print(name + "  (streaming)")
+            print(f"{name:36} {'streaming':9} {_summary(STREAMS[name])}")
         return 0
     if args.command == "ingest":
         spark = build_session("tessera ingest", master=args.master)
@@ -83,6 +85,11 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _summary(fn) -> str:
+    """First line of a job's docstring."""
+    return ((fn.__doc__ or "").strip().splitlines() or [""])[0]
+
+
 def _param(text: str) -> tuple[str, object]:
     """``name=value``; whole numbers become ints."""
     name, _, value = text.partition("=")

@@ -39,10 +39,12 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def utc_year(ts: Column | str) -> Column:
+    """UTC calendar year of a timestamp."""
     return F.year(utc_date(ts))
 
 
 def utc_month(ts: Column | str) -> Column:
+    """UTC calendar month of a timestamp."""
     return F.month(utc_date(ts))
 
 

@@ -15,6 +15,7 @@ LOG = logging.getLogger(__name__)
 
 
 def rating_baseline_biases(spark: SparkSession, base: str) -> DataFrame:
+    """Regularised user and movie rating biases, as baseline predictions per user and movie."""
     return L.rating_baseline_biases(read_table(spark, base, "ratings"))
 
 
@@ -33,21 +34,25 @@ def review_sentiment_classifier(spark: SparkSession, base: str,
 
 
 def sentiment_held_out_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out rows and accuracy of the review sentiment classifier."""
     reviews = read_table(spark, base, "hotel_reviews")
     return L.held_out_accuracy(L.train_sentiment_model(reviews), reviews)
 
 
 def movie_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """Top ten unseen movies per user from a factor model of valid ratings."""
     return L.movie_recommendations(read_table(spark, base, "ratings"),
                                    read_table(spark, base, "movies"))
 
 
 def subscriber_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Subscribers grouped by order count, spend and recency with k-means."""
     return L.subscriber_clusters(read_table(spark, base, "customer_list"),
                                  read_table(spark, base, "shop_orders"),
                                  read_table(spark, base, "order_lines"))
 
 
 def review_topics(spark: SparkSession, base: str) -> DataFrame:
+    """Topic mixture of each cleaned review from an LDA model."""
     return L.review_topics(read_table(spark, base, "hotel_reviews"),
                            read_table(spark, base, "stopwords"))

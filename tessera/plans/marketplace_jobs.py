@@ -38,89 +38,111 @@ def write_product_catalog(spark: SparkSession, base: str, out: str) -> int:
 
 
 def marketplace_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Headline counts: orders, distinct subscribers and distinct sellers."""
     return M.marketplace_totals(_t(spark, base, "shop_orders"), _t(spark, base, "customer_list"),
                                 _t(spark, base, "order_lines"))
 
 
 def orders_by_country_job(spark: SparkSession, base: str) -> DataFrame:
+    """Orders per customer country as stored, most first."""
     return M.orders_by_country(_t(spark, base, "shop_orders"), _t(spark, base, "customer_list"))
 
 
 def orders_by_month_job(spark: SparkSession, base: str) -> DataFrame:
+    """Orders per UTC purchase year and month; year ascending, month descending."""
     return M.orders_by_month(_t(spark, base, "shop_orders"))
 
 
 def review_score_distribution_job(spark: SparkSession, base: str) -> DataFrame:
+    """Order reviews per valid score (1 to 5), highest score first."""
     return M.review_score_distribution(_t(spark, base, "order_reviews"))
 
 
 def review_score_average_job(spark: SparkSession, base: str) -> DataFrame:
+    """Mean of all valid review scores as one row labelled 'All'."""
     return M.review_score_average(_t(spark, base, "order_reviews"))
 
 
 def category_revenue_job(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    """Revenue per product category for orders purchased in one UTC year, most first."""
     return M.category_revenue(_t(spark, base, "shop_orders"), _t(spark, base, "order_lines"),
                               _t(spark, base, "products"), year)
 
 
 def product_sales_ratings_job(spark: SparkSession, base: str) -> DataFrame:
+    """Units sold (review fan-out counted) and mean review score per product, best seller
+    marked."""
     return M.product_sales_ratings(_t(spark, base, "order_lines"), _t(spark, base, "products"),
                                    _t(spark, base, "order_reviews"), fan_out=True)
 
 
 def product_sales_ratings_per_item(spark: SparkSession, base: str) -> DataFrame:
+    """Units sold (each line once) and mean review score per product."""
     return M.product_sales_ratings(_t(spark, base, "order_lines"), _t(spark, base, "products"),
                                    _t(spark, base, "order_reviews"),
                                    fan_out=False).drop("is_best")
 
 
 def shipping_performance_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per shipped line: handed to the carrier early or late against the deadline day, and by
+    how many days."""
     return M.shipping_performance(_t(spark, base, "shop_orders"), _t(spark, base, "order_lines"))
 
 
 def customer_segments_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per subscriber: orders, mean line value, total spend and a VIP, loyal or potential
+    segment."""
     return M.customer_segments(_t(spark, base, "customer_list"), _t(spark, base, "shop_orders"),
                                _t(spark, base, "order_lines"))
 
 
 def seller_ranking_job(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct orders and revenue per seller, by revenue then orders."""
     return M.seller_ranking(_t(spark, base, "order_lines"))
 
 
 def monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue, distinct orders and line rows per UTC purchase month."""
     return M.monthly_revenue(_t(spark, base, "shop_orders"), _t(spark, base, "order_lines"))
 
 
 def country_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue, distinct orders and distinct subscribers per customer country."""
     return M.country_revenue(_t(spark, base, "customer_list"), _t(spark, base, "shop_orders"),
                              _t(spark, base, "order_lines"))
 
 
 def seller_late_shipments(spark: SparkSession, base: str) -> DataFrame:
+    """Per seller: shipped lines, lines handed over after the deadline day, and their share."""
     return M.seller_late_shipments(_t(spark, base, "shop_orders"), _t(spark, base, "order_lines"))
 
 
 def category_revenue_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Per product category: revenue, units and mean valid review score over all years."""
     return M.category_revenue_scores(_t(spark, base, "order_lines"), _t(spark, base, "products"),
                                      _t(spark, base, "order_reviews"))
 
 
 def review_score_by_lateness(spark: SparkSession, base: str) -> DataFrame:
+    """Mean valid review score of orders handed over late versus on time."""
     return M.review_score_by_lateness(_t(spark, base, "shop_orders"),
                                       _t(spark, base, "order_lines"),
                                       _t(spark, base, "order_reviews"))
 
 
 def seller_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue and distinct orders per seller and UTC purchase month."""
     return M.seller_monthly_revenue(_t(spark, base, "order_lines"), _t(spark, base, "shop_orders"))
 
 
 def category_year_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per product category and UTC purchase year."""
     return M.category_year_revenue(_t(spark, base, "shop_orders"), _t(spark, base, "order_lines"),
                                    _t(spark, base, "products"))
 
 
 def top_products_per_category(spark: SparkSession, base: str) -> DataFrame:
+    """Per product category, the five products with the most units sold."""
     return M.top_products_per_category(_t(spark, base, "order_lines"),
                                        _t(spark, base, "products"))
 

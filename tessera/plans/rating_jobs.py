@@ -55,6 +55,7 @@ def genre_avg_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_genre_avg(spark: SparkSession, base: str, out: str) -> None:
+    """Store the genre means as tab-separated lines, replacing earlier output."""
     write_delimited(genre_avg_job(spark, base), out, mode="overwrite")
 
 
@@ -106,6 +107,7 @@ def write_movie_stats_report(spark: SparkSession, base: str, out: str,
 
 
 def format_row_header(template: str, *labels: str) -> str:
+    """A heading line laid out with the same widths as the rows."""
     return template % labels
 
 
@@ -117,6 +119,7 @@ def genre_stats_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_genre_stats_report(spark: SparkSession, base: str, out: str) -> None:
+    """Store the genre report: heading lines, then genres by mean, best first."""
     stats = genre_stats_report_job(spark, base)
     heads = _headings(spark, "RATINGS BY GENRE",
                       format_row_header("%-30s | %-8s | %s", "Genre", "Mean", "Ratings"))
@@ -132,6 +135,7 @@ def movie_gender_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_movie_gender_report(spark: SparkSession, base: str, out: str) -> None:
+    """Store the movie and gender report ordered by movie, then gender."""
     stats = movie_gender_report_job(spark, base)
     heads = _headings(spark, "RATINGS BY MOVIE AND GENDER",
                       format_row_header("%-8s | %-6s | %-8s | %-7s | %s", "ID", "Gender", "Mean",
@@ -150,6 +154,7 @@ def movie_age_group_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_movie_age_group_report(spark: SparkSession, base: str, out: str) -> None:
+    """Store the movie and age-band report, best mean first."""
     stats = movie_age_group_report_job(spark, base)
     heads = _headings(spark, "RATINGS BY MOVIE AND AGE GROUP",
                       format_row_header("%-8s | %-10s | %-8s | %-7s | %s", "ID", "Age group",
@@ -167,6 +172,7 @@ def occupation_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_occupation_report(spark: SparkSession, base: str, out: str) -> None:
+    """Store the occupation report, best mean first."""
     stats = occupation_report_job(spark, base)
     heads = _headings(spark, "RATINGS BY OCCUPATION",
                       format_row_header("%-25s | %-8s | %s", "Occupation", "Mean", "Ratings"))
@@ -182,6 +188,7 @@ def yearly_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_yearly_report(spark: SparkSession, base: str, out: str) -> None:
+    """Store the yearly report in year order."""
     stats = yearly_report_job(spark, base)
     heads = _headings(spark, "RATINGS BY YEAR",
                       format_row_header("%-8s | %-8s | %s", "Year", "Mean", "Ratings"))
@@ -199,19 +206,23 @@ def movie_age_pivot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def genre_year_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Mean and count of valid ratings per genre and rating year."""
     return R.genre_year_stats(_t(spark, base, "ratings"), _t(spark, base, "movies"))
 
 
 def occupation_genre_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Mean and count of valid ratings per rater occupation and movie genre."""
     return R.occupation_genre_stats(_t(spark, base, "ratings"), _t(spark, base, "users"),
                                     _t(spark, base, "occupations"), _t(spark, base, "movies"))
 
 
 def top_movies_per_genre(spark: SparkSession, base: str) -> DataFrame:
+    """Per genre, the ten best-rated movies with at least five valid ratings."""
     return R.top_movies_per_genre(_t(spark, base, "ratings"), _t(spark, base, "movies"))
 
 
 def user_rating_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per rater: valid ratings, distinct movies, mean rating, first and last rating time."""
     return R.user_rating_activity(_t(spark, base, "ratings"))
 
 
@@ -226,6 +237,7 @@ def user_dimension_dedup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rating_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Rating rows whose rating text is missing or not a number, with the reason."""
     return R.rating_rejects(_t(spark, base, "ratings"))
 
 
@@ -245,6 +257,8 @@ def write_ratings_ingest(spark: SparkSession, base: str, out: str) -> None:
 
 
 def ratings_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per rating file: rows, valid and rejected ratings, missing or unusable times, repeated
+    lines."""
     return R.ratings_quality_report(_t(spark, base, "ratings"))
 
 

@@ -23,6 +23,7 @@ def review_clean_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_review_clean(spark: SparkSession, base: str, out: str) -> None:
+    """Store the cleaned reviews as tab-separated lines."""
     write_delimited(review_clean_job(spark, base), out)
 
 
@@ -40,6 +41,7 @@ def write_review_stats(spark: SparkSession, base: str, out: str) -> None:
 
 
 def top_aspect_by_sentiment_job(spark: SparkSession, base: str) -> DataFrame:
+    """The aspect with the most negative reviews and the one with the most positive reviews."""
     return V.top_aspect_by_sentiment(_t(spark, base, "hotel_reviews"))
 
 
@@ -52,6 +54,8 @@ def write_top_aspect_by_sentiment(spark: SparkSession, base: str, out: str) -> N
 
 
 def sentiment_top_words_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per category, the five most frequent cleaned words of positive and of negative
+    reviews."""
     return V.top_words_per_category(_t(spark, base, "hotel_reviews"), _t(spark, base, "stopwords"),
                                     by_sentiment=("positive", "negative"))
 
@@ -66,28 +70,34 @@ def write_sentiment_top_words(spark: SparkSession, base: str, out: str) -> None:
 
 
 def category_top_words_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per category, the five most frequent cleaned words over all reviews."""
     return V.top_words_per_category(_t(spark, base, "hotel_reviews"), _t(spark, base, "stopwords"))
 
 
 def write_category_top_words(spark: SparkSession, base: str, out: str) -> None:
+    """Store one line per category with its top words as a nested field."""
     nested = nest_ranked(category_top_words_job(spark, base), ["category"], "rank",
                          ["word", "freq"], "bag")
     write_nested(nested, out, "bag", "word", "freq")
 
 
 def category_word_bags(spark: SparkSession, base: str) -> DataFrame:
+    """Per category, its top five cleaned words folded into one ordered text field."""
     return V.category_word_bags(_t(spark, base, "hotel_reviews"), _t(spark, base, "stopwords"))
 
 
 def stopword_list(spark: SparkSession, base: str) -> DataFrame:
+    """The normalised stop list: trimmed, lower-cased, distinct entries."""
     return V.normalised_stopwords(_t(spark, base, "stopwords"))
 
 
 def word_frequencies(spark: SparkSession, base: str) -> DataFrame:
+    """Frequency of every word over all review texts, stop words kept."""
     return V.word_frequencies(_t(spark, base, "hotel_reviews"))
 
 
 def aspect_category_sentiment_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Review rows per aspect, category and sentiment combination."""
     return V.aspect_category_sentiment_counts(_t(spark, base, "hotel_reviews"))
 
 
@@ -97,10 +107,12 @@ def top_words(spark: SparkSession, base: str) -> DataFrame:
 
 
 def reviews_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Review rows per category as stored."""
     return V.reviews_by_category(_t(spark, base, "hotel_reviews"))
 
 
 def reviews_by_aspect(spark: SparkSession, base: str) -> DataFrame:
+    """Review rows per aspect as stored."""
     return V.reviews_by_aspect(_t(spark, base, "hotel_reviews"))
 
 

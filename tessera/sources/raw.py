@@ -50,19 +50,23 @@ def read_rating_files(spark: SparkSession, paths: str | Sequence[str], sep: str
 
 
 def read_movie_file(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Headerless movie list (id, title, genres); quoted titles may hold commas."""
     return read_delimited(spark, _paths(path), SCHEMAS["movies"])
 
 
 def read_user_file(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Headerless user list (id, gender, age, occupation id, zip)."""
     users = read_delimited(spark, _paths(path), SCHEMAS["users"])
     return users.withColumn("age", strip_whitespace("age"))
 
 
 def read_occupation_file(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Headerless occupation list (id, name)."""
     return read_delimited(spark, _paths(path), SCHEMAS["occupations"])
 
 
 def read_review_file(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Semicolon-separated review lines read as five text fields, quotes taken literally."""
     return read_unquoted(spark, _paths(path), SCHEMAS["hotel_reviews"].fieldNames(), ";")
 
 

@@ -51,6 +51,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(base: str, name: str) -> str:
+    """Where input table ``name`` is stored below ``base``."""
     return join_path(base, f"{name}.parquet")
 
 

@@ -128,12 +128,15 @@ def _run_upserts(spark: SparkSession, updates: DataFrame, keys: list[str], purpo
 
 def streaming_movie_stats(spark: SparkSession, base: str, out: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream rating lines into running count and mean per movie; return the current result."""
     updates = movie_stats_updates(stream_table(spark, base, "ratings", max_files_per_trigger))
     return _run_upserts(spark, updates, ["movie_id"], "movie_stats", out)
 
 
 def streaming_daily_ratings(spark: SparkSession, base: str, out: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream rating lines into count and mean per UTC day, accepting lines up to 91 days
+    late."""
     updates = daily_rating_updates(stream_table(spark, base, "ratings", max_files_per_trigger))
     return _run_upserts(spark, updates, ["window_start"], "daily_ratings", out)
 
@@ -157,6 +160,7 @@ def start_final_daily_ratings(ratings: DataFrame, sink: str, checkpoint: str,
 
 def streaming_late_ratings_watermark(spark: SparkSession, base: str, out: str | None = None,
                                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream rating lines into hourly counts, dropping lines more than a day behind."""
     updates = hourly_rating_counts_with_watermark(
         stream_table(spark, base, "ratings", max_files_per_trigger))
     return _run_upserts(spark, updates, ["window_start"], "late_ratings", out)
@@ -164,6 +168,7 @@ def streaming_late_ratings_watermark(spark: SparkSession, base: str, out: str |
 
 def streaming_review_word_counts(spark: SparkSession, base: str, out: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream review lines into running word frequencies."""
     updates = review_word_count_updates(
         stream_table(spark, base, "hotel_reviews", max_files_per_trigger))
     return _run_upserts(spark, updates, ["word"], "review_words", out)
@@ -171,6 +176,7 @@ def streaming_review_word_counts(spark: SparkSession, base: str, out: str | None
 
 def streaming_hourly_orders(spark: SparkSession, base: str, out: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream orders into counts per UTC purchase hour and status."""
     updates = hourly_order_updates(stream_table(spark, base, "shop_orders",
                                                 max_files_per_trigger))
     return _run_upserts(spark, updates, ["window_start", "order_status"], "hourly_orders", out)
@@ -178,6 +184,7 @@ def streaming_hourly_orders(spark: SparkSession, base: str, out: str | None = No
 
 def streaming_category_revenue(spark: SparkSession, base: str, out: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream order lines, joined to products, into running revenue and units per category."""
     updates = category_revenue_updates(
         stream_table(spark, base, "order_lines", max_files_per_trigger),
         read_table(spark, base, "products"))
@@ -198,6 +205,7 @@ def start_ratings_dedup(ratings: DataFrame, sink: str, checkpoint: str,
 
 def streaming_ratings_dedup_sink(spark: SparkSession, base: str, out: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream rating lines into a sink that holds each distinct line once."""
     sink, checkpoint = _folders(spark, out, "ratings_dedup")
     ratings = stream_table(spark, base, "ratings", max_files_per_trigger)
     start_ratings_dedup(ratings, sink, checkpoint).awaitTermination()
@@ -207,6 +215,7 @@ def streaming_ratings_dedup_sink(spark: SparkSession, base: str, out: str | None
 def streaming_user_sessions(spark: SparkSession, base: str, out: str | None = None,
                             max_files_per_trigger: int | None = None, gap: int = 1800,
                             lateness_days: int = LATE_RATINGS_DAYS) -> DataFrame:
+    """Stream rating lines into per-user sessions (gaps of at most thirty minutes)."""
     store, checkpoint = _folders(spark, out, "user_sessions")
     points = session_points(stream_table(spark, base, "ratings", max_files_per_trigger))
     S.start_sessions(points, store, checkpoint, gap, lateness_days * DAY).awaitTermination()

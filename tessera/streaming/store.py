@@ -33,10 +33,12 @@ COMPACT_EVERY = 20
 
 
 def batch_path(store: str, batch_id: int) -> str:
+    """Folder of one micro-batch's rows."""
     return join_path(store, "batches", f"{BATCH_COL}={batch_id}")
 
 
 def snapshot_path(store: str, batch_id: int) -> str:
+    """Folder of the whole result as of one batch."""
     return join_path(store, "snapshots", f"{SNAPSHOT_COL}={batch_id}")
 
 
