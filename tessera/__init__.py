@@ -10,6 +10,7 @@ Layout:
 * ``tessera.plans``     the analyses themselves, each a function of DataFrames,
   plus ``(spark, base_dir)`` job entry points in ``tessera.plans.jobs``
 * ``tessera.streaming`` Structured Streaming versions of the incremental jobs
+* ``tessera.catalog``, ``tessera.cli`` job names and the command-line runner
 """
 
 __version__ = "0.1.0"
