@@ -189,10 +189,14 @@ def sentiment_pipeline(num_features: int = 1 << 16) -> Pipeline:
     return Pipeline(stages=[tokens, tf, idf, model])
 
 
+def sentiment_fit_rows(reviews: DataFrame) -> DataFrame:
+    """The labelled rows the classifier learns from: ids not ending in 0."""
+    return sentiment_training_rows(reviews).filter(~_is_held_out())
+
+
 def train_sentiment_model(reviews: DataFrame) -> PipelineModel:
     """Fit on labelled rows whose id does not end in 0 (those are held out)."""
-    train = sentiment_training_rows(reviews).filter(~_is_held_out())
-    return sentiment_pipeline().fit(train)
+    return sentiment_pipeline().fit(sentiment_fit_rows(reviews))
 
 
 def predict_sentiment(model: PipelineModel, reviews: DataFrame) -> DataFrame:
@@ -212,8 +216,16 @@ def held_out_accuracy(model: PipelineModel, reviews: DataFrame) -> DataFrame:
                       .alias("accuracy"))
 
 
+def has_rows(df: DataFrame) -> bool:
+    """True when ``df`` has at least one row (reads at most one)."""
+    return df.limit(1).count() > 0
+
+
 def review_sentiment_classifier(reviews: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Train, optionally save the model, and predict every review."""
+    """Train, optionally save the model, and predict every review; no rows
+    when there is nothing labelled to learn from."""
+    if not has_rows(sentiment_fit_rows(reviews)):
+        return reviews.sparkSession.createDataFrame([], "id string, predicted string")
     model = train_sentiment_model(reviews)
     if model_path:
         model.write().overwrite().save(model_path)
@@ -265,6 +277,9 @@ def movie_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10,
     seen count among them. Both are exact. ``fitted`` takes the result of
     ``fit_rating_factors`` to reuse a model.
     """
+    if fitted is None and not has_rows(R.valid_ratings(ratings)):
+        return ratings.sparkSession.createDataFrame(
+            [], "user_id bigint, rank int, movie_id bigint, title string, score double")
     model, pairs, (user_map, movie_map) = fitted or fit_rating_factors(ratings)
     seen = pairs.select("user_id", "movie_id")
     seen_n = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
@@ -318,6 +333,10 @@ def subscriber_clusters(customers: DataFrame, orders: DataFrame, lines: DataFram
     spend and recency. Returns (subscriber_id, n_orders, spend,
     recency_days, cluster)."""
     feats = subscriber_features(customers, orders, lines).na.fill({"recency_days": 0.0})
+    if not has_rows(feats):
+        return feats.sparkSession.createDataFrame(
+            [], "subscriber_id string, n_orders bigint, spend double, recency_days double, "
+                "cluster int")
     prepared = (feats.withColumn("f_orders", F.log1p("n_orders"))
                 .withColumn("f_spend", F.log1p(F.greatest(F.col("spend"), F.lit(0.0))))
                 .withColumn("f_recency", F.col("recency_days")))
@@ -338,6 +357,8 @@ def review_topics(reviews: DataFrame, stopwords: DataFrame, k: int = 5, iteratio
     """Topics learned by LDA from the tokens of cleaned reviews; returns
     (id, topic, weight) for each review's topic mixture."""
     rows = V.clean_reviews(reviews, stopwords).filter(F.col("clean_review").isNotNull())
+    if not has_rows(rows.filter(F.col("clean_review") != "")):
+        return rows.sparkSession.createDataFrame([], "id string, topic int, weight double")
     tokens = RegexTokenizer(inputCol="clean_review", outputCol="tokens",
                             pattern=TOKEN_DELIMITERS, toLowercase=True)
     counts = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size,

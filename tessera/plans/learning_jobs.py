@@ -25,6 +25,9 @@ def review_sentiment_classifier(spark: SparkSession, base: str,
     (below the checkpoint root unless ``model_path`` is given), log the
     held-out accuracy and predict every review."""
     reviews = read_table(spark, base, "hotel_reviews")
+    if not L.has_rows(L.sentiment_fit_rows(reviews)):
+        LOG.info("sentiment classifier: no labelled reviews to learn from")
+        return spark.createDataFrame([], "id string, predicted string")
     model = L.train_sentiment_model(reviews)
     model.write().overwrite().save(model_path or scratch_path(spark, "sentiment_model"))
     accuracy = L.held_out_accuracy(model, reviews).first()

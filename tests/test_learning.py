@@ -174,3 +174,20 @@ def test_subscriber_features_match_sql(spark):
     GROUP BY c.subscriber_id
     """
     compare(feats.select("subscriber_id", "n_orders", "spend", "recency_days"), base, sql)
+
+
+def test_learned_analyses_return_empty_results_on_empty_input(spark):
+    from tessera.sources.tables import SCHEMAS
+
+    def empty(name):
+        return spark.createDataFrame([], SCHEMAS[name])
+
+    outs = [
+        L.review_sentiment_classifier(empty("hotel_reviews")),
+        L.movie_recommendations(empty("ratings"), empty("movies")),
+        L.subscriber_clusters(empty("customer_list"), empty("shop_orders"), empty("order_lines")),
+        L.review_topics(empty("hotel_reviews"), empty("stopwords")),
+        L.rating_baseline_biases(empty("ratings")),
+    ]
+    assert [o.count() for o in outs] == [0, 0, 0, 0, 0]
+    assert outs[0].columns == ["id", "predicted"]
