@@ -39,3 +39,11 @@ def test_top_k_per_group_limits_before_the_shuffle(spark):
     df.collect()
     plan = plan_text(df)
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("module,name", [(rating_jobs, "movie_avg_best_job"),
+                                         (marketplace_jobs, "product_sales_ratings_job")])
+def test_best_row_search_reuses_the_aggregate_shuffle(spark, module, name):
+    df = getattr(module, name)(spark, sf_dir("sf0.001"))
+    df.collect()
+    assert "ReusedExchange" in plan_text(df)
