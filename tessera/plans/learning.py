@@ -104,8 +104,8 @@ def rating_baseline_biases(ratings: DataFrame, reg: float = 10.0, max_sweeps: in
     # spread out its partial aggregate is one row per task.
     by_user = saved(pairs.repartition("user_id"))
     by_movie = saved(pairs)
-    n_users = by_user.select("user_id").distinct().count()
-    n_movies = by_movie.select("movie_id").distinct().count()
+    n_users, n_movies = by_user.agg(F.count_distinct("user_id"),
+                                    F.count_distinct("movie_id")).first()
 
     def side(table: DataFrame, key: str, name: str, rows: int) -> DataFrame:
         out = table.select(key, F.col("b").alias(name))
