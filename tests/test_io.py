@@ -153,3 +153,28 @@ def test_delimited_writer_single_file(spark, tmp_path):
     out = str(tmp_path / "one")
     write_delimited(df, out, single_file=True)
     assert read_text_output(out) == ["a\t1", "b\t"]
+
+
+def test_report_order_holds_across_part_files(spark, tmp_path):
+    """Made-up rows spread over many partitions: the concatenated part files
+    list the headings first, then rows in the requested order."""
+    from tessera.sources.sinks import report_lines, write_report
+    rows = [(i, (i * 37) % 101 / 10.0) for i in range(400)]
+    df = spark.createDataFrame(rows, "k int, v double").repartition(9)
+    heads = spark.createDataFrame([("TITLE", 0), ("k | v", 1)], "line string, _n int")
+    lines = report_lines(df, F.format_string("%d | %s", "k", "v"),
+                         [(F.col("v"), True), (F.col("k"), False)], heads)
+    out = str(tmp_path / "report")
+    # Keep the small output in several partitions so several files appear.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        write_report(lines, out)
+    finally:
+        spark.conf.set(key, previous)
+    got = read_text_output(out)
+    assert len(glob.glob(os.path.join(out, "part-*"))) > 1
+    assert got[:2] == ["TITLE", "k | v"]
+    want = [f"{k} | {v}" for k, v in sorted(rows, key=lambda r: (-r[1], r[0]))]
+    assert got[2:] == want
