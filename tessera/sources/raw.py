@@ -34,11 +34,12 @@ def _paths(path: str | Sequence[str]) -> list[str]:
     return [path] if isinstance(path, str) else list(path)
 
 
-def read_rating_files(spark: SparkSession, paths: str | Sequence[str], sep: str = ",") -> DataFrame:
-    """Rating lines of several files as one table with the file name in
-    ``source_file``; repeats kept."""
-    lines = spark.read.text(_paths(paths)).withColumn(
-        "source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+def parse_rating_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """Rating text lines (column ``value``, batch or streaming) into the
+    ratings columns, with the file name in ``source_file``; short lines are
+    skipped."""
+    lines = lines.withColumn("source_file",
+                             F.element_at(F.split(F.input_file_name(), "/"), -1))
     kept = drop_short_lines(lines, RATING_MIN_FIELDS, sep)
     fields = F.split(F.col("value"), sep)
     return kept.select(
@@ -49,6 +50,12 @@ def read_rating_files(spark: SparkSession, paths: str | Sequence[str], sep: str
         "source_file")
 
 
+def read_rating_files(spark: SparkSession, paths: str | Sequence[str], sep: str = ",") -> DataFrame:
+    """Rating lines of several files as one table with the file name in
+    ``source_file``; repeats kept."""
+    return parse_rating_lines(spark.read.text(_paths(paths)), sep)
+
+
 def read_movie_file(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Headerless movie list (id, title, genres); quoted titles may hold commas."""
     return read_delimited(spark, _paths(path), SCHEMAS["movies"])

@@ -34,3 +34,17 @@ def stream_table(spark: SparkSession, base: str, name: str,
     if "://" in path or os.path.isdir(path):
         return stream_files(spark, path, SCHEMAS[name], None, max_files_per_trigger)
     return stream_files(spark, base, SCHEMAS[name], f"{name}.parquet", max_files_per_trigger)
+
+
+def stream_rating_lines(spark: SparkSession, folder: str, glob: str | None = None,
+                        max_files_per_trigger: int | None = None, sep: str = ",") -> DataFrame:
+    """An unbounded stream of raw rating lines (``user,movie,rating[,ts]``)
+    from text files landing in ``folder``, parsed into the ratings columns;
+    feed it to any of the rating stream definitions."""
+    from tessera.sources.raw import parse_rating_lines
+    reader = spark.readStream
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return parse_rating_lines(reader.text(folder), sep)

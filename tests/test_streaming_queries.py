@@ -1,6 +1,7 @@
 import os
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 import pyarrow.parquet as pq
 import pytest
 
@@ -161,3 +162,29 @@ def test_store_snapshots_keep_the_newest_values(spark, tmp_path):
                                              ["k"]).collect()}
     assert got == written
     assert os.path.isdir(os.path.join(store, "snapshots", "snapshot=5"))
+
+
+def test_movie_stats_from_raw_rating_lines(spark, tmp_path):
+    """Made-up rating text files land one after another; the running
+    statistics match a batch computation over the same lines."""
+    from tessera.plans import ratings as R
+    from tessera.sources.raw import read_rating_files
+    from tessera.streaming.sources import stream_rating_lines
+    from tessera.streaming.store import latest_per_key, start_upserts
+    landing = tmp_path / "landing"
+    os.makedirs(landing)
+    with open(landing / "ratings_1.txt", "w") as f:
+        f.write("1,10,4.0,100\n2,10, 3.5,200\n3,11,x,300\n4,12\n")
+    with open(landing / "ratings_2.txt", "w") as f:
+        f.write("5,11,2.0,400\n1,10,4.0,100\n")
+    store, checkpoint = str(tmp_path / "store"), str(tmp_path / "checkpoint")
+    updates = jobs.movie_stats_updates(stream_rating_lines(spark, str(landing),
+                                                           max_files_per_trigger=1))
+    start_upserts(updates, store, checkpoint, ["movie_id"]).awaitTermination()
+    got = {r.movie_id: (r.n_ratings, r.avg_rating) for r in
+           latest_per_key(spark, store, updates.schema, ["movie_id"]).collect()}
+    batch = R.valid_ratings(read_rating_files(spark, [str(landing / "ratings_1.txt"),
+                                                      str(landing / "ratings_2.txt")]))
+    want = {r.movie_id: (r.n, r.m) for r in batch.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("m")).collect()}
+    assert got == want == {10: (3, 11.5 / 3), 11: (1, 2.0)}
