@@ -40,3 +40,17 @@ def test_run_with_a_parameter(spark, tmp_path):
     from tests.oracle import normalise
     want = normalise(marketplace_jobs.category_revenue_job(spark, base, 2023).collect())
     assert normalise(spark.read.parquet(out).collect()) == want
+
+
+def test_ingest_command(spark, tmp_path, capsys):
+    """Made-up raw rating and movie files become Parquet tables."""
+    raw = tmp_path / "raw"
+    os.makedirs(raw)
+    (raw / "ratings_1.txt").write_text("1,10,4.0,100\n2,10,x,200\n3,11\n")
+    (raw / "movies.txt").write_text('10,"Title, The (1999)",Drama|War\n')
+    out = str(tmp_path / "lake")
+    assert cli.main(["ingest", "--raw", str(raw), "--out", out]) == 0
+    printed = capsys.readouterr().out
+    assert "ratings: 2 rows" in printed and "movies: 1 rows" in printed
+    assert spark.read.parquet(os.path.join(out, "movies.parquet")).first().title == \
+        "Title, The (1999)"
