@@ -25,6 +25,7 @@ from tessera.catalog import JOBS, STREAMS, WRITERS
 from tessera.plans.ingest import ingest_raw_folder
 from tessera.session import build_session
 from tessera.sources import write_table
+from tessera.streaming.sources import stream_rating_lines
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -47,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--out", required=True, help="folder for results and progress")
     stream.add_argument("--master", default=None)
     stream.add_argument("--max-files-per-trigger", type=int, default=None)
+    stream.add_argument("--text", action="store_true",
+                        help="--base holds raw rating text files (rating jobs only)")
     ingest = sub.add_parser("ingest", help="convert raw input files into Parquet tables")
     ingest.add_argument("--raw", required=True, help="folder holding the raw files")
     ingest.add_argument("--out", required=True, help="folder for <table>.parquet outputs")
@@ -67,8 +70,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "stream":
         spark = build_session(f"tessera {args.job}", master=args.master)
+        extra = {}
+        if args.text:
+            extra["source"] = stream_rating_lines(spark, args.base,
+                                                  max_files_per_trigger=args.max_files_per_trigger)
         result = STREAMS[args.job](spark, args.base, out=args.out,
-                                   max_files_per_trigger=args.max_files_per_trigger)
+                                   max_files_per_trigger=args.max_files_per_trigger, **extra)
         print(f"{args.job}: {result.count()} result rows")
         return 0
     params = dict(_param(p) for p in args.param)

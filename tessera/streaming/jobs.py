@@ -8,7 +8,8 @@ Each job has three parts:
 * ``start_*``: runs it into a restart-safe store with a checkpoint, so a
   stopped query resumes without losing or double-counting rows;
 * a ``(spark, base)`` runner that streams the table stored below ``base``
-  to completion and returns the final result as a batch DataFrame.
+  (or, for the rating jobs, any rating stream given as ``source``) to
+  completion and returns the final result as a batch DataFrame.
 
 Running aggregates are stored as versioned upserts (``store.py``); the
 deduplicating sink appends to a Parquet file sink, whose commit log makes
@@ -114,6 +115,14 @@ def session_points(ratings: DataFrame) -> DataFrame:
 # ---- runners -----------------------------------------------------------------
 
 
+def _ratings(spark: SparkSession, base: str, max_files_per_trigger: int | None,
+             source: DataFrame | None) -> DataFrame:
+    """The given rating stream, or the ``ratings`` table folder below ``base``."""
+    if source is not None:
+        return source
+    return stream_table(spark, base, "ratings", max_files_per_trigger)
+
+
 def _folders(spark: SparkSession, out: str | None, purpose: str) -> tuple[str, str]:
     root = out or scratch_path(spark, purpose)
     return join_path(root, "result"), join_path(root, "checkpoint")
@@ -127,17 +136,19 @@ def _run_upserts(spark: SparkSession, updates: DataFrame, keys: list[str], purpo
 
 
 def streaming_movie_stats(spark: SparkSession, base: str, out: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          source: DataFrame | None = None) -> DataFrame:
     """Stream rating lines into running count and mean per movie; return the current result."""
-    updates = movie_stats_updates(stream_table(spark, base, "ratings", max_files_per_trigger))
+    updates = movie_stats_updates(_ratings(spark, base, max_files_per_trigger, source))
     return _run_upserts(spark, updates, ["movie_id"], "movie_stats", out)
 
 
 def streaming_daily_ratings(spark: SparkSession, base: str, out: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None,
+                            source: DataFrame | None = None) -> DataFrame:
     """Stream rating lines into count and mean per UTC day, accepting lines up to 91 days
     late."""
-    updates = daily_rating_updates(stream_table(spark, base, "ratings", max_files_per_trigger))
+    updates = daily_rating_updates(_ratings(spark, base, max_files_per_trigger, source))
     return _run_upserts(spark, updates, ["window_start"], "daily_ratings", out)
 
 
@@ -159,10 +170,11 @@ def start_final_daily_ratings(ratings: DataFrame, sink: str, checkpoint: str,
 
 
 def streaming_late_ratings_watermark(spark: SparkSession, base: str, out: str | None = None,
-                                     max_files_per_trigger: int | None = None) -> DataFrame:
+                                     max_files_per_trigger: int | None = None,
+                                     source: DataFrame | None = None) -> DataFrame:
     """Stream rating lines into hourly counts, dropping lines more than a day behind."""
     updates = hourly_rating_counts_with_watermark(
-        stream_table(spark, base, "ratings", max_files_per_trigger))
+        _ratings(spark, base, max_files_per_trigger, source))
     return _run_upserts(spark, updates, ["window_start"], "late_ratings", out)
 
 
@@ -204,19 +216,21 @@ def start_ratings_dedup(ratings: DataFrame, sink: str, checkpoint: str,
 
 
 def streaming_ratings_dedup_sink(spark: SparkSession, base: str, out: str | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None,
+                                 source: DataFrame | None = None) -> DataFrame:
     """Stream rating lines into a sink that holds each distinct line once."""
     sink, checkpoint = _folders(spark, out, "ratings_dedup")
-    ratings = stream_table(spark, base, "ratings", max_files_per_trigger)
+    ratings = _ratings(spark, base, max_files_per_trigger, source)
     start_ratings_dedup(ratings, sink, checkpoint).awaitTermination()
     return spark.read.schema(distinct_rating_lines(ratings).schema).parquet(sink)
 
 
 def streaming_user_sessions(spark: SparkSession, base: str, out: str | None = None,
-                            max_files_per_trigger: int | None = None, gap: int = 1800,
+                            max_files_per_trigger: int | None = None,
+                            source: DataFrame | None = None, gap: int = 1800,
                             lateness_days: int = LATE_RATINGS_DAYS) -> DataFrame:
     """Stream rating lines into per-user sessions (gaps of at most thirty minutes)."""
     store, checkpoint = _folders(spark, out, "user_sessions")
-    points = session_points(stream_table(spark, base, "ratings", max_files_per_trigger))
+    points = session_points(_ratings(spark, base, max_files_per_trigger, source))
     S.start_sessions(points, store, checkpoint, gap, lateness_days * DAY).awaitTermination()
     return S.read_sessions(spark, store)

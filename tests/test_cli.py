@@ -54,3 +54,14 @@ def test_ingest_command(spark, tmp_path, capsys):
     assert "ratings: 2 rows" in printed and "movies: 1 rows" in printed
     assert spark.read.parquet(os.path.join(out, "movies.parquet")).first().title == \
         "Title, The (1999)"
+
+
+def test_stream_command_on_raw_rating_text(spark, tmp_path, capsys):
+    """Made-up rating text lines streamed through a rating job."""
+    landing = tmp_path / "landing"
+    os.makedirs(landing)
+    (landing / "ratings_1.txt").write_text("1,10,4.0,100\n1,10,4.0,100\n2,11,x,200\n")
+    out = str(tmp_path / "state")
+    assert cli.main(["stream", "streaming_ratings_dedup_sink", "--base", str(landing),
+                     "--out", out, "--text"]) == 0
+    assert "streaming_ratings_dedup_sink: 2 result rows" in capsys.readouterr().out
