@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,7 +46,8 @@ def build_session(app_name: str = "tessera", master: str | None = None,
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or, failing that,
-    the context's checkpoint folder).
+    the context's checkpoint folder). A session on this machine alone that names
+    neither gets a new temporary folder.
 
     Jobs that cut lineage or keep streaming progress write below it, so it
     must be storage that every executor and the driver can reach.
@@ -59,6 +62,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if re.fullmatch(r"local(\[[^\]]*\])?", sc.master):  # one machine: its own disk is shared by all
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at shared storage "
         "(for example an HDFS or object-store folder)")
