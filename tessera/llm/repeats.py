@@ -93,7 +93,7 @@ def _settle(runs: dict[str, np.ndarray], rule: str) -> tuple[dict[str, np.ndarra
 
 
 def _pack(runs: dict[str, np.ndarray], bucket: np.ndarray, settled: bool) -> list[dict]:
-    order = np.argsort(bucket, kind="stable")
+    order = np.lexsort((runs["start"], runs["doc"], bucket))  # neighbours compress well
     runs, bucket = {c: v[order] for c, v in runs.items()}, bucket[order]
     cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
     return [{"bucket": int(bucket[a]), "settled": settled,
