@@ -98,16 +98,53 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(np.repeat(batch.column("doc_id").to_numpy(), count))], ["band", "doc_id"])
 
 
+def _promising(same: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Whether the share of equal registers leaves a similarity at the threshold
+    within four standard errors; ``least`` is the size of the smaller set."""
+    jaccard = (same - _COLLISION) / (1 - _COLLISION)
+    aim = PERCENT / 100
+    return jaccard >= aim - 4 * np.sqrt(aim * (1 - aim) / np.minimum(least, BUCKETS))
+
+
+def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Promising pairs of different groups within each band; rows come sorted by band.
+
+    Members of the largest group are not compared with each other.
+    """
+    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        bands = rows["band"].to_numpy()
+        cuts = np.append(np.flatnonzero(np.diff(bands, prepend=bands[0] - 1)), len(bands))
+        ids, groups, sizes = (rows[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
+        codes = np.frombuffer(b"".join(rows["registers"].to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            group = groups[a:b]
+            values, inverse, counts = np.unique(group, return_inverse=True, return_counts=True)
+            outside = np.flatnonzero(inverse != counts.argmax())
+            step = max(1, (1 << 17) // (b - a))
+            for i in range(0, len(outside), step):
+                part = outside[i:i + step]
+                same = (codes[a:b][part][:, None] == codes[None, a:b]).mean(axis=2, dtype=np.float32)
+                good = _promising(same, np.minimum(sizes[a:b][part][:, None], sizes[None, a:b]))
+                x, y = np.nonzero(good & (group[part][:, None] != group[None]))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][part[x]]), pa.array(ids[a:b][y])], ["x", "y"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        whole = int(np.searchsorted(rows["band"].to_numpy(), batch.column("band")[-1].as_py()))  # the last band may go on
+        if whole:
+            yield from pairs(rows.slice(0, whole))
+        held = rows.slice(whole).combine_chunks().to_batches()
+    if held:
+        yield from pairs(pa.Table.from_batches(held))
+
+
 def _hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose estimated similarity is within five standard errors of the threshold."""
+    """Pairs that can still be similar enough by their registers."""
     for batch in batches:
         left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
                        for c in ("left_registers", "right_registers"))
-        same = (left == right).mean(axis=1)
-        jaccard = (same - _COLLISION) / (1 - _COLLISION)
-        least = np.minimum(batch.column("least").to_numpy(), BUCKETS)
-        aim = PERCENT / 100
-        keep = jaccard >= aim - 5 * np.sqrt(aim * (1 - aim) / least)
+        keep = _promising((left == right).mean(axis=1), batch.column("least").to_numpy())
         yield batch.filter(pa.array(keep)).select(["a", "b"])
 
 
@@ -150,9 +187,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     alone. Other columns of ``docs`` are not looked at. Ids must be unique.
 
     Documents with equal sets stand behind their smallest id. Inside a band,
-    each is first compared with one leader; only members of still separate
-    groups are compared further, so a large group of copies never makes all of
-    its pairs.
+    each is first compared with one hub; only members of still separate groups
+    are compared further, so a large group of copies never makes all of its pairs.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = saved(texts.mapInArrow(
@@ -160,32 +196,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     equal = saved(sketches.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first")), "equal")
     bands = (rows_of(sketches.select("doc_id", "registers"), equal.select(F.col("first").alias("doc_id")))
              .mapInArrow(_bands, "band long, doc_id long"))
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    members = saved(bands.join(shared.filter("leader < last").select("band", "leader"), "band"), "bands")
+    shared = bands.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
+    members = saved(bands.join(shared, "band"), "bands")
     ids = saved(members.select("doc_id").distinct(), "candidates")
     known = saved(rows_of(texts, ids).join(rows_of(sketches.drop("digest"), ids), "doc_id"), "candidates")
 
-    links = saved(_verified(members.filter("leader < doc_id").select(
-        F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), known), "links")
-    groups = connected_components(links)
-    for step in ("next", "all"):
-        placed = members.select("band", "doc_id").join(groups, "doc_id", "left").select(
-            "band", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
-        split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        placed = saved(placed.join(split.filter("x < y").select("band"), "band"), "bands")
-        if step == "next":  # a ring in random order, another one in each band
+    # The hub of a band is the member that shares the most bands with others: the
+    # original among its copies, as a rule. All members are compared with it.
+    degree = members.groupBy("doc_id").agg(F.sum("size").alias("degree"))
+    hubs = members.join(degree, "doc_id").groupBy("band").agg(
+        F.max(F.struct("degree", (-F.col("doc_id")).alias("id"))).alias("hub"))
+    pairs = members.join(hubs, "band").select(F.col("doc_id").alias("x"), (-F.col("hub.id")).alias("y")).filter("x <> y")
+    links, groups = None, None
+    for step in ("hub", "ring", "rest"):
+        if step != "hub":  # only bands with members of several groups are left
+            placed = members.select("band", "doc_id").join(groups, "doc_id", "left").select(
+                "band", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
+            split = placed.groupBy("band").agg(F.min("component").alias("p"), F.max("component").alias("q"))
+            members = saved(placed.join(split.filter("p < q").select("band"), "band"), "bands")
+        if step == "ring":  # neighbours in a random order, another one in each band
             ring = Window.partitionBy("band").orderBy(F.xxhash64("band", "doc_id"), "doc_id")
-            pairs = placed.select(F.col("doc_id").alias("x"), F.col("component").alias("p"),
-                                  F.lead("doc_id").over(ring).alias("y"), F.lead("component").over(ring).alias("q"))
-            pairs = pairs.filter("p <> q")
-        else:
-            other = placed.select("band", F.col("doc_id").alias("y"), F.col("component").alias("q"))
-            pairs = placed.withColumnsRenamed({"doc_id": "x", "component": "p"}).join(other, "band").filter("p < q")
-        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        more = saved(_verified(pairs, known), "links")
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = connected_components(links)
+            pairs = members.select(F.col("doc_id").alias("x"), F.col("component").alias("p"),
+                                   F.lead("doc_id").over(ring).alias("y"),
+                                   F.lead("component").over(ring).alias("q")).filter("p <> q")
+        if step == "rest":
+            pairs = (members.join(known.select("doc_id", "n_shingles", "registers"), "doc_id")
+                     .repartition("band").sortWithinPartitions("band").mapInArrow(_apart, "x long, y long"))
+        found = saved(_verified(pairs.select(
+            F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), known), "links")
+        links = links.union(found) if links else found
+        groups = connected_components(links)
 
     found = equal.join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "digest", F.coalesce("component_id", "first").alias("component_id"))
