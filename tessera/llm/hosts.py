@@ -101,9 +101,9 @@ def judge_addresses(pages: DataFrame, rules: dict[str, str] = RULES, unwanted: t
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
     places = judged.select("host", "path").distinct()
 
-    # Words: of the pages' text, and those that addresses set apart themselves.
-    text = F.regexp_replace("html", r"(?s)<(script|style).*?</\1>|<[^>]*>", " ")
-    words = (pages.select(F.explode(_pieces(text)).alias("word"))
+    # Words: of the pages' titles, and those that addresses set apart themselves.
+    title = F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1)
+    words = (pages.select(F.explode(_pieces(title)).alias("word"))
              .union(places.select(F.explode(_pieces(F.concat_ws(" ", "host", "path"))))))
     counts = (words.filter(F.length("word").between(2, LONGEST)).groupBy("word").agg(F.count("*").alias("n"))
               .filter("n > 1"))
