@@ -49,6 +49,10 @@ WRITERS: dict[str, Writer] = {
     "top_aspect_by_sentiment_job": review_jobs.write_top_aspect_by_sentiment,
     "sentiment_top_words_job": review_jobs.write_sentiment_top_words,
     "category_top_words_job": review_jobs.write_category_top_words,
+    "category_word_bags": review_jobs.write_category_word_bags,
+    "product_sales_ratings_job": marketplace_jobs.write_product_sales,
+    "customer_segments_job": marketplace_jobs.write_customer_segments,
+    "seller_ranking_job": marketplace_jobs.write_seller_ranking,
     "shipping_performance_job": marketplace_jobs.write_shipping_performance,
     "product_catalog_job": marketplace_jobs.write_product_catalog,
 }

@@ -60,13 +60,12 @@ def clean_text(c: Column | str, stop_words: Iterable[str]) -> Column:
 
     ``stop_words`` must already be normalised (see
     ``tessera.plans.reviews.normalised_stopwords``); it is embedded in the
-    expression as a literal array, so callers bound its size.
+    expression, so callers bound its size.
     """
     words = sorted(set(stop_words))
     pieces = split_whitespace(lower_text(c))
     if words:
-        stop = F.array(*[F.lit(w) for w in words])
-        pieces = F.filter(pieces, lambda w: ~F.array_contains(stop, w))
+        pieces = F.filter(pieces, lambda w: ~w.isin(words))  # looked up in a hashed set
     return F.array_join(pieces, " ")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.numeric import parse_number
+from tessera.functions.numeric import parse_decimal
 
 
 def drop_short_lines(lines: DataFrame, min_fields: int, sep_regex: str = ",",
@@ -19,7 +19,7 @@ def split_invalid_numeric(df: DataFrame, col: str, dtype: str = "double"
                           ) -> tuple[DataFrame, DataFrame]:
     """Split rows into those whose ``col`` parses as a number (converted) and
     the rejects (kept as they were)."""
-    parsed: Column = parse_number(F.col(col), dtype)
+    parsed: Column = parse_decimal(col).cast(dtype)
     good = df.withColumn("_parsed", parsed).filter(F.col("_parsed").isNotNull())
     good = good.withColumn(col, F.col("_parsed")).drop("_parsed")
     rejected = df.filter(parsed.isNull())

@@ -1,20 +1,18 @@
 """Approximate and distribution analyses.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``),
-which merge map-side, so a movie or country holding a large share of the
+Distinct counts use HyperLogLog sketches, which merge map-side, so a movie or country holding a large share of the
 rows never gathers its raters in one task. Quantiles of rating values are
 computed exactly from per-value counts (the rating scale has few distinct
 values); quantiles of money values use ``percentile_approx``, whose
 Greenwald-Khanna summaries also merge map-side and always return a value
-present in the group (also the fallback for ratings with very many
-distinct values).
+present in the group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import line_value
@@ -22,19 +20,22 @@ from tessera.operators import count_by, top_k
 from tessera.plans import ratings as R
 from tessera.plans import reviews as V
 
-# Relative standard deviation of the distinct-count sketches. 2% puts a 5%
-# error at 2.5 standard deviations and 15% at 7.5, with about 3 KB of
-# registers per group and task (1% would need four times that).
-DISTINCT_RSD = 0.02
+# Size of the distinct-count sketches, as a power of two: an error of about 1.6%
+# for large groups. Groups of a few members are counted exactly.
+DISTINCT_SKETCH = 12
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
+def _distinct(column: str) -> Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(DISTINCT_SKETCH))), F.lit(0))
+
+
 def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
     """Per movie: exact valid rating count and estimated distinct raters."""
     return R.valid_ratings(ratings).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("n_users_approx"))
+        _distinct("user_id").alias("n_users_approx"))
 
 
 def discrete_quantiles(counts: DataFrame, keys: Sequence[str], value: str, weight: str,
@@ -52,40 +53,24 @@ def discrete_quantiles(counts: DataFrame, keys: Sequence[str], value: str, weigh
     return ranked.groupBy(*keys).agg(F.max("_n").cast("bigint").alias("n"), *aggs)
 
 
-# Most distinct rating values for which genre quantiles are computed exactly
-# from per-value counts; beyond it a quantile sketch is used.
-MAX_EXACT_QUANTILE_VALUES = 10000
-
-
 def approx_genre_rating_quantiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per genre: valid rating count, median and 90th percentile. Each
     rating belongs to every genre of its movie; unlisted or untagged movies
     go to 'Unknown'.
 
-    Ratings are counted per (movie, value) before genres are attached. When
-    the ratings take at most ``MAX_EXACT_QUANTILE_VALUES`` distinct values
-    (counted first) the quantiles are exact, from cumulative counts per
-    (genre, value); otherwise ``percentile_approx`` summarises each genre's
-    ratings map-side.
+    Ratings are counted per (movie, value) before genres are attached, and
+    the quantiles come from cumulative counts per (genre, value).
     """
     per = (R.valid_ratings(ratings).groupBy("movie_id", "rating")
            .agg(F.count(F.lit(1)).alias("_w")))
     tags = R.movie_dimension(movies).select("movie_id", "genre_tags")
     genres = F.when(F.size(F.coalesce(F.col("genre_tags"), F.array())) > 0,
                     F.col("genre_tags")).otherwise(F.array(F.lit(R.UNKNOWN)))
-    n_values = per.select("rating").distinct().limit(MAX_EXACT_QUANTILE_VALUES + 1).count()
-    if n_values <= MAX_EXACT_QUANTILE_VALUES:
-        rows = (per.join(tags, "movie_id", "left")
-                .select(F.explode(genres).alias("genre"), "rating", "_w")
-                .groupBy("genre", "rating").agg(F.sum("_w").alias("_w")))
-        q = discrete_quantiles(rows, ["genre"], "rating", "_w", {"median": 0.5, "p90": 0.9})
-        return q.select("genre", F.col("n").alias("n_ratings"), "median", "p90")
-    rows = (R.valid_ratings(ratings).join(tags, "movie_id", "left")
-            .select(F.explode(genres).alias("genre"), "rating"))
-    sketch = F.percentile_approx("rating", [0.5, 0.9], QUANTILE_ACCURACY)
-    per_genre = rows.groupBy("genre").agg(F.count(F.lit(1)).alias("n_ratings"), sketch.alias("_q"))
-    return per_genre.select("genre", "n_ratings", F.col("_q")[0].alias("median"),
-                            F.col("_q")[1].alias("p90"))
+    rows = (per.join(tags, "movie_id", "left")
+            .select(F.explode(genres).alias("genre"), "rating", "_w")
+            .groupBy("genre", "rating").agg(F.sum("_w").alias("_w")))
+    q = discrete_quantiles(rows, ["genre"], "rating", "_w", {"median": 0.5, "p90": 0.9})
+    return q.select("genre", F.col("n").alias("n_ratings"), "median", "p90")
 
 
 def approx_top_words(reviews: DataFrame, k: int = 20) -> DataFrame:
@@ -103,7 +88,7 @@ def approx_country_subscribers(orders: DataFrame, customers: DataFrame) -> DataF
         "inner")
     return joined.groupBy("country").agg(
         F.count(F.lit(1)).alias("n_orders"),
-        F.approx_count_distinct("subscriber_id", DISTINCT_RSD).alias("n_subscribers_approx"))
+        _distinct("subscriber_id").alias("n_subscribers_approx"))
 
 
 def approx_category_value_quantiles(lines: DataFrame, products: DataFrame) -> DataFrame:

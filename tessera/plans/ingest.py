@@ -3,12 +3,10 @@ read."""
 
 from __future__ import annotations
 
-import glob
-import os
-
 from pyspark.sql import SparkSession
 
 from tessera.session import join_path
+from tessera.sources.files import matching_files
 from tessera.sources.raw import RAW_PATTERNS, read_raw_table
 from tessera.sources.sinks import write_table
 
@@ -22,12 +20,9 @@ def ingest_raw_folder(spark: SparkSession, folder: str, out: str,
     patterns = patterns or RAW_PATTERNS
     written = {}
     for name, pattern in patterns.items():
-        if "://" in folder:
-            paths = [join_path(folder, pattern)]
-        else:
-            paths = sorted(p for p in glob.glob(os.path.join(folder, pattern)) if os.path.isfile(p))
-            if not paths:
-                continue
+        paths = matching_files(spark, join_path(folder, pattern))
+        if not paths:
+            continue
         table_out = join_path(out, f"{name}.parquet")
         write_table(read_raw_table(spark, name, paths), table_out)
         written[name] = spark.read.parquet(table_out).count()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import (CountVectorizer, HashingTF, IDF, RegexTokenizer, StandardScaler,
+from pyspark.ml.feature import (HashingTF, IDF, RegexTokenizer, StandardScaler,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
@@ -151,6 +151,8 @@ def rating_baseline_biases(ratings: DataFrame, reg: float = 10.0, max_sweeps: in
         b_m = new_m
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"biases still move by {change} after {max_sweeps} sweeps; allow more")
     users = b_u.select(F.lit("user").alias("entity"), F.col("user_id").alias("id"),
                        F.col("n").cast("bigint").alias("n_ratings"),
                        (F.lit(mu) + F.col("b")).alias("baseline"))
@@ -183,7 +185,7 @@ def sentiment_pipeline(num_features: int = 1 << 16) -> Pipeline:
     tokens = RegexTokenizer(inputCol="review", outputCol="tokens", pattern=TOKEN_DELIMITERS,
                             toLowercase=True, minTokenLength=1)
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    idf = IDF(inputCol="tf", outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20,
                                regParam=0.01, elasticNetParam=0.0)
     return Pipeline(stages=[tokens, tf, idf, model])
@@ -353,16 +355,15 @@ def subscriber_clusters(customers: DataFrame, orders: DataFrame, lines: DataFram
 
 
 def review_topics(reviews: DataFrame, stopwords: DataFrame, k: int = 5, iterations: int = 20,
-                  vocab_size: int = 5000, seed: int = 13) -> DataFrame:
-    """Topics learned by LDA from the tokens of cleaned reviews; returns
+                  num_features: int = 1 << 16, seed: int = 13) -> DataFrame:
+    """Topics learned by LDA from all tokens of cleaned reviews (hashed); returns
     (id, topic, weight) for each review's topic mixture."""
     rows = V.clean_reviews(reviews, stopwords).filter(F.col("clean_review").isNotNull())
     if not has_rows(rows.filter(F.col("clean_review") != "")):
         return rows.sparkSession.createDataFrame([], "id string, topic int, weight double")
     tokens = RegexTokenizer(inputCol="clean_review", outputCol="tokens",
                             pattern=TOKEN_DELIMITERS, toLowercase=True)
-    counts = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size,
-                             minDF=2)
+    counts = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
     lda = LDA(k=k, maxIter=iterations, seed=seed, optimizer="online",
               topicDistributionCol="mixture")
     model = Pipeline(stages=[tokens, counts, lda]).fit(rows)

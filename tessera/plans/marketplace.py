@@ -173,7 +173,7 @@ def customer_segments(customers: DataFrame, orders: DataFrame, lines: DataFrame,
     'potential'. Sorted by orders, then spend, descending."""
     rows = _orders_with_customers(orders, customers, lines)
     total = F.sum("value")
-    mean = F.round(F.try_divide(total, F.sum("n_valued").cast("decimal(20,0)")), 2)
+    mean = F.round(F.try_divide(total.cast("decimal(20,2)"), F.sum("n_valued").cast("decimal(20,0)")), 2)
     per = rows.groupBy("subscriber_id").agg(
         F.count(F.lit(1)).alias("n_orders"),
         _money(mean).alias("avg_line_value"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import marketplace as M
+from tessera.session import join_path
 from tessera.sources import read_csv_inferred, read_table, write_delimited, write_table
 from tessera.sources.raw import read_marketplace_file
 
@@ -165,3 +166,19 @@ def seller_review_scores(spark: SparkSession, base: str) -> DataFrame:
     """Per seller: orders, valid review rows, mean score and late share."""
     return M.seller_review_scores(_t(spark, base, "shop_orders"), _t(spark, base, "order_lines"),
                                   _t(spark, base, "order_reviews"))
+
+
+def write_product_sales(spark: SparkSession, base: str, out: str) -> None:
+    """Tab-separated outputs: ``best_seller`` (one product) and ``products`` (all of them)."""
+    write_delimited(best_selling_product(spark, base), join_path(out, "best_seller"))
+    write_delimited(product_sales_ratings_job(spark, base), join_path(out, "products"))
+
+
+def write_customer_segments(spark: SparkSession, base: str, out: str) -> None:
+    """Tab-separated subscribers in report order: most orders first, then highest spend."""
+    write_delimited(customer_segments_job(spark, base), out)
+
+
+def write_seller_ranking(spark: SparkSession, base: str, out: str) -> None:
+    """Tab-separated sellers in report order: highest revenue first."""
+    write_delimited(seller_ranking_job(spark, base), out)

@@ -86,6 +86,11 @@ def category_word_bags(spark: SparkSession, base: str) -> DataFrame:
     return V.category_word_bags(_t(spark, base, "hotel_reviews"), _t(spark, base, "stopwords"))
 
 
+def write_category_word_bags(spark: SparkSession, base: str, out: str) -> None:
+    """One tab-separated line per category: its name and its words as one nested field."""
+    write_delimited(category_word_bags(spark, base), out)
+
+
 def stopword_list(spark: SparkSession, base: str) -> DataFrame:
     """The normalised stop list: trimmed, lower-cased, distinct entries."""
     return V.normalised_stopwords(_t(spark, base, "stopwords"))

@@ -31,9 +31,6 @@ from tessera.operators import count_by, nest_ranked, top_k, top_k_per_group
 
 HEADER_ID = "id"
 REVIEW_LABELS = ["id", "review", "aspect", "category", "sentiment"]
-# Largest stop list that is embedded into the cleaning expression; larger
-# lists are applied with a join instead.
-MAX_INLINE_STOPWORDS = 1000
 
 
 def drop_header_rows(reviews: DataFrame, col: str = "id") -> DataFrame:
@@ -52,30 +49,11 @@ def normalised_stopwords(stopwords: DataFrame) -> DataFrame:
 
 def clean_reviews(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """One row per non-header review: id and labels as stored, and the
-    cleaned review (null stays null; only stop words gives '')."""
+    cleaned review (null stays null; only stop words gives ''). The stop list is a
+    short fixed list that becomes part of the expression."""
     rows = drop_header_rows(reviews)
-    words = normalised_stopwords(stopwords)
-    bounded = words.limit(MAX_INLINE_STOPWORDS + 1).collect()
-    if len(bounded) <= MAX_INLINE_STOPWORDS:
-        cleaned = clean_text("review", [r.word for r in bounded])
-        return rows.select("id", cleaned.alias("clean_review"), "aspect", "category", "sentiment")
-    return _clean_reviews_by_join(rows, words)
-
-
-def _clean_reviews_by_join(rows: DataFrame, words: DataFrame) -> DataFrame:
-    """Cleaning for stop lists too large to embed: pieces are numbered,
-    anti-joined with the list and reassembled per review row."""
-    keyed = rows.withColumn("_row", F.monotonically_increasing_id())
-    pieces = (keyed.select("_row", F.posexplode(split_whitespace(lower_text("review")))
-                           .alias("_pos", "word"))
-              .join(words, "word", "left_anti"))
-    rebuilt = pieces.groupBy("_row").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_pos", "word"))),
-                                 lambda s: s["word"]), " ").alias("_clean"))
-    out = keyed.join(rebuilt, "_row", "left")
-    cleaned = F.when(F.col("review").isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(F.col("_clean"), F.lit("")))
-    return out.select("id", cleaned.alias("clean_review"), "aspect", "category", "sentiment")
+    words = [r.word for r in normalised_stopwords(stopwords).collect()]
+    return rows.select("id", clean_text("review", words).alias("clean_review"), "aspect", "category", "sentiment")
 
 
 # ---- word counts -----------------------------------------------------------------

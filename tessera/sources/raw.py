@@ -97,7 +97,7 @@ RAW_PATTERNS = {
     "movies": "movies*",
     "users": "users*",
     "occupations": "occupation*",
-    "hotel_reviews": "*review*.csv",
+    "hotel_reviews": "{hotel_review,review}*.csv",
     "stopwords": "stopwords*",
     "shop_orders": "shop_orders*.csv",
     "customer_list": "customer_list*.csv",

@@ -2,8 +2,7 @@
 fixed-width reports and Parquet tables.
 
 Every writer formats rows on the executors; nothing is collected to the
-driver. A single output file is available on request (``single_file``) for
-small results only.
+driver.
 """
 
 from __future__ import annotations
@@ -16,14 +15,14 @@ from pyspark.sql import functions as F
 from tessera.functions.text import format_bag
 
 
-def write_delimited(df: DataFrame, path: str, mode: str = "overwrite", sep: str = "\t",
-                    single_file: bool = False) -> None:
+def write_delimited(df: DataFrame, path: str, mode: str = "overwrite", sep: str = "\t") -> None:
     """Headerless delimited text. ``mode='error'`` refuses to replace an
-    existing output; ``'overwrite'`` replaces it."""
-    out = df.coalesce(1) if single_file else df
-    (out.write.mode(mode).option("sep", sep).option("header", "false")
+    existing output; ``'overwrite'`` replaces it. Values are written as they
+    are, outer blanks included."""
+    (df.write.mode(mode).option("sep", sep).option("header", "false")
         .option("quote", "").option("escape", "").option("nullValue", "")
-        .option("emptyValue", "").csv(path))
+        .option("emptyValue", "").option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def write_nested(df: DataFrame, path: str, bag_col: str, first: str, second: str,
@@ -63,9 +62,7 @@ def report_lines(df: DataFrame, line: Column, order_by: Sequence[tuple[Column, b
     return body.orderBy(F.col("_section"), F.col("_n"), *directions).select("line")
 
 
-def write_report(lines: DataFrame, path: str, mode: str = "overwrite",
-                 single_file: bool = False) -> None:
+def write_report(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write an ordered ``line`` frame as text. A global sort range-partitions
     the lines, so part files concatenate in report order."""
-    out = lines.coalesce(1) if single_file else lines
-    out.write.mode(mode).text(path)
+    lines.write.mode(mode).text(path)

@@ -18,6 +18,9 @@ it exactly-once; sessions use their own operator (``sessions.py``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,10 +31,11 @@ from tessera.session import join_path, scratch_path
 from tessera.sources import read_table
 from tessera.streaming import sessions as S
 from tessera.streaming.sources import stream_table
-from tessera.streaming.store import latest_per_key, start_upserts
+from tessera.streaming.store import BATCH_COL, latest_per_key, start_upserts, store_batch
 
-DAY = 86400
 LATE_RATINGS_DAYS = 91
+#: The files that rating lines come from.
+RATING_FILES = ("ratings_1.txt", "ratings_2.txt")
 
 
 # ---- stream definitions ------------------------------------------------------
@@ -50,16 +54,22 @@ def movie_stats_updates(ratings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_ratings"), F.avg("value").alias("avg_rating"))
 
 
-def daily_rating_updates(ratings: DataFrame, lateness_days: int = LATE_RATINGS_DAYS) -> DataFrame:
-    """Count and mean per UTC day of rating time. Lines up to
-    ``lateness_days`` behind the newest time still count; the watermark
-    lets Spark drop the state of older days."""
-    timed = (valid_rating_stream(ratings).filter(F.col("rated_at").isNotNull())
-             .withWatermark("rated_at", f"{lateness_days} days"))
-    per_day = timed.groupBy(F.window("rated_at", "1 day")).agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.avg("value").alias("avg_rating"))
-    return per_day.select(F.col("window.start").alias("window_start"),
-                          F.col("window.end").alias("window_end"), "n_ratings", "avg_rating")
+def daily_file_updates(ratings: DataFrame) -> DataFrame:
+    """Running sum and count of valid ratings per UTC day of rating time and
+    source file. A line counts however late it arrives; the state is one row
+    per day and file."""
+    timed = valid_rating_stream(ratings).filter(F.col("rated_at").isNotNull())
+    per_day = timed.groupBy(F.window("rated_at", "1 day"), "source_file").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
+    return per_day.select(F.col("window.start").alias("window_start"), "source_file", "n", "total")
+
+
+def daily_means(days: DataFrame) -> DataFrame:
+    """Count and mean per day over all source files."""
+    return days.groupBy("window_start").agg(
+        F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).cast("double").alias("avg_rating")).select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"),
+        "n_ratings", "avg_rating")
 
 
 def hourly_rating_counts_with_watermark(ratings: DataFrame, delay: str = "1 day") -> DataFrame:
@@ -146,24 +156,42 @@ def streaming_movie_stats(spark: SparkSession, base: str, out: str | None = None
 def streaming_daily_ratings(spark: SparkSession, base: str, out: str | None = None,
                             max_files_per_trigger: int | None = None,
                             source: DataFrame | None = None) -> DataFrame:
-    """Stream rating lines into count and mean per UTC day, accepting lines up to 91 days
-    late."""
-    updates = daily_rating_updates(_ratings(spark, base, max_files_per_trigger, source))
-    return _run_upserts(spark, updates, ["window_start"], "daily_ratings", out)
+    """Stream rating lines into count and mean per UTC day, whatever the order they arrive in."""
+    updates = daily_file_updates(_ratings(spark, base, max_files_per_trigger, source))
+    return daily_means(_run_upserts(spark, updates, ["window_start", "source_file"], "daily_ratings", out))
 
 
-def start_final_daily_ratings(ratings: DataFrame, sink: str, checkpoint: str,
-                              lateness_days: int = LATE_RATINGS_DAYS,
+def start_final_daily_ratings(ratings: DataFrame, store: str, checkpoint: str,
+                              files: Sequence[str] = RATING_FILES, lateness_days: int = LATE_RATINGS_DAYS,
                               available_now: bool = True) -> StreamingQuery:
-    """Write each day's count and mean once it is final, that is once the
-    watermark (newest rating time minus ``lateness_days``) has passed the
-    day's end, to a Parquet file sink; its commit log makes every day appear
-    exactly once across restarts. Days still open at the end of a finite
-    input stay in the query state until newer lines arrive;
-    ``streaming_daily_ratings`` gives the complete picture."""
-    writer = (daily_rating_updates(ratings, lateness_days).writeStream.format("parquet")
-              .outputMode("append").option("path", sink)
-              .option("checkpointLocation", checkpoint))
+    """Write each day's count and mean once it is final.
+
+    Lines of one file are at most ``lateness_days`` late, but files may lie
+    years apart. So a day is final when the newest day of *every* file in
+    ``files`` is more than ``lateness_days`` past it. Each batch writes the
+    days that became final with it to ``<store>/final/batch=N``; a replayed
+    batch rewrites the same folder, so every day appears once."""
+    keys = ["window_start", "source_file"]
+
+    def save(updates: DataFrame, batch_id: int) -> None:
+        store_batch(updates, batch_id, store, keys)
+
+        def reached(upto: int) -> tuple[DataFrame, object]:
+            days = latest_per_key(updates.sparkSession, store, updates.schema, keys, upto)
+            seen = days.filter(F.col("source_file").isin(*files)).groupBy("source_file").agg(
+                F.max("window_start").alias("newest"))
+            count, newest = seen.agg(F.count("*"), F.min("newest")).first()
+            return days, newest - timedelta(days=lateness_days + 1) if count == len(files) else None
+
+        before, (days, now) = reached(batch_id - 1)[1], reached(batch_id)
+        final = F.lit(False) if now is None else F.col("window_start") < F.lit(now)
+        if before is not None:
+            final = final & (F.col("window_start") >= F.lit(before))
+        daily_means(days.filter(final)).write.mode("overwrite").parquet(
+            join_path(store, "final", f"{BATCH_COL}={batch_id}"))
+
+    writer = daily_file_updates(ratings).writeStream.outputMode("update").foreachBatch(save).option(
+        "checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -227,10 +255,9 @@ def streaming_ratings_dedup_sink(spark: SparkSession, base: str, out: str | None
 
 def streaming_user_sessions(spark: SparkSession, base: str, out: str | None = None,
                             max_files_per_trigger: int | None = None,
-                            source: DataFrame | None = None, gap: int = 1800,
-                            lateness_days: int = LATE_RATINGS_DAYS) -> DataFrame:
+                            source: DataFrame | None = None, gap: int = 1800) -> DataFrame:
     """Stream rating lines into per-user sessions (gaps of at most thirty minutes)."""
     store, checkpoint = _folders(spark, out, "user_sessions")
     points = session_points(_ratings(spark, base, max_files_per_trigger, source))
-    S.start_sessions(points, store, checkpoint, gap, lateness_days * DAY).awaitTermination()
-    return S.read_sessions(spark, store)
+    S.start_sessions(points, store, checkpoint, gap).awaitTermination()
+    return S.read_sessions(spark, store, gap)

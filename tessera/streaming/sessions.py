@@ -1,36 +1,25 @@
 """Rating sessions of each user, kept up to date as rating lines arrive.
 
 A session is a run of a user's rating times in which consecutive times are
-at most ``gap`` seconds apart. Lines may arrive up to ``lateness`` seconds
-behind the newest time already seen; later ones are dropped.
-
-Spark's session windows emit a session only after the watermark passes
-it, so the sessions of the final ``lateness`` span of a finite stream would
-never appear. This operator instead keeps the *open* sessions as its state
-table: each micro-batch merges its new ratings (as one-point intervals)
-with the open sessions, closes every session that no acceptable late line
-can still reach, appends those to the final table and rewrites the open
-table. The result at any moment is the final table plus the open table.
-
-Both tables are written per batch id (``final/batch=N``,
-``open/batch=N``) and a batch reads the open table of the newest earlier
-batch, so a batch replayed after a failure rewrites identical output. The
-state holds sessions, not ratings, and only those of the last
-``lateness`` span.
+at most ``gap`` seconds apart. A line counts however late it arrives: one of
+two input files may start years behind the newest line of the other.
+
+Merging intervals is associative, so each micro-batch only merges its own
+ratings and stores the result; readers merge the stored intervals. Every few
+batches a snapshot of all merged intervals is written, from which readers and
+later snapshots start. A batch replayed after a failure rewrites identical
+output.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.session import join_path
-from tessera.streaming.store import BATCH_COL, write_batch
+from tessera.streaming.store import (BATCH_COL, COMPACT_EVERY, folders_with, read_folders, snapshot_path,
+                                     store_folders, write_batch)
 
 INTERVALS = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -70,70 +59,32 @@ def merge_intervals(rows: DataFrame, gap: int) -> DataFrame:
     return _merge_within(partial, ["user_id"], gap)
 
 
-def _read_folders(spark: SparkSession, store: str) -> DataFrame:
-    """Every batch folder below ``store`` with its ``batch`` number."""
-    folder = join_path(store, "batches")
-    full = T.StructType(list(INTERVALS.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    try:
-        return spark.read.schema(full).option("basePath", folder).parquet(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
-
-
-def _newest_before(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
-    """The rows of the newest batch folder below ``batch_id``; only that
-    folder is read (the batch number is found from the file listing)."""
-    rows = _read_folders(spark, store)
-    numbers = set()
-    for path in rows.inputFiles():
-        match = re.search(rf"/{BATCH_COL}=(\d+)/", path)
-        if match and int(match.group(1)) < batch_id:
-            numbers.add(int(match.group(1)))
-    if not numbers:
-        return spark.createDataFrame([], INTERVALS)
-    newest = max(numbers)
-    return rows.filter(F.col(BATCH_COL) == newest).drop(BATCH_COL)
-
-
-def session_batch(points: DataFrame, batch_id: int, store: str, gap: int, lateness: int) -> None:
-    """Process one micro-batch of (user_id, ts) points into the session
-    tables below ``store``. Only two scalars (the newest time before and
-    after the batch) reach the driver."""
-    spark = points.sparkSession
-    open_store, final_store = join_path(store, "open"), join_path(store, "final")
-    previous = _newest_before(spark, open_store, batch_id).persist()
-    newest_before = previous.agg(F.max("e")).first()[0]
+def session_batch(points: DataFrame, batch_id: int, store: str, gap: int,
+                  compact_every: int = COMPACT_EVERY) -> None:
+    """Store one micro-batch of (user_id, ts) points as its own merged
+    intervals, and every ``compact_every`` batches all intervals so far."""
     fresh = points.select("user_id", F.col("ts").alias("s"), F.col("ts").alias("e"),
                           F.lit(1).cast("bigint").alias("n"))
-    if newest_before is not None:
-        # Lines more than `lateness` behind the newest time seen are dropped.
-        fresh = fresh.filter(F.col("s") >= newest_before - lateness)
-    merged = merge_intervals(previous.unionByName(fresh), gap).persist()
-    newest = merged.agg(F.max("e")).first()[0]
-    closed = (F.col("e") < F.lit(newest - lateness - gap)) if newest is not None else F.lit(False)
-    write_batch(merged.filter(closed), final_store, batch_id)
-    write_batch(merged.filter(~closed), open_store, batch_id)
-    merged.unpersist()
-    previous.unpersist()
+    write_batch(merge_intervals(fresh, gap), store, batch_id)
+    if batch_id % compact_every == compact_every - 1:
+        folders = folders_with(points.sparkSession, store, batch_id, compact_every)
+        rows = read_folders(points.sparkSession, folders, INTERVALS).drop(BATCH_COL)
+        merge_intervals(rows, gap).write.mode("overwrite").parquet(snapshot_path(store, batch_id))
 
 
 def start_sessions(points: DataFrame, store: str, checkpoint: str, gap: int = 1800,
-                   lateness: int = 91 * 86400, available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True) -> StreamingQuery:
     """Run the session operator on a stream of (user_id, ts) points."""
-    writer = (points.writeStream
-              .foreachBatch(lambda df, bid: session_batch(df, bid, store, gap, lateness))
+    writer = (points.writeStream.foreachBatch(lambda df, bid: session_batch(df, bid, store, gap))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_sessions(spark: SparkSession, store: str) -> DataFrame:
-    """Current sessions: every closed one plus the open ones of the newest
-    batch, as (user_id, session_start, session_end, n_ratings)."""
-    closed = _read_folders(spark, join_path(store, "final")).drop(BATCH_COL)
-    open_now = _newest_before(spark, join_path(store, "open"), 2 ** 62)
-    rows = closed.unionByName(open_now)
+def read_sessions(spark: SparkSession, store: str, gap: int = 1800) -> DataFrame:
+    """Current sessions (user_id, session_start, session_end, n_ratings)."""
+    rows = merge_intervals(read_folders(spark, store_folders(spark, store), INTERVALS).drop(BATCH_COL), gap)
     return rows.select("user_id", F.timestamp_seconds("s").alias("session_start"),
                        F.timestamp_seconds("e").alias("session_end"),
                        F.col("n").alias("n_ratings"))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tessera.session import join_path
+from tessera.sources.files import is_folder
 from tessera.sources.tables import SCHEMAS
 
 
@@ -28,10 +27,9 @@ def stream_files(spark: SparkSession, folder: str, schema: T.StructType,
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the input table ``name`` stored as ``<base>/<name>.parquet``:
-    a folder of part files (remote paths are taken to be folders), or a
-    single local file."""
+    a folder of part files, or a single file."""
     path = join_path(base, f"{name}.parquet")
-    if "://" in path or os.path.isdir(path):
+    if is_folder(spark, path):
         return stream_files(spark, path, SCHEMAS[name], None, max_files_per_trigger)
     return stream_files(spark, base, SCHEMAS[name], f"{name}.parquet", max_files_per_trigger)
 

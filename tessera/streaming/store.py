@@ -16,16 +16,15 @@ query resumes where it stopped.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.session import join_path
+from tessera.sources.files import path_exists
 
 BATCH_COL = "batch"
 SNAPSHOT_COL = "snapshot"
@@ -47,45 +46,59 @@ def write_batch(df: DataFrame, store: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(store, batch_id))
 
 
-def _read(spark: SparkSession, folder: str, schema: T.StructType, col: str) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField(col, T.LongType())])
-    try:
-        return spark.read.schema(full).option("basePath", folder).parquet(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
-
-
-def _numbers(frame: DataFrame, col: str) -> list[int]:
-    """Partition numbers present, from the file listing (no data read)."""
-    found = set()
-    for path in frame.inputFiles():
-        match = re.search(rf"/{col}=(\d+)/", path)
-        if match:
-            found.add(int(match.group(1)))
-    return sorted(found)
-
-
-def read_store(spark: SparkSession, store: str, schema: T.StructType,
-               upto: int | None = None) -> DataFrame:
-    """Stored rows with their ``batch`` number, from the newest snapshot (at
-    or below ``upto``) and the batches written after it."""
-    snaps = _read(spark, join_path(store, "snapshots"), schema, SNAPSHOT_COL)
-    numbers = [n for n in _numbers(snaps, SNAPSHOT_COL) if upto is None or n <= upto]
-    batches = _read(spark, join_path(store, "batches"), schema, BATCH_COL)
-    if upto is not None:
-        batches = batches.filter(F.col(BATCH_COL) <= upto)
-    if not numbers:
-        return batches
-    newest = numbers[-1]
-    base = (snaps.filter(F.col(SNAPSHOT_COL) == newest)
-            .withColumnRenamed(SNAPSHOT_COL, BATCH_COL))
-    return base.unionByName(batches.filter(F.col(BATCH_COL) > newest))
+def _present(spark: SparkSession, path: Callable[[int], str], step: int, upto: int | None) -> int:
+    """Length of the unbroken run of folders ``path(step - 1), path(2 * step - 1), ...``.
+
+    Numbers have no gaps, so doubling and halving finds the end with a few
+    look-ups and never lists a folder's history.
+    """
+    def there(count: int) -> bool:
+        number = count * step - 1
+        return (upto is None or number <= upto) and path_exists(spark, path(number))
+
+    low, high = 0, 1
+    while there(high):
+        low, high = high, high * 2
+    while high - low > 1:
+        middle = (low + high) // 2
+        low, high = (middle, high) if there(middle) else (low, middle)
+    return low
+
+
+def store_folders(spark: SparkSession, store: str, upto: int | None = None,
+                  compact_every: int = COMPACT_EVERY) -> list[tuple[int, str]]:
+    """Number and path of the newest snapshot (at or below ``upto``) and of the
+    batches written after it."""
+    snaps = _present(spark, lambda n: snapshot_path(store, n), compact_every, upto) if compact_every else 0
+    first = snaps * compact_every
+    after = _present(spark, lambda n: batch_path(store, first + n), 1, None if upto is None else upto - first)
+    found = [(first - 1, snapshot_path(store, first - 1))] if snaps else []
+    return found + [(n, batch_path(store, n)) for n in range(first, first + after)]
+
+
+def read_folders(spark: SparkSession, folders: Sequence[tuple[int, str]], schema: T.StructType) -> DataFrame:
+    """Rows of the given folders with their ``batch`` number."""
+    rows = spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())]))
+    for number, path in folders:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(path)
+                                .withColumn(BATCH_COL, F.lit(number).cast("bigint")))
+    return rows
+
+
+def folders_with(spark: SparkSession, store: str, batch_id: int, compact_every: int) -> list[tuple[int, str]]:
+    """What a snapshot as of ``batch_id`` reads: that batch and all before it. A
+    replayed batch may find its own snapshot, so it starts from an earlier one."""
+    return [*store_folders(spark, store, batch_id - 1, compact_every), (batch_id, batch_path(store, batch_id))]
 
 
 def latest_per_key(spark: SparkSession, store: str, schema: T.StructType,
-                   keys: Sequence[str], upto: int | None = None) -> DataFrame:
+                   keys: Sequence[str], upto: int | None = None,
+                   compact_every: int = COMPACT_EVERY) -> DataFrame:
     """The newest stored version of each key."""
-    rows = read_store(spark, store, schema, upto)
+    return _newest(read_folders(spark, store_folders(spark, store, upto, compact_every), schema), schema, keys)
+
+
+def _newest(rows: DataFrame, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     values = [f.name for f in schema.fields if f.name not in keys]
     newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COL))
     return (rows.groupBy(*keys).agg(newest.alias("_v"))
@@ -99,7 +112,8 @@ def store_batch(df: DataFrame, batch_id: int, store: str, keys: Sequence[str],
     folders)."""
     write_batch(df, store, batch_id)
     if compact_every and batch_id % compact_every == compact_every - 1:
-        current = latest_per_key(df.sparkSession, store, df.schema, keys, upto=batch_id)
+        folders = folders_with(df.sparkSession, store, batch_id, compact_every)
+        current = _newest(read_folders(df.sparkSession, folders, df.schema), df.schema, keys)
         current.write.mode("overwrite").parquet(snapshot_path(store, batch_id))
 
 

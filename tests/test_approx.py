@@ -53,12 +53,12 @@ def test_genre_quantiles_are_ranked_values(spark):
         read_table(spark, base, "ratings"), read_table(spark, base, "movies")), base)
 
 
-def test_genre_quantiles_sketch_path_is_ranked_values(spark, monkeypatch):
-    """With the exact path disabled the sketch path meets the same bound."""
-    monkeypatch.setattr(A, "MAX_EXACT_QUANTILE_VALUES", 0)
-    base = sf_dir("sf0.01")
-    check_genre_quantiles(A.approx_genre_rating_quantiles(
-        read_table(spark, base, "ratings"), read_table(spark, base, "movies")), base)
+def test_small_groups_are_counted_exactly(spark):
+    """Made-up ratings: thousands of movies with five raters each stay within 5%."""
+    rows = spark.range(20000).selectExpr("id DIV 5 AS movie_id", "id * 7919 AS user_id", "'4' AS rating", "id AS ts", "'a' AS source_file")
+    got = A.approx_distinct_raters(rows)
+    assert got.count() == 4000
+    assert got.filter("abs(n_users_approx - 5) > 0.25").count() == 0
 
 
 def test_category_value_quartiles_are_ranked_values(spark):

@@ -152,13 +152,12 @@ def test_top_words_ties_take_smallest_words(spark):
     assert got == ["a", "b", "c", "d", "e"]
 
 
-def test_clean_reviews_by_join_matches_inline(spark):
+def test_clean_reviews_drops_stop_words(spark):
     rev = spark.createDataFrame([("1", "The big  room", "A", "C", "p"), ("2", None, "A", "C", "p"),
                                  ("3", "the THE", "A", "C", "p")], REVIEWS)
     words = spark.createDataFrame([("the",)], "word string")
-    joined = {x.id: x.clean_review for x in V._clean_reviews_by_join(rev, words).collect()}
-    inline = {x.id: x.clean_review for x in V.clean_reviews(rev, words).collect()}
-    assert joined == inline == {"1": "big room", "2": None, "3": ""}
+    got = {x.id: x.clean_review for x in V.clean_reviews(rev, words).collect()}
+    assert got == {"1": "big room", "2": None, "3": ""}
 
 
 def test_review_scores(spark):
@@ -251,3 +250,13 @@ def test_results_do_not_change_under_repartition(spark):
     a = sorted(R.genre_rating_stats(r, m).collect())
     b = sorted(R.genre_rating_stats(r.repartition(7), m.repartition(3)).collect())
     assert a == b
+
+
+def test_mean_line_value_is_rounded_once(spark):
+    """Made-up order lines: a mean just below half a cent rounds down."""
+    customers = spark.createDataFrame([("c", "s", "X")], "customer_trx_id string, subscriber_id string, country string")
+    orders = spark.createDataFrame([("o", "c")], "order_id string, customer_trx_id string")
+    lines = spark.range(20001).selectExpr(
+        "'o' AS order_id", "CAST(id AS INT) AS line_no", "CAST(IF(id < 10000, 0.03, 0) + IF(id = 10000, 0.01, 0) AS DECIMAL(10,2)) AS price",
+        "CAST(0 AS DECIMAL(10,2)) AS freight")
+    assert M.customer_segments(customers, orders, lines).first().avg_line_value == 0.01

@@ -148,11 +148,11 @@ def test_ingest_writes_typed_table_and_rejects(spark, tmp_path):
     assert typed.count() + rejects.count() == total
 
 
-def test_delimited_writer_single_file(spark, tmp_path):
-    df = spark.createDataFrame([("a", 1), ("b", None)], "k string, v int")
+def test_delimited_writer_keeps_values(spark, tmp_path):
+    df = spark.createDataFrame([("ROOMS ", 1), (" b", None)], "k string, v int").coalesce(1)
     out = str(tmp_path / "one")
-    write_delimited(df, out, single_file=True)
-    assert read_text_output(out) == ["a\t1", "b\t"]
+    write_delimited(df, out)
+    assert read_text_output(out) == ["ROOMS \t1", " b\t"]
 
 
 def test_report_order_holds_across_part_files(spark, tmp_path):

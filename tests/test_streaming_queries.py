@@ -22,19 +22,9 @@ TABLE_OF = {
 }
 
 
-# Jobs with an event-time watermark: their input arrives in time order, as
-# from a live producer. In stored order the second rating file starts years
-# behind the first one's newest line, beyond any watermark.
-TIME_ORDERED = {"streaming_daily_ratings", "streaming_user_sessions"}
-
-
-def split_table(src_base: str, dst_base: str, name: str, parts: int,
-                sort_by: str | None = None) -> None:
-    """Copy one input table into ``parts`` files under a folder, in row order
-    (or sorted by ``sort_by``)."""
+def split_table(src_base: str, dst_base: str, name: str, parts: int) -> None:
+    """Copy one input table into ``parts`` files under a folder, in row order."""
     table = pq.read_table(os.path.join(src_base, f"{name}.parquet"))
-    if sort_by:
-        table = table.sort_by([(sort_by, "ascending")])
     folder = os.path.join(dst_base, f"{name}.parquet")
     os.makedirs(folder)
     step = -(-table.num_rows // parts)
@@ -56,7 +46,7 @@ def test_many_batches_match_one(spark, tmp_path, name):
     base = str(tmp_path / "in")
     os.makedirs(base)
     table = TABLE_OF[name]
-    split_table(src, base, table, 4, "ts" if name in TIME_ORDERED else None)
+    split_table(src, base, table, 4)
     if table == "order_lines":
         pq.write_table(pq.read_table(os.path.join(src, "products.parquet")),
                        os.path.join(base, "products.parquet"))
@@ -65,12 +55,12 @@ def test_many_batches_match_one(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize("name", ["streaming_movie_stats", "streaming_ratings_dedup_sink",
-                                  "streaming_user_sessions"])
+                                  "streaming_daily_ratings", "streaming_user_sessions"])
 def test_restart_neither_loses_nor_doubles(spark, tmp_path, name):
     """Stop after part of the input, add the rest, restart on the same
     checkpoint: the result equals one run over everything."""
     src = sf_dir("sf0.001")
-    full = pq.read_table(os.path.join(src, "ratings.parquet")).sort_by([("ts", "ascending")])
+    full = pq.read_table(os.path.join(src, "ratings.parquet"))
     base = tmp_path / "in"
     folder = base / "ratings.parquet"
     os.makedirs(folder)
@@ -89,9 +79,9 @@ def write_rows(rows, path):
     pq.write_table(table, path)
 
 
-def test_lines_later_than_the_lateness_are_dropped(spark, tmp_path):
-    """Made-up rating lines: one batch up to day 100, then a line 90 days
-    late (kept) and one 92 days late (dropped)."""
+def test_daily_counts_take_lines_however_late(spark, tmp_path):
+    """Made-up rating lines: one batch up to day 100, then lines 90 and
+    92 days late; all count."""
     day = 86400
     base = tmp_path / "in"
     folder = base / "ratings.parquet"
@@ -104,7 +94,7 @@ def test_lines_later_than_the_lateness_are_dropped(spark, tmp_path):
     write_rows(late, str(folder / "part-001.parquet"))
     rows = jobs.streaming_daily_ratings(spark, str(base), out=out).collect()
     days = {r.window_start.toordinal() - 719163: (r.n_ratings, r.avg_rating) for r in rows}
-    assert days == {5: (1, 2.0), 10: (1, 3.0), 100: (1, 4.0)}
+    assert days == {5: (1, 2.0), 7: (1, 5.0), 10: (1, 3.0), 100: (1, 4.0)}
 
 
 def test_hourly_counts_drop_lines_a_day_behind(spark, tmp_path):
@@ -126,23 +116,22 @@ def test_hourly_counts_drop_lines_a_day_behind(spark, tmp_path):
 
 
 def test_final_days_are_written_once(spark, tmp_path):
-    """Made-up lines on days 1, 2 and 200: with a 91-day lateness only days
-    1 and 2 are final, each written once, also after a restart."""
+    """Made-up lines of two files: days 1 and 2 are final only once both files
+    are more than 91 days past them, and each is written once, also after a restart."""
     day = 86400
     base = tmp_path / "in"
     folder = base / "ratings.parquet"
     os.makedirs(folder)
-    write_rows([(1, 1, "4.0", 1 * day + 5, "a"), (1, 1, "2.0", 2 * day + 5, "a")],
-               str(folder / "part-000.parquet"))
-    sink, checkpoint = str(tmp_path / "sink"), str(tmp_path / "checkpoint")
-    stream = stream_table(spark, str(base), "ratings")
-    jobs.start_final_daily_ratings(stream, sink, checkpoint).awaitTermination()
-    write_rows([(1, 1, "5.0", 200 * day + 5, "a")], str(folder / "part-001.parquet"))
-    stream = stream_table(spark, str(base), "ratings")
-    jobs.start_final_daily_ratings(stream, sink, checkpoint).awaitTermination()
-    rows = sorted((r.window_start.toordinal() - 719163, r.n_ratings)
-                  for r in spark.read.parquet(sink).collect())
-    assert rows == [(1, 1), (2, 1)]
+    batches = [[(1, 1, "4.0", 1 * day + 5, "a"), (1, 1, "5.0", 200 * day + 5, "a")],
+               [(1, 1, "2.0", 2 * day + 5, "b")], [(1, 1, "5.0", 150 * day + 5, "b")]]
+    store, checkpoint = str(tmp_path / "store"), str(tmp_path / "checkpoint")
+    for i, rows in enumerate(batches):
+        write_rows(rows, str(folder / f"part-{i:03d}.parquet"))
+        jobs.start_final_daily_ratings(stream_table(spark, str(base), "ratings"), store, checkpoint,
+                                       files=("a", "b")).awaitTermination()
+        final = sorted((r.window_start.toordinal() - 719163, r.n_ratings)
+                       for r in spark.read.parquet(os.path.join(store, "final")).collect())
+        assert final == ([(1, 1), (2, 1)] if i == 2 else [])
 
 
 def test_store_snapshots_keep_the_newest_values(spark, tmp_path):
@@ -159,7 +148,7 @@ def test_store_snapshots_keep_the_newest_values(spark, tmp_path):
             written[k] = v
         store_batch(spark.createDataFrame(rows, schema), batch, store, ["k"], compact_every=3)
     got = {r.k: r.v for r in latest_per_key(spark, store, spark.createDataFrame([], schema).schema,
-                                             ["k"]).collect()}
+                                             ["k"], compact_every=3).collect()}
     assert got == written
     assert os.path.isdir(os.path.join(store, "snapshots", "snapshot=5"))
 
