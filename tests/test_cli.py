@@ -18,7 +18,7 @@ def test_run_writes_text_and_parquet(spark, tmp_path):
     text_out, parquet_out = str(tmp_path / "text"), str(tmp_path / "parquet")
     assert cli.main(["run", "yearly_report_job", "--base", base, "--out", text_out]) == 0
     assert glob.glob(os.path.join(text_out, "part-*"))
-    assert cli.main(["run", "seller_ranking_job", "--base", base, "--out", parquet_out]) == 0
+    assert cli.main(["run", "seller_ranking_job", "--base", base, "--out", parquet_out, "--parquet"]) == 0
     assert spark.read.parquet(parquet_out).count() > 0
 
 
