@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -29,6 +30,10 @@ PERCENT = 75
 BUCKETS, MANTISSA = 256, 10
 #: Registers per band. 51 bands of five miss a pair at similarity 0.75 once in a million.
 BAND = 5
+#: Sets of up to this many shingles are compared as a whole where members of several groups share a band.
+SMALL = 256
+#: Members of a band that are compared with each other at a time.
+CELL = 2048
 _EMPTY = 0xFFFF
 #: Chance that two registers with different smallest hashes agree: same
 #: leading-zero count (1/3) and same mantissa.
@@ -98,40 +103,110 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(np.repeat(batch.column("doc_id").to_numpy(), count))], ["band", "doc_id"])
 
 
-def _promising(same: np.ndarray, least: np.ndarray) -> np.ndarray:
+def _promising(same: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Whether the share of equal registers leaves a similarity at the threshold
-    within four standard errors; ``least`` is the size of the smaller set."""
+    within four standard errors; ``left`` and ``right`` are the sizes of the sets."""
     jaccard = (same - _COLLISION) / (1 - _COLLISION)
-    aim = PERCENT / 100
-    return jaccard >= aim - 4 * np.sqrt(aim * (1 - aim) / np.minimum(least, BUCKETS))
+    aim, least = PERCENT / 100, np.minimum(left, right)
+    near = jaccard >= aim - 4 * np.sqrt(aim * (1 - aim) / np.minimum(least, BUCKETS))
+    return near & (100 * least >= PERCENT * np.maximum(left, right))
 
 
-def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Promising pairs of different groups within each band; rows come sorted by band.
+def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What `_apart` compares: short hashes of all shingles of a small set, registers of others.
 
-    Members of the largest group are not compared with each other.
+    Sets close to the limit have both: they can be linked to sets on either side of it.
+    """
+    for batch in batches:
+        for first, texts in text_slices(batch, "text"):
+            part = batch.slice(first, len(texts))
+            sets = shingle_sets(texts)
+            small = [(s >> np.uint64(32)).astype(np.uint32).tobytes() if len(s) <= SMALL else None for s in sets]
+            large = [r if 100 * len(s) > PERCENT * SMALL else None
+                     for r, s in zip(part.column("registers").to_pylist(), sets, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("n_shingles"), pa.array(small, pa.binary()),
+                 pa.array(large, pa.binary())], ["doc_id", "n_shingles", "hashes", "registers"])
+
+
+def _common(hashes: list[bytes], probes: np.ndarray, bases: np.ndarray) -> np.ndarray:
+    """Common shingles of each probe with each base; both are row numbers of ``hashes``."""
+    row = np.repeat(np.arange(len(hashes)), [len(h) // 4 for h in hashes])
+    _, column, times = np.unique(np.frombuffer(b"".join(hashes), dtype=np.uint32), return_inverse=True, return_counts=True)
+    row, column = row[times[column] > 1], column[times[column] > 1]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], np.cumsum(np.diff(column[order], prepend=column[order][:1]) > 0)
+    out = np.zeros((len(probes), len(bases)), dtype=np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, CELL):
+        a, b = np.searchsorted(column, [first, first + CELL])
+        width = int(column[b - 1]) - first + 1
+        held = np.bincount(row[a:b] * width + column[a:b] - first, minlength=len(hashes) * width)
+        held = held.reshape(-1, width).astype(np.float32)
+        out += held[probes] @ held[bases].T
+    return out
+
+
+def _forest(left: np.ndarray, right: np.ndarray, score: np.ndarray) -> list[int]:
+    """Numbers of the pairs that join all groups which any pair joins, best scores first."""
+    order = np.argsort(-score, kind="stable")
+    _, first = np.unique(np.stack([np.minimum(left, right), np.maximum(left, right)])[:, order], axis=1, return_index=True)
+    root: dict[int, int] = {}
+
+    def find(group: int) -> int:
+        while (up := root.get(group, group)) != group:
+            root[group] = group = root.get(up, up)
+        return group
+
+    out = []
+    for k in order[np.sort(first)].tolist():
+        a, b = find(int(left[k])), find(int(right[k]))
+        if a != b:
+            root[a] = b
+            out.append(k)
+    return out
+
+
+def _apart(batches: Iterator[pa.RecordBatch], forest: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs of different groups that look similar enough, within each cell; rows come sorted by cell.
+
+    Each row marked as probe is compared with each row marked as base. Small
+    sets are compared as a whole, others by their registers. With ``forest``,
+    only as many pairs are returned as it takes to join their groups.
     """
     def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        bands = rows["band"].to_numpy()
-        cuts = np.append(np.flatnonzero(np.diff(bands, prepend=bands[0] - 1)), len(bands))
-        ids, groups, sizes = (rows[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
-        codes = np.frombuffer(b"".join(rows["registers"].to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
+        cells = rows["cell"].to_numpy()
+        cuts = np.append(np.flatnonzero(np.diff(cells, prepend=cells[0] - 1)), len(cells))
+        ids, groups, sizes, probe, base = (
+            rows[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "probe", "base"))
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            group = groups[a:b]
-            values, inverse, counts = np.unique(group, return_inverse=True, return_counts=True)
-            outside = np.flatnonzero(inverse != counts.argmax())
-            step = max(1, (1 << 17) // (b - a))
-            for i in range(0, len(outside), step):
-                part = outside[i:i + step]
-                same = (codes[a:b][part][:, None] == codes[None, a:b]).mean(axis=2, dtype=np.float32)
-                good = _promising(same, np.minimum(sizes[a:b][part][:, None], sizes[None, a:b]))
-                x, y = np.nonzero(good & (group[part][:, None] != group[None]))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][part[x]]), pa.array(ids[a:b][y])], ["x", "y"])
+            for column in ("hashes", "registers"):
+                codes = rows[column].slice(a, b - a).to_pylist()
+                known = np.array([c is not None for c in codes])
+                x, y = np.flatnonzero(known & probe[a:b]), np.flatnonzero(known & base[a:b])
+                if not len(x) or not len(np.unique(groups[a:b][known])) > 1:
+                    continue
+                left, right = sizes[a:b][x][:, None], sizes[a:b][y][None]
+                if column == "hashes":
+                    common = _common([c or b"" for c in codes], x, y)
+                    score = common / (left + right - common)
+                    good = 100 * common >= PERCENT * (left + right - common)
+                else:
+                    marks = np.frombuffer(b"".join(c or bytes(2 * BUCKETS) for c in codes), dtype=np.uint16)
+                    marks = marks.reshape(-1, BUCKETS)
+                    step = max(1, (1 << 17) // len(y))
+                    score = np.concatenate([(marks[x[i:i + step]][:, None] == marks[y][None]).mean(axis=2, dtype=np.float32)
+                                            for i in range(0, len(x), step)])
+                    good = _promising(score, left, right) & (np.maximum(left, right) > SMALL)
+                i, j = np.nonzero(good & (groups[a:b][x][:, None] != groups[a:b][y][None]))
+                if forest and len(i):
+                    few = _forest(groups[a:b][x[i]], groups[a:b][y[j]], score[i, j])
+                    i, j = i[few], j[few]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][x[i]]), pa.array(ids[a:b][y[j]])], ["x", "y"])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.Table.from_batches([*held, batch])
-        whole = int(np.searchsorted(rows["band"].to_numpy(), batch.column("band")[-1].as_py()))  # the last band may go on
+        whole = int(np.flatnonzero(rows["cell"].to_numpy() == batch.column("cell")[-1].as_py())[0])  # the last cell may go on
         if whole:
             yield from pairs(rows.slice(0, whole))
         held = rows.slice(whole).combine_chunks().to_batches()
@@ -139,12 +214,34 @@ def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pairs(pa.Table.from_batches(held))
 
 
+def _cells(members: DataFrame) -> DataFrame:
+    """Deal the members of each band into cells of bounded size.
+
+    In every band, members outside its largest group (probes) meet all members
+    (bases). Both are cut into blocks, and each block of probes meets each block
+    of bases in one cell, so no task has to hold a whole band.
+    """
+    groups = members.groupBy("band", "component").agg(F.count("*").alias("n"))
+    bands = groups.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).select(
+        "band", F.col("main.component").alias("main"), F.ceil(F.col("n") / CELL).alias("bases"),
+        F.ceil((F.col("n") - F.col("main.n")) / CELL).alias("probes"))
+    return (members.join(bands, "band")
+            .withColumns({"outside": F.expr("component <> main"),
+                          "i": F.expr("pmod(xxhash64(doc_id), bases)"), "j": F.expr("pmod(xxhash64(doc_id), probes)")})
+            .withColumn("at", F.explode(F.expr("""array_union(
+                transform(sequence(0L, probes - 1), c -> struct(i AS i, c AS j)),
+                if(outside, transform(sequence(0L, bases - 1), c -> struct(c AS i, j AS j)), array()))""")))
+            .select(F.xxhash64("band", "at.i", "at.j").alias("cell"), "doc_id", "component",
+                    F.expr("outside AND at.j = j").alias("probe"), F.expr("at.i = i").alias("base")))
+
+
 def _hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs that can still be similar enough by their registers."""
     for batch in batches:
         left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint16).reshape(-1, BUCKETS)
                        for c in ("left_registers", "right_registers"))
-        keep = _promising((left == right).mean(axis=1), batch.column("least").to_numpy())
+        keep = _promising((left == right).mean(axis=1), batch.column("left_n_shingles").to_numpy(),
+                          batch.column("right_n_shingles").to_numpy())
         yield batch.filter(pa.array(keep)).select(["a", "b"])
 
 
@@ -171,8 +268,6 @@ def _verified(pairs: DataFrame, known: DataFrame) -> DataFrame:
 
     hopeful = (pairs.join(side("left", "registers", "n_shingles"), "a")
                .join(side("right", "registers", "n_shingles"), "b")
-               .select("a", "b", "left_registers", "right_registers",
-                       F.least("left_n_shingles", "right_n_shingles").alias("least"))
                .mapInArrow(_hopeful, "a long, b long"))
     return (hopeful.join(side("left", "text"), "a").join(side("right", "text"), "b")
             .mapInArrow(_linked, "a long, b long"))
@@ -188,7 +283,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents with equal sets stand behind their smallest id. Inside a band,
     each is first compared with one hub; only members of still separate groups
-    are compared further, so a large group of copies never makes all of its pairs.
+    are compared further, in cells of bounded size that give back links between
+    groups, so a large group of copies never makes all of its pairs.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = saved(texts.mapInArrow(
@@ -206,26 +302,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     degree = members.groupBy("doc_id").agg(F.sum("size").alias("degree"))
     hubs = members.join(degree, "doc_id").groupBy("band").agg(
         F.max(F.struct("degree", (-F.col("doc_id")).alias("id"))).alias("hub"))
-    pairs = members.join(hubs, "band").select(F.col("doc_id").alias("x"), (-F.col("hub.id")).alias("y")).filter("x <> y")
-    links, groups = None, None
-    for step in ("hub", "ring", "rest"):
-        if step != "hub":  # only bands with members of several groups are left
-            placed = members.select("band", "doc_id").join(groups, "doc_id", "left").select(
-                "band", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
-            split = placed.groupBy("band").agg(F.min("component").alias("p"), F.max("component").alias("q"))
-            members = saved(placed.join(split.filter("p < q").select("band"), "band"), "bands")
-        if step == "ring":  # neighbours in a random order, another one in each band
-            ring = Window.partitionBy("band").orderBy(F.xxhash64("band", "doc_id"), "doc_id")
-            pairs = members.select(F.col("doc_id").alias("x"), F.col("component").alias("p"),
-                                   F.lead("doc_id").over(ring).alias("y"),
-                                   F.lead("component").over(ring).alias("q")).filter("p <> q")
-        if step == "rest":
-            pairs = (members.join(known.select("doc_id", "n_shingles", "registers"), "doc_id")
-                     .repartition("band").sortWithinPartitions("band").mapInArrow(_apart, "x long, y long"))
-        found = saved(_verified(pairs.select(
-            F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), known), "links")
-        links = links.union(found) if links else found
-        groups = connected_components(links)
+    members = saved(members.join(hubs, "band").select("band", "doc_id", (-F.col("hub.id")).alias("hub"))
+                    .filter("doc_id <> hub"), "bands")
+    pairs = members.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    links = saved(_verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                            known), "links")
+    groups = connected_components(links)
+
+    # What is left are bands with members of several groups. First only as many
+    # pairs as could join these groups are verified; if some fail, all others are.
+    for forest in (True, False):
+        placed = members.select("band", "doc_id").join(groups, "doc_id", "left").select(
+            "band", "doc_id", F.coalesce("component_id", "doc_id").alias("component"))
+        split = placed.groupBy("band").agg(F.min("component").alias("p"), F.max("component").alias("q"))
+        members = saved(placed.join(split.filter("p < q").select("band"), "band"), "bands")
+        left = saved(members.select("doc_id").distinct(), "candidates")
+        codes = saved(rows_of(known, left).select("doc_id", "n_shingles", "text", "registers").mapInArrow(
+            _codes, "doc_id long, n_shingles long, hashes binary, registers binary"), "codes")
+        pairs = (_cells(members).join(codes, "doc_id").repartition("cell").sortWithinPartitions("cell")
+                 .mapInArrow(partial(_apart, forest=forest), "x long, y long"))
+        pairs = saved(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "pairs")
+        found = saved(_verified(pairs, known), "links")
+        n_pairs, n_found = pairs.count(), found.count()
+        if n_found:
+            links = links.union(found)
+            groups = connected_components(links)
+        if n_found == n_pairs:
+            break
 
     found = equal.join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "digest", F.coalesce("component_id", "first").alias("component_id"))

@@ -1,5 +1,6 @@
 """Duplicate search against brute force over made-up documents and vectors."""
 
+import random
 import re
 from collections import Counter
 
@@ -38,7 +39,7 @@ def covered(flags, width, length):
     return out
 
 
-def test_near_duplicates(docs, texts):
+def assert_near_duplicates(docs, texts):
     sets = {}
     for i, text in texts.items():
         words = WORD.findall((text or "").encode().lower())
@@ -50,6 +51,30 @@ def test_near_duplicates(docs, texts):
                 groups.link(a, b)
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs).collect()}
     assert got == {i: (len(sets[i]), groups.root(i), groups.root(i) == i) for i in sets}
+    return groups
+
+
+def test_near_duplicates(docs, texts):
+    assert_near_duplicates(docs, texts)
+
+
+@pytest.mark.parametrize("length", [120, 250, 600])
+def test_families_of_drifting_copies(spark, length, monkeypatch):
+    """Made-up families in which each text is an edited copy of any earlier one, so
+    that many members share bands but are not similar enough, and no single
+    member is close to all. The short lengths are compared as a whole."""
+    monkeypatch.setattr("tessera.llm.minhash.CELL", 16)
+    rng = random.Random(length)
+    family = [[f"w{rng.randrange(10**6)}" for _ in range(length)]]
+    for _ in range(59):
+        words = list(rng.choice(family))
+        for _ in range(length // rng.choice([20, 28, 36])):
+            words[rng.randrange(length)] = f"w{rng.randrange(10**6)}"
+        family.append(words)
+    rng.shuffle(family)
+    texts = {i: " ".join(words) for i, words in enumerate(family)}
+    groups = assert_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), texts)
+    assert 1 < len({groups.root(i) for i in texts}) < len(texts)
 
 
 def test_repeated_passages(docs, texts):
