@@ -8,6 +8,8 @@ fitted models' parameters.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, KMeans
@@ -267,35 +269,34 @@ def fit_rating_factors(ratings: DataFrame, rank: int = 10, reg: float = 0.1, ite
     return als.fit(pairs), pairs, (user_map, movie_map)
 
 
-def movie_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10,
-                          light_user_seen: int = 100, fitted=None) -> DataFrame:
+def recommendation_candidates(model, seen: DataFrame, k: int) -> DataFrame:
+    """Best-scored movies per user (user_id, movie_id, score), enough to hold ``k`` unseen ones.
+
+    A user who rated n movies needs ``k + n`` candidates. Users are scored in
+    groups by the power of two of n, each with ``k`` plus the largest n in the
+    group, so all candidates together stay below ``k`` per user plus twice the ratings.
+    """
+    counts = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen")).withColumn(
+        "size_group", F.length(F.bin("n_seen"))).persist()
+    groups = counts.groupBy("size_group").agg(F.max("n_seen").alias("most")).orderBy("size_group").collect()
+    parts = [model.recommendForUserSubset(counts.filter(F.col("size_group") == g.size_group), k + g.most)
+             for g in groups]
+    return reduce(DataFrame.unionByName, parts).select("user_id", F.explode("recommendations").alias("r")).select(
+        "user_id", F.col("r.movie_id").alias("movie_id"), F.col("r.rating").alias("score"))
+
+
+def movie_recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10, fitted=None) -> DataFrame:
     """Top ``k`` unseen movies per user from a factor model.
 
-    Spark's blocked top-N scoring returns each user's best ``k + seen``
-    movies, enough to keep ``k`` unseen ones. Users are scored in two
-    groups so the candidate count stays small for almost everyone: users
-    with at most ``light_user_seen`` rated movies get ``k +
-    light_user_seen`` candidates; heavier users get ``k`` plus the largest
-    seen count among them. Both are exact. ``fitted`` takes the result of
-    ``fit_rating_factors`` to reuse a model.
+    Exact for the model's scores: see ``recommendation_candidates``.
+    ``fitted`` takes the result of ``fit_rating_factors`` to reuse a model.
     """
     if fitted is None and not has_rows(R.valid_ratings(ratings)):
         return ratings.sparkSession.createDataFrame(
             [], "user_id bigint, rank int, movie_id bigint, title string, score double")
     model, pairs, (user_map, movie_map) = fitted or fit_rating_factors(ratings)
     seen = pairs.select("user_id", "movie_id")
-    seen_n = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_seen"))
-    light = seen_n.filter(F.col("n_seen") <= light_user_seen).select("user_id")
-    heavy = seen_n.filter(F.col("n_seen") > light_user_seen)
-    heavy_max = heavy.agg(F.max("n_seen")).first()[0]
-    parts = [model.recommendForUserSubset(light, k + light_user_seen)]
-    if heavy_max:
-        parts.append(model.recommendForUserSubset(heavy.select("user_id"), k + heavy_max))
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    flat = recs.select("user_id", F.explode("recommendations").alias("r")).select(
-        "user_id", F.col("r.movie_id").alias("movie_id"), F.col("r.rating").alias("score"))
+    flat = recommendation_candidates(model, seen, k)
     unseen = flat.join(seen, ["user_id", "movie_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id"))
     top = unseen.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

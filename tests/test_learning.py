@@ -156,6 +156,18 @@ def test_recommendations_match_brute_force_scores(spark):
         assert np.allclose(mine_scores, want_scores, atol=1e-4), (user, mine, want)
 
 
+def test_one_heavy_user_does_not_add_candidates_for_others(spark):
+    """Made-up ratings: one user rated nearly all movies, the others three each."""
+    rows = [(0, m, "3", 0, "f") for m in range(190)]
+    rows += [(u, (u * 7 + m) % 200, str(1 + m), 0, "f") for u in range(1, 60) for m in range(3)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating string, ts bigint, source_file string")
+    model, pairs, _ = L.fit_rating_factors(ratings, rank=2, iterations=2)
+    counts = {r.user_id: r["count"] for r in
+              L.recommendation_candidates(model, pairs.select("user_id", "movie_id"), 5).groupBy("user_id").count().collect()}
+    assert counts[0] >= 190 and len(counts) == 60
+    assert all(n == 8 for user, n in counts.items() if user)
+
+
 def test_subscriber_features_match_sql(spark):
     from tests.oracle import compare
     base = sf_dir("sf0.01")
