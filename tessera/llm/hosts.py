@@ -101,10 +101,11 @@ def judge_addresses(pages: DataFrame, rules: dict[str, str] = RULES, unwanted: t
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
     places = judged.select("host", "path").distinct()
 
-    # Words: of the pages' titles, and those that addresses set apart themselves.
+    # Words: of the pages' titles and of paths. Host names are what is to be split: counted
+    # as words, a name with many pages would be likelier than its parts.
     title = F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1)
     words = (pages.select(F.explode(_pieces(title)).alias("word"))
-             .union(places.select(F.explode(_pieces(F.concat_ws(" ", "host", "path"))))))
+             .union(places.select(F.explode(_pieces(F.col("path"))))))
     counts = (words.filter(F.length("word").between(2, LONGEST)).groupBy("word").agg(F.count("*").alias("n"))
               .filter("n > 1"))
     names = places.select(F.explode(_pieces(F.col("host"))).alias("name"))

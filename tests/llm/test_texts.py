@@ -133,3 +133,13 @@ def test_addresses(spark, url, host, path, rule, verdict):
     pages = spark.createDataFrame([(1, url, None), (1, url, None), *others], "page_id long, url string, html string")
     rows = judge_addresses(pages).filter("page_id = 1").drop("score").collect()
     assert [tuple(r) for r in rows] == [(1, host, path, rule, verdict)] * 2
+
+
+def test_joined_host_names_with_many_pages(spark):
+    """Made-up pages: however often a joined name occurs, it is still split."""
+    rows = [(i, f"https://freecasino.com/p{i}", "<title>page</title>") for i in range(40)]
+    rows += [(100 + i, f"https://{name}.com/p", f"<title>{name}</title>") for i, name in
+             enumerate(["garden", "casino", "free", "library", "museum", "river"] * 3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.host: r.verdict for r in judge_addresses(pages).collect()}
+    assert (got["freecasino.com"], got["garden.com"]) == ("block", "allow")
