@@ -9,13 +9,17 @@ subject, and so picks up the words that keep such company.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from html import unescape
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import saved
 from tessera.session import join_path
 
 #: Verdicts by host and path prefix. A rule holds for all subdomains; the longest that fits wins.
@@ -24,6 +28,8 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 UNWANTED = ("spam", "casino", "bets", "poker", "pills", "viagra", "adult", "porn", "xxx", "ads", "malware", "phishing")
 #: Longest word that segmentation looks for.
 LONGEST = 20
+#: Distinct runs of letters that a task counts before it hands them on.
+HELD = 1_000_000
 
 
 def address_parts(url: Column) -> tuple[Column, Column]:
@@ -49,6 +55,43 @@ def _pieces(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda x: x != "")
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count what stands between blanks and signs in texts without their markup.
+    Dots and hyphens stay, so that addresses can be told from words."""
+    def packed() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["run", "n"])
+
+    seen: Counter[str] = Counter()
+    for batch in batches:
+        text = pc.replace_substring_regex(
+            batch.column(0), r"(?is)<script.*?</script>|<style.*?</style>|<[^>]*>", " ")
+        text = pa.array([t and unescape(t) for t in text.to_pylist()], pa.string())
+        runs = pc.split_pattern_regex(pc.utf8_lower(text), r"[^\p{L}\p{N}.-]+").flatten()
+        for run in runs.value_counts().to_pylist():
+            seen[run["values"]] += run["counts"]
+        if len(seen) > HELD:
+            yield packed()
+            seen.clear()
+    yield packed()
+
+
+def word_counts(texts: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Words that occur more than once in the texts (one column): word, n.
+
+    Host names in the texts don't count. They are what is to be split: as
+    words, those of sites with many pages would be likelier than their parts.
+    A dotted run is a host name if it ends like one of ``hosts``.
+    """
+    runs = (texts.mapInArrow(_runs, "run string, n long").groupBy(F.btrim("run", F.lit(".-")).alias("run"))
+            .agg(F.sum("n").alias("n")))
+    # There are few top-level domains, and most dotted runs share one.
+    ends = hosts.select(F.regexp_extract("host", r"\.(\p{L}[^.:]*)\.?(:\d*)?$", 1).alias("end")).filter("end <> ''").distinct()
+    end = F.when(F.contains("run", F.lit(".")), F.substring_index("run", ".", -1))
+    return (runs.withColumn("end", end).join(F.broadcast(ends), "end", "left_anti")
+            .select(F.explode(_pieces(F.col("run"))).alias("word"), "n")
+            .filter(F.length("word").between(2, LONGEST)).groupBy("word").agg(F.sum("n").alias("n")).filter("n > 1"))
+
+
 def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
     """Likeliest split of ``name`` into words (Viterbi). Unknown words cost more per letter."""
     best = [(0.0, 0)]
@@ -101,15 +144,11 @@ def judge_addresses(pages: DataFrame, rules: dict[str, str] = RULES, unwanted: t
     judged = pages.select("page_id", host.alias("host"), path.alias("path"))
     places = judged.select("host", "path").distinct()
 
-    # Words: of the pages' titles and of paths. Host names are what is to be split: counted
-    # as words, a name with many pages would be likelier than its parts.
-    title = F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title>", 1)
-    words = (pages.select(F.explode(_pieces(title)).alias("word"))
-             .union(places.select(F.explode(_pieces(F.col("path"))))))
-    counts = (words.filter(F.length("word").between(2, LONGEST)).groupBy("word").agg(F.count("*").alias("n"))
-              .filter("n > 1"))
+    counts = saved(word_counts(pages.select("html").union(places.select("path")), places.select("host")), "words")
     names = places.select(F.explode(_pieces(F.col("host"))).alias("name"))
-    split = segmented_names(names.distinct(), counts)
+    # A name that is an unwanted word stays whole, also if no page has that word.
+    split = segmented_names(names.distinct(), counts).withColumn(
+        "words", F.when(F.col("name").isin(*unwanted), F.array("name")).otherwise(F.col("words")))
 
     hosts = (places.select("host").distinct().select("host", F.explode(_pieces(F.col("host"))).alias("name"))
              .join(split, "name").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("words")))

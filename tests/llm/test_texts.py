@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tessera.llm.contamination import Item, contaminated_documents
-from tessera.llm.hosts import judge_addresses, segment
+from tessera.llm.hosts import judge_addresses, segment, word_counts
 from tessera.llm.language import identify_language, learn_dictionaries
 from tessera.llm.packing import pack, ranks_file
 from tessera.llm.tokens import count_in_chunks, count_tokens
@@ -143,3 +143,21 @@ def test_joined_host_names_with_many_pages(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.host: r.verdict for r in judge_addresses(pages).collect()}
     assert (got["freecasino.com"], got["garden.com"]) == ("block", "allow")
+
+
+def test_words_come_from_whole_pages(spark):
+    """Made-up pages whose bodies have the words, beside the joined name of their host."""
+    html = ("<title>page</title><script>var casino;</script><p class='free'>A free, <b>free</b> casino."
+            "Casino</p>&copy; freecasino.com. Also FreeCasino.com/free")
+    pages = spark.createDataFrame([(i, f"https://freecasino.com/p{i}", html) for i in range(9)],
+                                  "page_id long, url string, html string")
+    counts = word_counts(pages.select("html"), spark.createDataFrame([("www.freecasino.com:80",)], "host string"))
+    assert {r.word: r.n for r in counts.collect()} == {"page": 9, "free": 27, "casino": 18, "also": 9}
+    assert {r.verdict for r in judge_addresses(pages).collect()} == {"block"}
+
+
+def test_unwanted_word_that_no_page_has(spark):
+    """Made-up pages whose words are parts of an unwanted one."""
+    rows = [(i, f"https://{name}.com/", "be ts " * 50) for i, name in enumerate(["free-bets", "garden", "river", "lake"])]
+    got = judge_addresses(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert got.orderBy("score").collect()[-1].host == "free-bets.com"
