@@ -3,8 +3,8 @@
 Every vector keeps a short list of its nearest neighbours. The lists start from
 small random cells of space and are then refined: two neighbours of one vector
 are likely neighbours of each other. Links above the threshold give connected
-groups. Where a list is full of links it can't show them all, so lists are
-enlarged to the whole group and links are counted exactly, block by block.
+groups. Where a list is full of links it can't show them all, so such vectors are
+compared across groups, and links are counted exactly, block by block.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -30,7 +31,7 @@ NEIGHBOURS = 8
 CELL = 512
 #: Rounds of refinement end when fewer than this share of lists changes.
 SETTLED = 0.01
-#: Vectors whose true links the audit looks up, and the share it must find again.
+#: Vectors whose true links the audit looks up, and the share of them that must miss none.
 AUDITED, LEAST_RECALL = 200, 0.999
 
 
@@ -61,7 +62,7 @@ def _cells(batches: Iterator[pa.RecordBatch], trees: int, seed: int) -> Iterator
     """A cell per vector and tree: the sides of ``bits`` random planes it lies on."""
     for batch in batches:
         for group in set(zip(batch.column("group").to_pylist(), batch.column("bits").to_pylist(), strict=True)):
-            part = batch.filter(pa.compute.equal(batch.column("group"), group[0]))
+            part = batch.filter(pc.equal(batch.column("group"), group[0]))
             units, bits = _units(part.column("unit")), group[1]
             planes = np.random.default_rng(seed).standard_normal((trees, 40, units.shape[1]))[:, :bits]
             for tree in range(trees):
@@ -116,11 +117,8 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
             .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= count))
 
 
-def neighbour_lists(vectors: DataFrame, count: int, seed: int) -> DataFrame:
-    """Approximate nearest neighbours: vec_id, other, cosine, place.
-
-    ``vectors`` has vec_id, group and unit; only vectors of one group are compared.
-    """
+def _in_cells(vectors: DataFrame, seed: int) -> DataFrame:
+    """Each vector's cells in several random trees: vec_id, group, unit, tree, side."""
     sizes = vectors.groupBy("group").agg(F.count("*").alias("n")).withColumn(
         "bits", F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / CELL))).cast("int"))
     bits = sizes.agg(F.max("bits")).first()[0] or 0
@@ -129,7 +127,15 @@ def neighbour_lists(vectors: DataFrame, count: int, seed: int) -> DataFrame:
     trees = 1 if together == 1 else max(4, math.ceil(math.log(1e-5) / math.log(1 - together)))
     cells = vectors.join(sizes.select("group", "bits"), "group").select("vec_id", "group", "bits", "unit").mapInArrow(
         partial(_cells, trees=trees, seed=seed), "vec_id long, group string, unit binary, tree int, side long")
-    cells = saved(cells, "cells")
+    return saved(cells, "cells")
+
+
+def neighbour_lists(vectors: DataFrame, count: int, seed: int) -> DataFrame:
+    """Approximate nearest neighbours: vec_id, other, cosine, place.
+
+    ``vectors`` has vec_id, group and unit; only vectors of one group are compared.
+    """
+    cells = _in_cells(vectors, seed)
     # Dense cells are dealt out at random; other trees and the refinement join what that parts.
     key = ["group", "tree", "side"]
     full = cells.groupBy(key).agg(F.ceil(F.count("*") / (2 * CELL)).alias("deals"))
@@ -155,6 +161,65 @@ def neighbour_lists(vectors: DataFrame, count: int, seed: int) -> DataFrame:
             return lists
 
 
+def _link_block(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
+    """Each vector's nearest of another component, if they are linked."""
+    if not len(left) or not len(right):
+        return pa.table({"vec_id": pa.array([], pa.int64()), "other": pa.array([], pa.int64())})
+    cosine = _units(left["unit"]) @ _units(right["unit"]).T
+    cosine[left["component_id"].to_numpy()[:, None] == right["component_id"].to_numpy()] = -2
+    best = cosine.argmax(axis=1)
+    keep = cosine[np.arange(len(best)), best] >= threshold
+    return pa.table({"vec_id": left["vec_id"].to_numpy()[keep], "other": right["vec_id"].to_numpy()[best[keep]]})
+
+
+def _links_across(cells: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """Links between vectors of different components that share a cell: vec_id, other.
+
+    A cell is compared in blocks. Large components have blocks of their own, which
+    are not compared with each other.
+    """
+    key = ["group", "tree", "side"]
+    cells = cells.join(groups.withColumnRenamed("doc_id", "vec_id"), "vec_id")
+    sizes = cells.groupBy(*key, "component_id").agg(F.count("*").alias("own"))
+    mixed = sizes.groupBy(key).agg(F.sum("own").alias("all"), F.count("*").alias("components")).filter("components > 1")
+
+    def deal(column: str, size: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.ceil(F.col(size) / (2 * CELL)))
+
+    alone = F.when(F.col("own") > 2 * CELL, F.col("component_id"))
+    placed = saved(cells.join(sizes.join(mixed, key), [*key, "component_id"]).withColumn("alone", alone).withColumn(
+        "block", F.when(F.col("alone").isNull(), F.xxhash64(deal("component_id", "all")))
+        .otherwise(F.xxhash64("alone", deal("vec_id", "own"))))
+        .select(*key, "block", "alone", "vec_id", "component_id", "unit"), "blocks")
+    blocks = placed.select(*key, "block", "alone").distinct()
+    pairs = saved(blocks.withColumnsRenamed({"block": "a", "alone": "of_a"}).join(
+        blocks.withColumnsRenamed({"block": "b", "alone": "of_b"}), key)
+        .filter("a <= b AND coalesce(of_a <> of_b, true)").select(*key, "a", "b"), "pairs")
+    columns = [*key, "a", "b", "vec_id", "component_id", "unit"]
+    left, right = (placed.withColumnRenamed("block", x).join(pairs, [*key, x])
+                   .select(*(F.col(c).alias(c) for c in columns)).groupBy(*key, "a", "b") for x in "ab")
+    return left.cogroup(right).applyInArrow(lambda x, y: _link_block(x, y, threshold), "vec_id long, other long")
+
+
+def _joined(vectors: DataFrame, lists: DataFrame, links: DataFrame, count: int, threshold: float,
+            seed: int) -> tuple[DataFrame, DataFrame]:
+    """All links known, and the components they give.
+
+    A list full of links can hide others. A link is hidden only if the lists of
+    both its ends are full, so those vectors are compared across components
+    until no two components are linked any more.
+    """
+    full = lists.groupBy("vec_id").agg(F.count("*").alias("n"), F.min("cosine").alias("last")).filter(
+        (F.col("n") >= count) & (F.col("last") >= threshold))
+    cells = _in_cells(vectors.join(full.select("vec_id"), "vec_id", "left_semi"), seed)
+    while True:
+        groups = connected_components(links)
+        more = saved(_links_across(cells, groups, threshold), "links")
+        if more.isEmpty():
+            return links, groups
+        links = links.union(more)
+
+
 def _count_block(left: pa.Table, right: pa.Table, threshold: float) -> pa.Table:
     """How many vectors (copies included) of one block each vector of another links with."""
     ids = left["vec_id"].to_numpy()
@@ -195,14 +260,22 @@ def _true_links(batches: Iterator[pa.RecordBatch], sample: list[tuple[int, str,
 
 
 def _recall(vectors: DataFrame, groups: DataFrame, threshold: float) -> float:
-    """Share of the true links of sampled vectors that lie inside one group."""
-    sample = [tuple(r) for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED)
-              .select("vec_id", "group", "unit").collect()]
+    """Share of sampled vectors whose true links all lie inside their component.
+
+    Half of the sample are members of different components, so that a large one
+    counts no more than others; half are vectors without a known link.
+    """
+    of = vectors.join(groups.withColumnRenamed("doc_id", "vec_id"), "vec_id", "left")
+    member = of.filter("component_id IS NOT NULL").groupBy("component_id").agg(
+        F.min(F.struct(F.xxhash64("vec_id"), "vec_id")).alias("least")).select("least.vec_id")
+    single = of.filter("component_id IS NULL").select("vec_id")
+    chosen = [r.vec_id for part in (member, single)
+              for r in part.orderBy(F.xxhash64("vec_id"), "vec_id").limit(AUDITED // 2).collect()]
+    sample = [tuple(r) for r in vectors.filter(F.col("vec_id").isin(chosen)).select("vec_id", "group", "unit").collect()]
     links = vectors.mapInArrow(partial(_true_links, sample=sample, threshold=threshold), "a long, b long")
     a, b = (groups.select(F.col("doc_id").alias(x), F.col("component_id").alias(f"of_{x}")) for x in "ab")
-    found, total = links.join(a, "a", "left").join(b, "b", "left").agg(
-        F.count_if(F.col("of_a") == F.col("of_b")), F.count("*")).first()
-    return found / total if total else 1.0
+    missed = links.join(a, "a", "left").join(b, "b", "left").filter("NOT coalesce(of_a = of_b, false)")
+    return 1 - missed.select("a").distinct().count() / max(len(sample), 1)
 
 
 def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
@@ -217,7 +290,7 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     columns are not looked at.
 
     After each build, the true links of a few vectors are looked up in all rows;
-    if the lists missed any, they are built anew with twice the length.
+    if any were missed, longer lists are built from other cells and add to what is known.
     """
     clean = saved(rows.select(F.col(id_col).cast("long"), label_col, vector_col).mapInArrow(
         _clean, "vec_id long, group string, unit binary, digest binary"), "vectors")
@@ -225,13 +298,15 @@ def near_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
         F.min("vec_id").alias("first"), F.count("*").alias("copies")), "vectors")
     vectors = saved(clean.select("vec_id", "group", "unit").join(
         equal.select(F.col("first").alias("vec_id"), "copies"), "vec_id"), "vectors")
-    count, seed = NEIGHBOURS, 1
+    count, seed, known = NEIGHBOURS, 1, None
     while True:
         lists = neighbour_lists(vectors, count, seed)
-        groups = connected_components(lists.filter(F.col("cosine") >= threshold).select("vec_id", "other"))
-        if count >= CELL or _recall(vectors, groups, threshold) >= LEAST_RECALL:
+        near = lists.filter(F.col("cosine") >= threshold).select("vec_id", "other")
+        known, groups = _joined(vectors, lists, known.union(near) if known else near, count, threshold, seed)
+        # Products of other shapes round differently; a link at the very threshold doesn't count here.
+        if _recall(vectors, groups, threshold + 1e-12) >= LEAST_RECALL:
             break
-        count, seed = count * 2, seed + 1
+        count, seed = min(count * 2, CELL), seed + 1
 
     links = _links_within(vectors.join(groups.withColumnRenamed("doc_id", "vec_id"), "vec_id"), threshold)
     found = (equal.join(links.withColumnRenamed("vec_id", "first"), "first", "left")

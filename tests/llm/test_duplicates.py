@@ -145,6 +145,20 @@ def test_near_vectors(spark):
     assert got == {i: (links[i], groups.root(i)) for i, *_ in rows}
 
 
+def test_linked_groups_with_full_lists(spark, monkeypatch):
+    """Made-up tight groups of 12, linked in a chain, whose members fill each other's lists. No audit helps."""
+    monkeypatch.setattr("tessera.llm.vectors.AUDITED", 0)
+    rng, angle = np.random.default_rng(6), np.arccos(0.985)
+    rows = []
+    for i in range(48):
+        turn = angle * (i // 12) + (i >= 36)  # the last group stands apart
+        vector = np.array([np.cos(turn), np.sin(turn), *[0.0] * 14]) + rng.normal(0, 0.001, 16)
+        rows.append((i, vector.tolist(), 1))
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.component_id, r.n_links) for r in got} == {
+        i: (36, 11) if i >= 36 else (0, 35 if 12 <= i < 24 else 23) for i in range(48)}
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, remove_repeated_passages, remove_repeated_substrings])
 def test_empty_table(no_docs, operator):
     assert operator(no_docs).count() == 0
