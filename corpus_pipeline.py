@@ -23,6 +23,15 @@ from tessera.session import join_path
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """Add row_id: the doc_id, or if any is null or repeated, a number per row in the order of doc_id (null last)."""
+    if docs.filter("doc_id IS NULL").isEmpty() and docs.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return docs.withColumn("row_id", F.col("doc_id"))
+    # Written, so that a row keeps its number however often it is read.
+    return saved(docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+                 .withColumn("row_id", F.monotonically_increasing_id()), "rows")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below one half."""
     labels = spark.read.parquet(join_path(sf_dir, "labels.parquet"))
@@ -31,23 +40,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Of several equal rows one stays, unless their text has no words. Rows without
+    an id are documents of their own.
+    """
+    rows = with_row_ids(docs)
+    kept = near_duplicates(rows, "row_id").filter("kept").select(F.col("doc_id").alias("row_id"))
+    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages that occur more than once; untouched texts stay as they are."""
-    cut = remove_repeated_passages(docs).filter("n_removed > 0").select("doc_id", "kept_text")
+    rows = with_row_ids(docs)
+    cut = remove_repeated_passages(rows, "row_id").filter("n_removed > 0").select(F.col("doc_id").alias("row_id"), "kept_text")
     text = F.coalesce("kept_text", "text")
-    return (docs.join(cut, "doc_id", "left").withColumns({"text": text, "n_chars": F.when(
+    return (rows.join(cut, "row_id", "left").withColumns({"text": text, "n_chars": F.when(
         F.col("kept_text").isNull(), F.col("n_chars")).otherwise(F.length("kept_text")).cast(docs.schema["n_chars"].dataType)})
         .select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = contaminated_documents(docs, spark.read.parquet(join_path(sf_dir, "benchmark.parquet")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = with_row_ids(docs)
+    leaks = contaminated_documents(rows, spark.read.parquet(join_path(sf_dir, "benchmark.parquet")), "row_id")
+    return rows.join(leaks.select(F.col("doc_id").alias("row_id")).distinct(), "row_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
