@@ -42,8 +42,10 @@ def _candidates(index: TextIndex, n: int) -> Iterator[tuple[np.ndarray, np.ndarr
         # run's period takes one such stretch to the next, and one end of it at least lies within the run.
         many = count > 2
         at, one, step = at[many], one[many], (two - one)[many]
-        yield at, one - index.common_before(one, one + step) - at + index.common_before(at, at + step)
-        yield at, one + index.common_after(one, one + step) - at - index.common_after(at, at + step)
+        for period in (one - index.common_before(one, one + step) - at + index.common_before(at, at + step),
+                       one + index.common_after(one, one + step) - at - index.common_after(at, at + step)):
+            near = (period >= size) & (period < 2 * size)
+            yield at[near], period[near]
 
 
 def runs(symbols: np.ndarray, least: int = 24, times: int = 3) -> np.ndarray:
@@ -53,7 +55,6 @@ def runs(symbols: np.ndarray, least: int = 24, times: int = 3) -> np.ndarray:
     """
     index, n = TextIndex(symbols), len(symbols)
     at, period = (np.concatenate(x) for x in zip(*_candidates(index, n), strict=True))
-    at, period = at[period > 0], period[period > 0]
     start = at - index.common_before(at, at + period)
     length = at + index.common_after(at, at + period) + period - start
     good = length >= np.maximum(least, times * period)

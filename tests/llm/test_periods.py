@@ -45,6 +45,12 @@ def test_runs_equal_brute_force():
     assert n > 600
 
 
+def test_long_run_beside_a_short_one():
+    for before, after in ((200, 20), (20, 200), (31, 30)):
+        text = [1] * before + [2] + [1] * after
+        assert [tuple(r) for r in runs(np.array([*text, 99]))] == brute_force(text)
+
+
 def test_range_successor():
     rng = np.random.default_rng(1)
     values = rng.permutation(77)
