@@ -1,8 +1,9 @@
 """Remove passages of words that occur more than once (seed and extend).
 
-Documents are joined on winnowed anchors (eight consecutive words). Where two
-places share an anchor, the match is extended both ways for as long as the
-words agree; every word inside a repeated stretch of at least ``window`` words
+Documents are joined on winnowed anchors (eight consecutive words). Around a
+shared anchor the text is extended both ways, as far as a window reaches, and every
+window there is compared by its hash: so thousands of places that share an anchor cost as many
+comparisons, not their square. Every word inside a repeated stretch of at least ``window`` words
 goes, at every place where it stands.
 """
 

@@ -37,7 +37,9 @@ from tessera.session import scratch_path
 
 #: Columns of a run: seed hash, signature, document, first window, distance from
 #: there to the seed, number of windows, and whether it is known to be repeated.
-RUN = {"seed": np.uint64, "sig": np.uint32, "doc": np.int64, "start": np.int32,
+#: Runs with equal signatures count as equal text, so these are long. A seed that
+#: meets another by chance only makes work, so 32 bits beside the bucket do.
+RUN = {"seed": np.uint32, "sig": np.uint64, "doc": np.int64, "start": np.int32,
        "shift": np.uint8, "size": np.uint8, "known": np.bool_}
 _PACKED = "bucket int, settled boolean, " + ", ".join(f"{c} binary" for c in RUN)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -69,8 +71,7 @@ def _runs(units: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> dict
     sig = mix(whole[first] * np.uint64(3) + whole[last] * np.uint64(5) + (last - first).astype(np.uint64))
     doc = np.searchsorted(bounds, first, "right") - 1
     seed = place[first].astype(np.int64)
-    return {"seed": grams[seed], "sig": (sig >> np.uint64(32)).astype(np.uint32),
-            "doc": doc, "start": (first - bounds[doc]).astype(np.int32), "shift": (seed - first).astype(np.uint8),
+    return {"seed": mix(grams[seed]), "sig": sig, "doc": doc, "start": (first - bounds[doc]).astype(np.int32), "shift": (seed - first).astype(np.uint8),
             "size": (last - first + 1).astype(np.uint8), "known": np.zeros(len(first), dtype=bool)}
 
 
@@ -92,17 +93,34 @@ def _settle(runs: dict[str, np.ndarray], rule: str) -> tuple[dict[str, np.ndarra
     return runs, hit, ~hit | new
 
 
+def _planes(values: np.ndarray, kind: type) -> bytes:
+    """All first bytes, all second bytes, ...: the empty high ones compress to nothing."""
+    return np.ascontiguousarray(values.astype(kind)).view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _pack(runs: dict[str, np.ndarray], bucket: np.ndarray, settled: bool) -> list[dict]:
-    order = np.lexsort((runs["start"], runs["doc"], bucket))  # neighbours compress well
+    """One row per bucket; documents are stored as steps from the one before."""
+    order = np.lexsort((runs["start"], runs["doc"], bucket))
     runs, bucket = {c: v[order] for c, v in runs.items()}, bucket[order]
     cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-    return [{"bucket": int(bucket[a]), "settled": settled,
-             **{c: np.ascontiguousarray(v[a:b]).astype(RUN[c]).tobytes() for c, v in runs.items()}}
+    steps = np.diff(runs["doc"], prepend=0)
+    steps[cuts[:-1]] = runs["doc"][cuts[:-1]]
+    runs["doc"] = steps
+    return [{"bucket": int(bucket[a]), "settled": settled, **{c: _planes(v[a:b], RUN[c]) for c, v in runs.items()}}
             for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 def _unpack(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-    return {c: np.frombuffer(b"".join(rows.column(c).to_pylist()), dtype=t) for c, t in RUN.items()}
+    columns = {c: [_from_planes(v, t) for v in rows.column(c).to_pylist()] for c, t in RUN.items()}
+    columns["doc"] = [np.cumsum(v) for v in columns["doc"]]
+    columns["seed"] = [v.astype(np.uint64) | np.uint64(bucket << 32)
+                       for v, bucket in zip(columns["seed"], rows.column("bucket").to_pylist(), strict=True)]
+    return {c: np.concatenate([np.empty(0, np.uint64 if c == "seed" else t), *columns[c]]) for c, t in RUN.items()}
 
 
 def _share(parts: list[dict[str, np.ndarray]], rule: str, buckets: int) -> pa.RecordBatch:
@@ -110,7 +128,7 @@ def _share(parts: list[dict[str, np.ndarray]], rule: str, buckets: int) -> pa.Re
     runs, hit, stands = _settle({c: np.concatenate([p[c] for p in parts]) for c in RUN}, rule)
     done = {c: v[hit] for c, v in runs.items()}
     rest = {c: v[stands] for c, v in runs.items()} | {"known": hit[stands]}
-    rows = _pack(rest, (rest["seed"] % np.uint64(buckets)).astype(np.int64), False)
+    rows = _pack(rest, ((rest["seed"] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), False)
     rows += _pack(done, done["doc"] % buckets, True)
     return pa.RecordBatch.from_pylist(rows, schema=pa.schema(
         [("bucket", pa.int32()), ("settled", pa.bool_()), *((c, pa.binary()) for c in RUN)]))
