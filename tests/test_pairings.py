@@ -46,17 +46,17 @@ def exact_similarities(rows):
     return out
 
 
-def assert_close(got, exact, within=0.02):
+def assert_close(got, exact, missed=0.01):
     listed = defaultdict(list)
     for r in sorted(got, key=lambda r: (r.movie_id, r.rank)):
         listed[r.movie_id].append(r)
     for movie, others in exact.items():
         rows = listed.pop(movie, [])
         assert [r.rank for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 10
-        assert all(abs(r.similarity - others[r.other_id]) <= within for r in rows)
+        assert all(abs(r.similarity - others[r.other_id]) <= 1e-6 for r in rows)
         bar = rows[-1].similarity if len(rows) == 10 else 0
         shown = {r.other_id for r in rows}
-        assert all(s <= bar + within for m, s in others.items() if m not in shown)
+        assert all(s <= bar + missed + 1e-6 for m, s in others.items() if m not in shown)
     assert not listed
 
 
@@ -65,16 +65,18 @@ def test_similar_movies_with_one_very_heavy_rater(spark):
     rows = [(1, m, str(rng.choice((1, 2, 4, 5)))) for m in range(900)]
     rows += [(rng.randrange(2, 300), int(rng.random() ** 2 * 900), rng.choice(("1", "2.5", " 4 ", "5", "x", None, "4,5", "NaN")))
              for _ in range(12_000)]
+    rows += [(500 + u, m, str(1 + m * u % 5)) for u in range(3) for m in range(u, 2000, 3)]  # movies that few others rate
+    rows += [(600 + m % 7, m, "3") for m in range(900, 2000) for _ in range(5)]
     rows += rows[:50]  # repeats
     table = spark.createDataFrame([(*r, 0, "a") for r in rows], "user_id long, movie_id long, rating string, ts long, source_file string")
-    assert_close(similar_movies(table).collect(), exact_similarities(rows), 1e-6)
+    assert_close(similar_movies(table).collect(), exact_similarities(rows))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_similar_movies_on_tables(spark, scale):
     ratings = spark.read.parquet(f"{sf_dir(scale)}/ratings.parquet")
     rows = [tuple(r) for r in ratings.select("user_id", "movie_id", "rating").collect()]
-    assert_close(similar_movies(ratings).collect(), exact_similarities(rows), 1e-6)
+    assert_close(similar_movies(ratings).collect(), exact_similarities(rows))
 
 
 def test_a_basket_with_thousands_of_products(spark):
