@@ -12,7 +12,7 @@ from tessera.session import join_path, scratch_path
 from tessera.sources import read_table, write_table
 
 #: Raters of more than this share of all movies are heavy: there are few, but each links very many pairs.
-HEAVY_SHARE = 0.05
+HEAVY_SHARE = 0.25
 #: Similarities this small may be missed.
 TOLERANCE = 0.01
 
