@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import batched
 
 import ahocorasick
 import pyarrow as pa
@@ -21,10 +20,10 @@ from tessera.session import join_path
 
 #: Edits allowed per character of an item.
 ERROR_SHARE = 0.06
-#: Shorter items (after normalising) match by chance and are left out.
-LEAST_CHARACTERS = 40
-#: Items looked up in one scan of the documents; larger test sets take several.
-BLOCK = 20_000
+#: Items of fewer characters (after normalising) could match by chance: they must occur unchanged, as whole words.
+SHORT = 40
+#: Characters of the items looked up in one scan of the documents; larger test sets take several.
+BLOCK_CHARACTERS = 4_000_000
 
 
 def normalise(text: str | None) -> str:
@@ -37,7 +36,7 @@ class Item:
 
     def __init__(self, item_id: int, text: str) -> None:
         self.item_id, self.text = item_id, text
-        self.errors = int(len(text) * ERROR_SHARE)
+        self.errors = int(len(text) * ERROR_SHARE) if len(text) >= SHORT else 0
         self.masks: dict[str, int] = {}
         for i, letter in enumerate(text):
             self.masks[letter] = self.masks.get(letter, 0) | 1 << i
@@ -86,6 +85,11 @@ def _index(items: tuple[tuple[int, str], ...]) -> ahocorasick.Automaton:
     return automaton
 
 
+def _inside_word(text: str, begin: int, end: int) -> bool:
+    """Whether a letter or digit goes on beyond either end of a match."""
+    return any(text[a:a + 2].isalnum() for a in (begin - 1, end - 1) if 0 <= a < len(text) - 1)
+
+
 _HIT = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("distance", pa.int64()), ("end", pa.int64())])
 
 
@@ -98,6 +102,8 @@ def _match(batches: Iterator[pa.RecordBatch], items: tuple[tuple[int, str], ...]
             spots: dict[Item, list[list[int]]] = {}
             for last, uses in index.iter(text):
                 for item, used in uses:
+                    if len(item.text) < SHORT and _inside_word(text, last + 1 - used, last + 1):
+                        continue
                     begin = last + 1 - used - item.errors
                     end = begin + len(item.text) + 2 * item.errors
                     known = spots.setdefault(item, [])
@@ -113,20 +119,33 @@ def _match(batches: Iterator[pa.RecordBatch], items: tuple[tuple[int, str], ...]
         yield pa.RecordBatch.from_pylist(rows, schema=_HIT)
 
 
+def _blocks(items: Iterator[tuple[int, str]]) -> Iterator[tuple[tuple[int, str], ...]]:
+    """Items in groups of about ``BLOCK_CHARACTERS`` characters."""
+    block, size = [], 0
+    for item in items:
+        block.append(item)
+        size += len(item[1])
+        if size >= BLOCK_CHARACTERS:
+            yield tuple(block)
+            block, size = [], 0
+    if block:
+        yield tuple(block)
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """Benchmark items that occur in documents, as they are or slightly changed.
 
     ``benchmark`` has item_id and text. Returns one row per document and item:
     doc_id, item_id, distance (edits, after normalising case and white space)
-    and end (where the best match ends in the normalised text). Null texts and
-    items, and items under ``LEAST_CHARACTERS``, match nothing. Repeated items
+    and end (where the best match ends in the normalised text). Null and empty texts and
+    items match nothing. Items under ``SHORT`` characters must occur as they are, as whole words. Repeated items
     give a row each time. Other columns are not looked at.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     items = ((r.item_id, normalise(r.text)) for r in benchmark.select("item_id", "text").toLocalIterator())
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, distance long, end long")
-    for block in batched((i for i in items if len(i[1]) >= LEAST_CHARACTERS), BLOCK):
+    for block in _blocks(i for i in items if i[1]):
         found = found.union(texts.mapInArrow(partial(_match, items=block),
                                              "doc_id long, item_id long, distance long, end long"))
     return found

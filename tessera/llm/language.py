@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tessera.session import join_path
 
-#: Training texts per language, in a fixed random order, and the longest one taken.
-SAMPLE_TEXTS, SAMPLE_BYTES = 200, 20_000
+#: Training texts per language, in a fixed random order, and the most characters taken of one, from a random place.
+SAMPLE_TEXTS, SAMPLE_CHARACTERS = 200, 20_000
 #: Sample text per language that texts are compared with.
 DICTIONARY_BYTES = 1 << 17
 #: Texts are compressed in pieces of this size, so that the dictionary counts to the end.
@@ -39,18 +39,20 @@ def _plain(text: str) -> bytes:
 
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary per language from rows of doc_id, text and lang, the commonest
-    language first. Takes a bounded sample of whole texts."""
+    language first. Takes a bounded sample: whole texts, and parts of very long ones."""
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    sample = (rows.filter(F.octet_length("text") <= SAMPLE_BYTES).withColumn("place", F.row_number().over(order))
+    spare = F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0))
+    part = F.substring("text", (F.pmod(F.xxhash64("doc_id"), spare + 1) + 1).cast("int"), F.lit(SAMPLE_CHARACTERS))
+    sample = (rows.withColumn("text", part).withColumn("place", F.row_number().over(order))
               .filter(F.col("place") <= SAMPLE_TEXTS).select("lang", "place", "text").collect())
     out = {}
     for lang in sorted({r.lang for r in sample}, key=lambda x: (-sizes[x], x)):
         texts = [_plain(r.text) for r in sorted(sample, key=lambda r: r.place) if r.lang == lang]
         share = DICTIONARY_BYTES // len(texts) + 1
         # Short texts leave room that longer ones fill.
-        while sum(min(len(t), share) for t in texts) < DICTIONARY_BYTES and share < SAMPLE_BYTES:
+        while sum(min(len(t), share) for t in texts) < DICTIONARY_BYTES and share < 4 * SAMPLE_CHARACTERS:
             share *= 2
         out[lang] = b"\n".join(t[:share] for t in texts)[:DICTIONARY_BYTES]
     return out

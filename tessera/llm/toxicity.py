@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -157,10 +157,11 @@ def _held_out() -> Column:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Fit on a bounded sample of labelled documents, one in five held out by id."""
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (labels.select("doc_id", "toxic").filter(F.col("toxic").isin(0, 1) & ~_held_out())
-              .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE_PER_CLASS))
-    return fit(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+    rows = labels.select("doc_id", "toxic").filter(~_held_out())
+    # A sort with a limit keeps no more than that many rows per task.
+    clean, toxic = (rows.filter(F.col("toxic") == side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_CLASS)
+                    for side in (0, 1))
+    return fit(docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

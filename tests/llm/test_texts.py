@@ -63,6 +63,14 @@ def test_language(spark):
     assert {r.lang_pred for r in identify_language(frame, {}).collect()} == {"und"}
 
 
+def test_a_language_with_long_texts_only(spark):
+    """Made-up words; every text of one language is far longer than what is taken of it."""
+    rows = [(i, "ka lo mi tu " * 10, "short") for i in range(9)] + [(10 + i, "zor bruk ' fnag wex " * 3000, "long") for i in range(9)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = identify_language(frame, learn_dictionaries(frame)).join(frame, "doc_id")
+    assert got.filter("lang_pred = lang").count() == 18
+
+
 def test_toxicity_finds_the_sentence(spark):
     """Made-up documents; those labelled toxic have one sentence with a bad word."""
     rng = random.Random(3)
