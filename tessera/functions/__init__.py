@@ -2,8 +2,7 @@
 
 from tessera.functions.bands import (AGE_GROUPS, AGE_PIVOT_BANDS, age_group, age_pivot_band,
                                      age_years, bucketize, classify)
-from tessera.functions.numeric import (exact_mean, line_value, money_to_double, parse_decimal,
-                                       parse_number, parse_whole, round_half_up, safe_ratio)
+from tessera.functions.numeric import (line_value, parse_decimal, parse_number, parse_whole, round_half_up, safe_ratio)
 from tessera.functions.text import (clean_text, format_bag, format_row, lower_text,
                                     split_field, split_tags, split_whitespace, strip_controls,
                                     strip_whitespace, tokenize)
@@ -12,7 +11,7 @@ from tessera.functions.time import (day_gap, epoch_to_timestamp, epoch_utc_date,
 
 __all__ = [
     "AGE_GROUPS", "AGE_PIVOT_BANDS", "age_group", "age_pivot_band", "age_years", "bucketize",
-    "classify", "exact_mean", "line_value", "money_to_double", "parse_decimal", "parse_number",
+    "classify", "line_value", "parse_decimal", "parse_number",
     "parse_whole", "round_half_up", "safe_ratio", "clean_text", "format_bag", "format_row",
     "lower_text", "split_field", "split_tags", "split_whitespace", "strip_controls", "strip_whitespace",
     "tokenize", "day_gap", "epoch_to_timestamp", "epoch_utc_date", "usable_epoch", "utc_date",

@@ -47,17 +47,3 @@ def safe_ratio(total: Column | str, n: Column | str, default=None) -> Column:
     """Division that yields ``default`` instead of failing on a zero divisor."""
     ratio = F.try_divide(_col(total), _col(n))
     return ratio if default is None else F.coalesce(ratio, F.lit(default))
-
-
-def money_to_double(c: Column | str) -> Column:
-    """Exact decimal money sums leave the engine as doubles."""
-    return _col(c).cast("double")
-
-
-def exact_mean(c: Column | str, scale: int = 2) -> Column:
-    """Mean of a decimal column rounded half up to ``scale`` decimals, as a
-    double. Divides the exact decimal sum by the count, so no intermediate
-    double rounding changes a result. Null when every value is null."""
-    total = F.sum(_col(c))
-    n = F.count(_col(c))
-    return F.round(F.try_divide(total, n.cast("decimal(20,0)")), scale).cast("double")

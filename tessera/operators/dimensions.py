@@ -46,11 +46,6 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
     return joined
 
 
-def fill_on_miss(value: Column, matched: Column, default) -> Column:
-    """``value`` for a matched row, ``default`` for a miss (keeps listed nulls)."""
-    return F.when(matched, value).otherwise(F.lit(default))
-
-
 def chained_lookup(fact: DataFrame, hops: Sequence[tuple[DataFrame, str]], value: str,
                    default) -> DataFrame:
     """Follow several lookups in a row (for example user -> occupation id ->

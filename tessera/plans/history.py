@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import day_gap, line_value, usable_epoch, utc_date
+from tessera.functions import day_gap, line_value, safe_ratio, usable_epoch, utc_date
 from tessera.functions.time import SECONDS_PER_DAY
 from tessera.operators.running import running_sums
 from tessera.plans.ratings import valid_ratings
@@ -27,7 +27,7 @@ def rating_prior_means(ratings: DataFrame) -> DataFrame:
     day = F.floor(F.col("ts") / SECONDS_PER_DAY)
     before = running_sums(rows, ["movie_id"], "ts", day, {"n_before": F.lit(1), "_sum": F.col("rating")})
     return before.select("user_id", "movie_id", "ts", "rating", "n_before",
-                         F.try_divide("_sum", "n_before").alias("mean_before"))
+                         safe_ratio("_sum", "n_before").alias("mean_before"))
 
 
 def _placed_orders(orders: DataFrame, customers: DataFrame, *columns: str) -> DataFrame:

@@ -334,15 +334,17 @@ def subscriber_clusters(customers: DataFrame, orders: DataFrame, lines: DataFram
                         k: int = 4, seed: int = 11) -> DataFrame:
     """K-means groups of subscribers over standardised log order count, log
     spend and recency. Returns (subscriber_id, n_orders, spend,
-    recency_days, cluster)."""
-    feats = subscriber_features(customers, orders, lines).na.fill({"recency_days": 0.0})
+    recency_days, cluster). Without any purchase time recency is null, and
+    average to the model."""
+    feats = subscriber_features(customers, orders, lines)
     if not has_rows(feats):
         return feats.sparkSession.createDataFrame(
             [], "subscriber_id string, n_orders bigint, spend double, recency_days double, "
                 "cluster int")
+    usual = feats.agg(F.avg("recency_days")).first()[0] or 0.0
     prepared = (feats.withColumn("f_orders", F.log1p("n_orders"))
                 .withColumn("f_spend", F.log1p(F.greatest(F.col("spend"), F.lit(0.0))))
-                .withColumn("f_recency", F.col("recency_days")))
+                .withColumn("f_recency", F.coalesce("recency_days", F.lit(usual))))
     assemble = VectorAssembler(inputCols=["f_orders", "f_spend", "f_recency"], outputCol="raw")
     scale = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")

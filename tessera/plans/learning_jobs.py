@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import learning as L
 from tessera.session import scratch_path
-from tessera.sources import read_table
+from tessera.sources import read_table, write_table
 
 LOG = logging.getLogger(__name__)
 
@@ -21,18 +21,18 @@ def rating_baseline_biases(spark: SparkSession, base: str) -> DataFrame:
 
 def review_sentiment_classifier(spark: SparkSession, base: str,
                                 model_path: str | None = None) -> DataFrame:
-    """Train on labelled reviews (ids ending in 0 held out), save the model
-    (below the checkpoint root unless ``model_path`` is given), log the
-    held-out accuracy and predict every review."""
+    """Train on labelled reviews (ids ending in 0 held out) and predict every review.
+
+    The model is saved in ``model_path`` (below the checkpoint root unless given), and its
+    held-out accuracy as a table beside it, in ``<model_path>-accuracy``."""
     reviews = read_table(spark, base, "hotel_reviews")
     if not L.has_rows(L.sentiment_fit_rows(reviews)):
         LOG.info("sentiment classifier: no labelled reviews to learn from")
         return spark.createDataFrame([], "id string, predicted string")
     model = L.train_sentiment_model(reviews)
-    model.write().overwrite().save(model_path or scratch_path(spark, "sentiment_model"))
-    accuracy = L.held_out_accuracy(model, reviews).first()
-    LOG.info("sentiment classifier: %s held-out rows, accuracy %s", accuracy.n_held_out,
-             accuracy.accuracy)
+    path = model_path or scratch_path(spark, "sentiment_model")
+    model.write().overwrite().save(path)
+    write_table(L.held_out_accuracy(model, reviews), f"{path}-accuracy")
     return L.predict_sentiment(model, reviews)
 
 

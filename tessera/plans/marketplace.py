@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions import day_gap, line_value, utc_month, utc_year, utc_year_range
+from tessera.functions import day_gap, line_value, round_half_up, utc_month, utc_year, utc_year_range
 from tessera.operators import mark_best, stack_metrics, top_k_per_group
 
 
@@ -95,7 +95,7 @@ def review_score_distribution(reviews: DataFrame, lo: int = 1, hi: int = 5) -> D
 def review_score_average(reviews: DataFrame, lo: int = 1, hi: int = 5) -> DataFrame:
     """One row 'All': mean of valid scores to 2 decimals; null if none."""
     return (reviews.filter(_valid_score(lo, hi))
-            .agg(F.round(F.avg("score"), 2).alias("avg_score"))
+            .agg(round_half_up(F.avg("score")).alias("avg_score"))
             .select(F.lit("All").alias("scope"), "avg_score"))
 
 

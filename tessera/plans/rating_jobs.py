@@ -33,14 +33,12 @@ def movie_avg_best_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_movie_avg_best(spark: SparkSession, base: str, out: str) -> None:
-    """Tab-separated ``title  Average rating: x (Total ratings: n)`` lines,
-    replacing earlier output, followed by the best-movie line."""
+    """Tab-separated title, mean and count of every movie, replacing earlier output. The
+    last line repeats the best movie's, after ``best``."""
     stats = movie_avg_best_job(spark, base)
-    line = format_row("%s\tAverage rating: %s (Total ratings: %d)", "title", "avg_rating",
-                      "n_ratings")
+    line = format_row("%s\t%s\t%d", "title", "avg_rating", "n_ratings")
     best = stats.filter("is_top").select(
-        format_row("Best movie: %s\tAverage rating: %s (Total ratings: %d)", "title",
-                   "avg_rating", "n_ratings").alias("line"), F.lit(1).alias("_part"))
+        F.concat(F.lit("best\t"), line).alias("line"), F.lit(1).alias("_part"))
     body = stats.select(line.alias("line"), F.lit(0).alias("_part"), "movie_id")
     lines = (body.unionByName(best.withColumn("movie_id", F.lit(None).cast("bigint")))
              .orderBy("_part", "movie_id").select("line"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import parse_whole
-from tessera.functions.text import strip_whitespace
+from tessera.functions.text import split_field, strip_whitespace
 from tessera.operators.rows import drop_short_lines
 from tessera.sources.tables import SCHEMAS
 from tessera.sources.text import read_delimited, read_unquoted
@@ -41,12 +41,11 @@ def parse_rating_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
     lines = lines.withColumn("source_file",
                              F.element_at(F.split(F.input_file_name(), "/"), -1))
     kept = drop_short_lines(lines, RATING_MIN_FIELDS, sep)
-    fields = F.split(F.col("value"), sep)
     return kept.select(
-        parse_whole(F.get(fields, 0)).cast("bigint").alias("user_id"),
-        parse_whole(F.get(fields, 1)).cast("bigint").alias("movie_id"),
-        F.get(fields, 2).alias("rating"),
-        parse_whole(F.get(fields, 3)).cast("bigint").alias("ts"),
+        parse_whole(split_field("value", sep, 0)).cast("bigint").alias("user_id"),
+        parse_whole(split_field("value", sep, 1)).cast("bigint").alias("movie_id"),
+        split_field("value", sep, 2).alias("rating"),
+        parse_whole(split_field("value", sep, 3)).cast("bigint").alias("ts"),
         "source_file")
 
 

@@ -82,3 +82,12 @@ def test_product_catalog_count(spark, tmp_path):
     base = sf_dir("sf0.001")
     n = marketplace_jobs.write_product_catalog(spark, base, str(tmp_path / "catalog"))
     assert n == marketplace_jobs.product_catalog_job(spark, base).count()
+
+
+def test_movie_means_as_columns(spark, tmp_path):
+    base, out = sf_dir("sf0.001"), str(tmp_path / "out")
+    rating_jobs.write_movie_avg_best(spark, base, out)
+    rows = rating_jobs.movie_avg_best_job(spark, base).collect()
+    want = [f"{r.title}\t{r.avg_rating}\t{r.n_ratings}" for r in sorted(rows, key=lambda r: r.movie_id)]
+    best = [f"best\t{r.title}\t{r.avg_rating}\t{r.n_ratings}" for r in rows if r.is_top]
+    assert lines_in(out) == want + best
