@@ -129,3 +129,8 @@ def top_negative_aspect(spark: SparkSession, base: str) -> DataFrame:
 def top_positive_aspect(spark: SparkSession, base: str) -> DataFrame:
     """The aspect with the most positive reviews."""
     return V.top_positive_aspect(_t(spark, base, "hotel_reviews"))
+
+
+def sentiment_word_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Words scored by the sentiment they mark, to see what guests praise and complain about."""
+    return V.sentiment_word_scores(_t(spark, base, "hotel_reviews"))

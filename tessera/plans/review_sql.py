@@ -121,7 +121,17 @@ GROUP BY aspect ORDER BY n_reviews DESC, aspect ASC NULLS LAST LIMIT 1
 TOP_NEGATIVE_ASPECT = _top_aspect("negative")
 TOP_POSITIVE_ASPECT = _top_aspect("positive")
 
+SENTIMENT_WORD_SCORES = f"""
+WITH {_ROWS}, r AS (SELECT row_number() OVER () AS n, * FROM rows WHERE review IS NOT NULL AND sentiment IN ('positive', 'negative')),
+s AS (SELECT count(*) FILTER (sentiment = 'positive') AS p, count(*) FILTER (sentiment = 'negative') AS n FROM r),
+w AS (SELECT DISTINCT n, sentiment, unnest(string_split_regex(lower(review), '[ ",()*]+')) AS word FROM r),
+c AS (SELECT word, count(*) FILTER (sentiment = 'positive') AS n_positive, count(*) FILTER (sentiment = 'negative') AS n_negative
+      FROM w WHERE word <> '' GROUP BY word)
+SELECT c.*, ((n_positive + 1) / (s.p + 2)) / ((n_negative + 1) / (s.n + 2)) AS ratio FROM c, s
+"""
+
 BY_QUERY = {
+    "sentiment_word_scores": SENTIMENT_WORD_SCORES,
     "top_words": TOP_WORDS,
     "reviews_by_category": REVIEWS_BY_CATEGORY,
     "reviews_by_aspect": REVIEWS_BY_ASPECT,

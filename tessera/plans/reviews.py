@@ -181,3 +181,18 @@ def top_negative_words(reviews: DataFrame, stopwords: DataFrame, k: int = 5) ->
 def top_category_words(reviews: DataFrame, stopwords: DataFrame, k: int = 5) -> DataFrame:
     """Per category, the ``k`` most frequent words of cleaned reviews."""
     return top_words_per_category(reviews, stopwords, k)
+
+
+def sentiment_word_scores(reviews: DataFrame) -> DataFrame:
+    """How strongly each word marks positive (ratio above 1) or negative reviews.
+
+    A review counts once per word. ``ratio`` compares the word's share of the positive reviews with its share of
+    the negative ones; one is added to each count, so that rare words stay near 1.
+    """
+    rows = (drop_header_rows(reviews).filter(F.col("review").isNotNull() & F.col("sentiment").isin("positive", "negative"))
+            .select("review", (F.col("sentiment") == "positive").alias("positive")))
+    sizes = rows.agg(F.count_if("positive").alias("positive"), F.count_if(~F.col("positive")).alias("negative")).first()
+    words = rows.select("positive", F.explode(F.array_distinct(tokenize(lower_text("review")))).alias("word"))
+    counts = words.groupBy("word").agg(F.count_if("positive").alias("n_positive"), F.count_if(~F.col("positive")).alias("n_negative"))
+    shares = [(F.col(f"n_{side}") + 1) / (sizes[side] + 2) for side in ("positive", "negative")]
+    return counts.withColumn("ratio", shares[0] / shares[1])
