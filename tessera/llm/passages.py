@@ -28,6 +28,7 @@ ANCHOR = 8
 def _extend(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Hashes of the windows around each anchor left to settle, one row per stretch."""
     for batch in batches:
+        batch = batch.filter(batch.column("runs").is_valid())
         runs = run_lists(batch)
         ids = batch.column("doc_id").to_pylist()
         out: dict[str, list] = {"doc_id": [], "start": [], "windows": []}

@@ -11,7 +11,7 @@ its place.
    settled there, so a passage that a third of all documents share sends a few
    rows per batch, not one per document.
 2. The runs meet by seed. Equal signatures settle whole runs. Runs that share a
-   seed but differ further out are left over.
+   seed and the text on one side of it, but differ further out, are left over.
 3. The caller extends those few around their seed (``pending_runs``) and
    settles them window by window, with its own method.
 4. ``with_cuts`` brings all repeated windows back to their documents.
@@ -36,11 +36,12 @@ from tessera.llm.hashing import mix, sliding_min, text_slices, window_hashes
 from tessera.session import scratch_path
 
 #: Columns of a run: seed hash, signature, document, first window, distance from
-#: there to the seed, number of windows, and whether it is known to be repeated.
+#: there to the seed, number of windows, whether it is known to be repeated, and
+#: hashes of the seed with what stands to its left and to its right.
 #: Runs with equal signatures count as equal text, so these are long. A seed that
 #: meets another by chance only makes work, so 32 bits beside the bucket do.
 RUN = {"seed": np.uint32, "sig": np.uint64, "doc": np.int64, "start": np.int32,
-       "shift": np.uint8, "size": np.uint8, "known": np.bool_}
+       "shift": np.uint8, "size": np.uint8, "known": np.bool_, "left": np.uint16, "right": np.uint16}
 _PACKED = "bucket int, settled boolean, " + ", ".join(f"{c} binary" for c in RUN)
 _LOW = np.uint64(0xFFFFFFFF)
 #: Text whose runs are settled among themselves before they are sent.
@@ -71,8 +72,13 @@ def _runs(units: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> dict
     sig = mix(whole[first] * np.uint64(3) + whole[last] * np.uint64(5) + (last - first).astype(np.uint64))
     doc = np.searchsorted(bounds, first, "right") - 1
     seed = place[first].astype(np.int64)
+    # A window reaches at least this far beyond its seed on one side.
+    half = (window - gram + 1) // 2
+    sides = window_hashes(units, gram + half)
+    left, right = (sides[np.clip(seed - x, 0, len(sides) - 1)].astype(np.uint16) for x in (half, 0))
     return {"seed": mix(grams[seed]), "sig": sig, "doc": doc, "start": (first - bounds[doc]).astype(np.int32), "shift": (seed - first).astype(np.uint8),
-            "size": (last - first + 1).astype(np.uint8), "known": np.zeros(len(first), dtype=bool)}
+            "size": (last - first + 1).astype(np.uint8), "known": np.zeros(len(first), dtype=bool),
+            "left": left, "right": right}
 
 
 def _settle(runs: dict[str, np.ndarray], rule: str) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
@@ -126,7 +132,8 @@ def _unpack(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
 def _share(parts: list[dict[str, np.ndarray]], rule: str, buckets: int) -> pa.RecordBatch:
     """Settle what these runs tell already, and pack the rest by seed."""
     runs, hit, stands = _settle({c: np.concatenate([p[c] for p in parts]) for c in RUN}, rule)
-    done = {c: v[hit] for c, v in runs.items()}
+    # Only their places matter from here on, and zeros compress to nothing.
+    done = {c: v[hit] if c in ("doc", "start", "size") else np.zeros(hit.sum(), v.dtype) for c, v in runs.items()}
     rest = {c: v[stands] for c, v in runs.items()} | {"known": hit[stands]}
     rows = _pack(rest, ((rest["seed"] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), False)
     rows += _pack(done, done["doc"] % buckets, True)
@@ -159,6 +166,13 @@ def _places(runs: dict[str, np.ndarray], pending: bool) -> pa.RecordBatch:
         ["doc_id", "start", "size", "shift", "seed"])
 
 
+def _alike(seeds: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Whether a run's surroundings on one side also stand around another place of its seed.
+    ``seeds`` numbers the seeds. Chance matches only make work."""
+    _, inverse, counts = np.unique(seeds << 16 | side, return_inverse=True, return_counts=True)
+    return counts[inverse] > 1
+
+
 def _meet(batches: Iterator[pa.RecordBatch], rule: str) -> Iterator[pa.RecordBatch]:
     """Settle what one partition holds of the runs. Its size is that of a shuffle partition."""
     parts = []
@@ -178,7 +192,9 @@ def _meet(batches: Iterator[pa.RecordBatch], rule: str) -> Iterator[pa.RecordBat
     first = np.flatnonzero(new)
     several = np.repeat(np.minimum.reduceat(runs["sig"], first) != np.maximum.reduceat(runs["sig"], first),
                         np.diff(np.append(first, len(new))))
-    left = several & stands
+    left = np.flatnonzero(several & stands)
+    seeds = np.cumsum(new)[left]
+    left = left[_alike(seeds, runs["left"][left]) | _alike(seeds, runs["right"][left])]
     yield _places({c: v[left] for c, v in runs.items()}, True)
 
 
@@ -202,10 +218,13 @@ def seed_runs(docs: DataFrame, id_col: str, text_col: str, units: Callable, wind
 
 
 def pending_runs(docs: DataFrame, places: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Each text with runs still to be settled: doc_id, text, runs (start, size, shift, seed)."""
+    """Every text with its runs still to be settled: doc_id, text, runs (start, size, shift, seed; null if none).
+
+    Texts without runs stay, so that ``with_cuts`` finds the same texts already shuffled.
+    """
     runs = (places.filter("seed IS NOT NULL").groupBy("doc_id")
             .agg(F.collect_list(F.struct("start", "size", "shift", "seed")).alias("runs")))
-    return _texts(docs, id_col, text_col).join(runs, "doc_id")
+    return _texts(docs, id_col, text_col).join(runs, "doc_id", "left")
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

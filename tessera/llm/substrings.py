@@ -33,6 +33,7 @@ def _excerpts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
     of what a window can reach beyond it, to the left and to the right."""
     half = (length - SEED + 1) // 2
     for batch in batches:
+        batch = batch.filter(batch.column("runs").is_valid())
         runs = run_lists(batch)
         ids = batch.column("doc_id").to_numpy()
         parts: list[pa.RecordBatch] = []
