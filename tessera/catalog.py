@@ -5,11 +5,13 @@ own text output format, to a ``(spark, base, out)`` writer."""
 from __future__ import annotations
 
 from collections.abc import Callable
+from types import FunctionType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import (approx_jobs, learning_jobs, marketplace_jobs, quality_jobs,
-                           rating_jobs, review_jobs)
+from tessera.plans import (approx_jobs, delivery_risk, demand_forecast, history, learning_jobs,
+                           marketplace_jobs, pairings, quality_jobs, rating_forecast, rating_jobs,
+                           review_jobs, sales_mart)
 from tessera.streaming import jobs as streaming_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -20,7 +22,7 @@ def _public_jobs(module) -> dict[str, Job]:
     out = {}
     for name in dir(module):
         fn = getattr(module, name)
-        if (callable(fn) and not name.startswith(("_", "write_")) and getattr(fn, "__module__", "")
+        if (isinstance(fn, FunctionType) and not name.startswith(("_", "write_")) and getattr(fn, "__module__", "")
                 == module.__name__ and fn.__code__.co_varnames[:2] == ("spark", "base")):
             out[name] = fn
     return out
@@ -28,7 +30,8 @@ def _public_jobs(module) -> dict[str, Job]:
 
 JOBS: dict[str, Job] = {}
 for _module in (rating_jobs, review_jobs, marketplace_jobs, quality_jobs, approx_jobs,
-                learning_jobs):
+                learning_jobs, pairings, history, rating_forecast, delivery_risk, demand_forecast,
+                sales_mart):
     JOBS.update(_public_jobs(_module))
 
 # Jobs whose output has its own text format (tab-separated lines, ordered
