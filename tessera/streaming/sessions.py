@@ -21,6 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.streaming.store import (BATCH_COL, COMPACT_EVERY, folders_with, read_folders, snapshot_path,
                                      store_folders, write_batch)
 
+#: Intervals that one task sorts and merges.
+ROWS_PER_TASK = 1_000_000
+
 INTERVALS = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("s", T.LongType()),
@@ -51,12 +54,14 @@ def merge_intervals(rows: DataFrame, gap: int) -> DataFrame:
     even, contiguous slice of one or a few users' timelines however busy a
     single user (or a single day of one user) is, and merged within each
     (user, slice). The second pass merges the far fewer partial sessions per
-    user.
+    user. The number of tasks follows the number of rows, so a larger batch
+    needs more tasks, not larger ones.
     """
-    sliced = (rows.repartitionByRange("user_id", "s")
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
+    sliced = (rows.repartitionByRange(tasks, "user_id", "s")
               .withColumn("_slice", F.spark_partition_id()))
-    partial = _merge_within(sliced, ["user_id", "_slice"], gap)
-    return _merge_within(partial, ["user_id"], gap)
+    partial = _merge_within(sliced.repartition(tasks, "user_id", "_slice"), ["user_id", "_slice"], gap)
+    return _merge_within(partial.repartition(tasks, "user_id"), ["user_id"], gap)
 
 
 def session_batch(points: DataFrame, batch_id: int, store: str, gap: int,

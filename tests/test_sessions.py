@@ -3,6 +3,7 @@ rating times, including a hot user whose sessions cross range slices."""
 
 import random
 
+from tessera.streaming import sessions
 from tessera.streaming.sessions import INTERVALS, merge_intervals
 
 
@@ -33,3 +34,12 @@ def test_two_pass_merge_matches_direct_sessions(spark):
     rows = spark.createDataFrame([(u, t, t, 1) for u, t in points], INTERVALS)
     got = sorted(tuple(r) for r in merge_intervals(rows.repartition(7), 1800).collect())
     assert got == brute_force(points, 1800)
+
+
+def test_more_rows_need_more_tasks(spark, monkeypatch):
+    """Made-up points, a third of them of one user: tasks stay small whatever the session's partition count."""
+    monkeypatch.setattr(sessions, "ROWS_PER_TASK", 100)
+    points = [(0 if i % 3 else i % 50, i * 700 % 999_983) for i in range(3000)]
+    merged = merge_intervals(spark.createDataFrame([(u, t, t, 1) for u, t in points], INTERVALS), 1800)
+    assert merged.rdd.getNumPartitions() == 30
+    assert sorted(tuple(r) for r in merged.collect()) == brute_force(points, 1800)
