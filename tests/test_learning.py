@@ -47,6 +47,21 @@ def test_baseline_biases_match_exact_minimiser(spark):
     assert all(r.n_ratings == counts[("user", r.id)] for r in got if r.entity == "user")
 
 
+@pytest.mark.parametrize("limit", [0, 500_000])
+def test_user_biases_are_never_broadcast(spark, monkeypatch, limit):
+    """Users outnumber movies, so their biases would fill the driver; beyond the limit movies stay out of it too."""
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda df: sent.append(df.columns[0]) or broadcast(df))
+    monkeypatch.setattr(L, "BIAS_BROADCAST_MAX_ROWS", limit)
+    rows = [(u, u * m % 11, 1.0 + (u + m) % 5) for u in range(30) for m in range(1, 5)]
+    ratings = spark.createDataFrame([(u, m, str(r), 0, "a") for u, m, r in rows],
+                                    "user_id long, movie_id long, rating string, ts long, source_file string")
+    want = exact_biases(rows, 10.0)
+    got = {(r.entity, r.id): r.baseline for r in L.rating_baseline_biases(ratings).collect()}
+    assert got == pytest.approx(want, abs=1e-8)
+    assert set(sent) == ({"movie_id"} if limit else set())
+
+
 def test_sentiment_classifier_held_out_accuracy(spark):
     reviews = read_table(spark, sf_dir("sf0.01"), "hotel_reviews")
     model = L.train_sentiment_model(reviews)
