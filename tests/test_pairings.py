@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from tessera.operators.pairs import pairs_within
+from tessera.plans import pairings
 from tessera.plans.pairings import product_pair_rules, similar_movies
 from tests.conftest import sf_dir
 
@@ -72,6 +73,19 @@ def test_similar_movies_with_one_very_heavy_rater(spark):
     assert_close(similar_movies(table).collect(), exact_similarities(rows))
 
 
+def test_slight_similarities_through_busy_raters_are_listed(spark, monkeypatch):
+    """Made-up ratings in several blocks: one person alone links the movies, which many others rate."""
+    monkeypatch.setattr(pairings, "SMALL_BLOCK", 500)
+    monkeypatch.setattr(pairings, "HELD_BLOCKS", 2)
+    rows = [(1, m, str(1 + m % 2 * 4)) for m in range(12)]
+    rows += [(100 + 300 * m + u, other, score) for m in range(12) for u in range(300)
+             for other, score in ((m, "15"[u % 2]), (50 + m, "51"[u % 2]))]
+    table = spark.createDataFrame([(*r, 0, "a") for r in rows], "user_id long, movie_id long, rating string, ts long, source_file string")
+    got = similar_movies(table).collect()
+    assert_close(got, exact_similarities(rows), missed=0)
+    assert any(r.similarity < 0.01 for r in got)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_similar_movies_on_tables(spark, scale):
     ratings = spark.read.parquet(f"{sf_dir(scale)}/ratings.parquet")
