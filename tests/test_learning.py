@@ -183,6 +183,22 @@ def test_one_heavy_user_does_not_add_candidates_for_others(spark):
     assert all(n == 8 for user, n in counts.items() if user)
 
 
+def test_each_user_gets_as_many_candidates_as_needed(spark, monkeypatch):
+    """Made-up ratings: users who rated 4 to 7 movies, in several blocks of users and movies."""
+    monkeypatch.setattr(L, "USER_BLOCK", 10)
+    monkeypatch.setattr(L, "MOVIE_BLOCK", 30)
+    rows = [(u, (u * 7 + m * 5) % 100, str(1 + m % 5), 0, "f") for u in range(40) for m in range(4 + u % 4)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating string, ts bigint, source_file string")
+    model, pairs, _ = L.fit_rating_factors(ratings, rank=3, iterations=2)
+    users, movies = ({r.id: np.array(r.features) for r in t.collect()} for t in (model.userFactors, model.itemFactors))
+    got = {}
+    for r in L.recommendation_candidates(model, pairs.select("user_id", "movie_id"), 5).collect():
+        got.setdefault(r.user_id, []).append(r.score)
+    for user, factors in users.items():
+        best = sorted((float(factors @ m) for m in movies.values()), reverse=True)[:5 + 4 + user % 4]
+        assert np.allclose(sorted(got[user], reverse=True), best, atol=1e-5) and len(got[user]) == len(best)
+
+
 def test_subscriber_features_match_sql(spark):
     from tests.oracle import compare
     base = sf_dir("sf0.01")
